@@ -68,6 +68,16 @@ LEARNERS: dict[str, LearnerSpec] = {
 }
 BASE_LEARNERS = ["et", "rf", "ada", "gb", "svc"]
 
+# The same learners with fewer trees and rounds, for quick experiments.
+QUICK_LEARNERS: dict[str, LearnerSpec] = {
+    "et": LearnerSpec("forest", {**LEARNERS["et"].params, "n_trees": 20}, parts=2),
+    "rf": LearnerSpec("forest", {**LEARNERS["rf"].params, "n_trees": 20}, parts=2),
+    "ada": LearnerSpec("adaboost", {**LEARNERS["ada"].params, "rounds": 20}),
+    "gb": LearnerSpec("gradient_boosting", {**LEARNERS["gb"].params, "rounds": 20}),
+    "svc": LEARNERS["svc"],
+    "booster": LearnerSpec("regularized_boosting", {**LEARNERS["booster"].params, "rounds": 50}),
+}
+
 
 def fit_spec(spec: LearnerSpec, X, y, c, part: int = 0, seed: int = 0):
     """Fit one learner (or one tree batch of a forest) on cells."""

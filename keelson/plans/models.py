@@ -115,10 +115,12 @@ def regularized_boosting(spark: SparkSession, root: str) -> DataFrame:
     return predict_boarding(spark, root, "booster")
 
 
-def out_of_fold(spark: SparkSession, train: DataFrame, learners: Sequence[str]) -> tuple[DataFrame, dict]:
+def out_of_fold(
+    spark: SparkSession, train: DataFrame, learners: Sequence[str], specs: dict | None = None
+) -> tuple[DataFrame, dict]:
     """Per training record, each learner's prediction by the model that held out its fold."""
     tasks = [(name, h) for name in learners for h in range(FOLDS)]
-    models = fit_models(spark, fold_cells(train), FEATURES, tasks)
+    models = fit_models(spark, fold_cells(train), FEATURES, tasks, specs)
     outputs = {name: fold_label_of({h: models[(name, h)] for h in range(FOLDS)}) for name in learners}
     return score_rows(train, FEATURES, outputs, by=["fold"]), models
 
@@ -149,9 +151,11 @@ def oof_linear_svc(spark: SparkSession, root: str) -> DataFrame:
     return _oof_job(spark, root, "svc")
 
 
-def stacked_tables(spark: SparkSession, train: DataFrame, score: DataFrame) -> DataFrame:
+def stacked_tables(
+    spark: SparkSession, train: DataFrame, score: DataFrame, specs: dict | None = None
+) -> DataFrame:
     """Second-level input: out-of-fold labels (train) and fold-mean labels (score)."""
-    oof, models = out_of_fold(spark, train, STACK_COLUMNS)
+    oof, models = out_of_fold(spark, train, STACK_COLUMNS, specs)
     means = {
         name: fold_mean_of([models[(name, h)] for h in range(FOLDS)]) for name in STACK_COLUMNS
     }
@@ -178,14 +182,14 @@ def stacked_features(spark: SparkSession, root: str) -> DataFrame:
     return write_table(spark, stacked, job_table_path(spark, "stacked_features", root))
 
 
-def second_level(spark: SparkSession, stacked: DataFrame) -> DataFrame:
+def second_level(spark: SparkSession, stacked: DataFrame, specs: dict | None = None) -> DataFrame:
     """Train the booster on the five base columns of train rows; label score rows.
 
     The second level sees the base columns and nothing else.
     """
     train = stacked.filter(F.col("split") == "train")
     score = stacked.filter(F.col("split") == "score")
-    models = fit_models(spark, fold_cells(train, STACK_COLUMNS), STACK_COLUMNS, [("booster", -1)])
+    models = fit_models(spark, fold_cells(train, STACK_COLUMNS), STACK_COLUMNS, [("booster", -1)], specs)
     out = score_rows(score, STACK_COLUMNS, {"_p": label_of(models[("booster", -1)])})
     return out.select("passenger_id", F.col("_p").cast("int").alias("survived"))
 
@@ -233,7 +237,9 @@ def oof_accuracy_by_learner(spark: SparkSession, root: str) -> DataFrame:
     return one.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
 
 
-def holdout_accuracy(train_records: DataFrame, held_records: DataFrame) -> DataFrame:
+def holdout_accuracy(
+    train_records: DataFrame, held_records: DataFrame, specs: dict | None = None
+) -> DataFrame:
     """Accuracy on held-out records of every learner, the booster and the stack.
 
     Fill statistics, folds and models all come from the training records.
@@ -245,7 +251,7 @@ def holdout_accuracy(train_records: DataFrame, held_records: DataFrame) -> DataF
     )
     singles = STACK_COLUMNS + ["booster"]
     tasks = [(n, -1) for n in singles] + [(n, h) for n in STACK_COLUMNS for h in range(FOLDS)]
-    models = fit_models(spark, fold_cells(train), FEATURES, tasks)
+    models = fit_models(spark, fold_cells(train), FEATURES, tasks, specs)
     outputs = {n: label_of(models[(n, -1)]) for n in singles}
     outputs.update(
         {f"_mean_{n}": fold_mean_of([models[(n, h)] for h in range(FOLDS)]) for n in STACK_COLUMNS}
@@ -266,7 +272,7 @@ def holdout_accuracy(train_records: DataFrame, held_records: DataFrame) -> DataF
         *[F.col(f"_mean_{n}").alias(n) for n in STACK_COLUMNS],
     )
     stacked = materialize(stack_train.unionByName(stack_score))
-    stack_pred = second_level(spark, stacked).withColumnRenamed("survived", "stack")
+    stack_pred = second_level(spark, stacked, specs).withColumnRenamed("survived", "stack")
     judged = scored_held.join(stack_pred, "passenger_id")
     names = singles + ["stack"]
     one = judged.agg(

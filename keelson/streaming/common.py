@@ -24,6 +24,7 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None
     """A file stream over table ``name`` under ``root`` (a file or a folder)."""
     path = tables.table_path(root, name)
     reader = spark.readStream.schema(tables.SCHEMAS[name])
+    max_files = max_files or int(spark.conf.get("spark.keelson.stream.maxFiles", "0") or 0) or None
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     fs, jpath = _fs(spark, path)

@@ -63,3 +63,8 @@ def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, digits: int = 6)
         if a != b:
             return f"rows differ, first at {i}: {a} vs {b}"
     return None
+
+
+def rows_of(df, digits: int = 9) -> list[tuple]:
+    """Sorted, NaN-safe text form of a DataFrame's rows, for equality checks."""
+    return _rows(spark_rows(df), digits)
