@@ -22,32 +22,44 @@ RECORD_ORDER = ("recorded_at", "source_file", "line_no")
 SUBMISSION_ORDER = ("submitted_at",)
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep, per key, the row that is greatest in ``order``; columns unchanged.
+def latest_per_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    keep: Sequence[str] | None = None,
+) -> DataFrame:
+    """Keep, per key, the row that is greatest in ``order``.
 
-    Exact copies have equal ordering values and collapse into one row.
+    ``keep`` names the columns the caller needs (keys always come along);
+    without it every column is kept, in table order. Naming them matters:
+    columns packed into the aggregate's struct cannot be pruned by the
+    optimizer, so only the named ones are read from storage. Exact copies
+    have equal ordering values and collapse into one row.
     """
-    cols = df.columns
+    cols = df.columns if keep is None else [*keys, *[c for c in keep if c not in keys]]
     winner = F.max_by(F.struct(*cols), F.struct(*order)).alias("_row")
     return df.groupBy(*keys).agg(winner).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def current_records(df: DataFrame, key: str = "passenger_id") -> DataFrame:
+def current_records(
+    df: DataFrame, key: str = "passenger_id", keep: Sequence[str] | None = None
+) -> DataFrame:
     """Current passenger records: latest ``recorded_at`` per key."""
-    return latest_per_key(df, [key], RECORD_ORDER)
+    return latest_per_key(df, [key], RECORD_ORDER, keep)
 
 
-def current_passengers(manifest: DataFrame, boarding: DataFrame) -> DataFrame:
+def current_passengers(
+    manifest: DataFrame, boarding: DataFrame, keep: Sequence[str] | None = None
+) -> DataFrame:
     """Current records of both tables, flagged ``labelled`` for the manifest.
 
     Boarding rows get a NULL ``survived``; the two tables share no key.
     """
-    train = current_records(manifest).withColumn("labelled", F.lit(True))
-    score = (
-        current_records(boarding)
-        .withColumn("survived", F.lit(None).cast("int"))
-        .withColumn("labelled", F.lit(False))
-    )
+    score_keep = None if keep is None else [c for c in keep if c != "survived"]
+    train = current_records(manifest, keep=keep).withColumn("labelled", F.lit(True))
+    score = current_records(boarding, keep=score_keep).withColumn("labelled", F.lit(False))
+    if keep is None or "survived" in keep:
+        score = score.withColumn("survived", F.lit(None).cast("int"))
     return train.unionByName(score)
 
 

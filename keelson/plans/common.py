@@ -13,16 +13,19 @@ from keelson.operators.records import current_passengers, current_records
 from keelson.sources import tables
 
 
-def current_manifest_records(spark: SparkSession, root: str) -> DataFrame:
-    return current_records(tables.manifest(spark, root))
+def current_manifest_records(spark: SparkSession, root: str, *keep: str) -> DataFrame:
+    """Current manifest records with the named columns (all when none named)."""
+    return current_records(tables.manifest(spark, root), keep=list(keep) or None)
 
 
-def current_boarding_records(spark: SparkSession, root: str) -> DataFrame:
-    return current_records(tables.boarding(spark, root))
+def current_boarding_records(spark: SparkSession, root: str, *keep: str) -> DataFrame:
+    return current_records(tables.boarding(spark, root), keep=list(keep) or None)
 
 
-def current_passenger_records(spark: SparkSession, root: str) -> DataFrame:
-    return current_passengers(tables.manifest(spark, root), tables.boarding(spark, root))
+def current_passenger_records(spark: SparkSession, root: str, *keep: str) -> DataFrame:
+    return current_passengers(
+        tables.manifest(spark, root), tables.boarding(spark, root), list(keep) or None
+    )
 
 
 # Current records of each passenger table, as DuckDB common table expressions.

@@ -27,14 +27,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.functions import known, right_closed_code
+from keelson.functions import known, nan_to_null, right_closed_code
 from keelson.operators.binning import AGE_EDGES, FARE_EDGES
-from keelson.operators.impute import RandomFill, fit_random_fill
-from keelson.operators.stats import exact_median
+from keelson.operators.impute import RandomFill
+from keelson.operators.stats import Spread
 from keelson.operators.text import port_code, sex_code, title_code
 
 # Feature columns in model order.
 FEATURES = ["pclass", "sex", "age", "fare", "embarked", "is_alone", "title"]
+# Raw columns the recipe reads from scoring and training records.
+SCORE_COLUMNS = ["pclass", "name", "sex", "age", "sibsp", "parch", "fare", "embarked"]
+TRAIN_COLUMNS = [*SCORE_COLUMNS, "survived"]
 # Seed of the age draw and of every learner.
 SEED = 0
 
@@ -49,15 +52,31 @@ class Preparation:
     seed: int = SEED
 
 
+def _fit_table(df: DataFrame, with_fare: bool) -> tuple[float | None, RandomFill]:
+    """Age spread (and the fare median) of one table in a single aggregate pass."""
+    age = nan_to_null("age")
+    aggs = [
+        F.avg(age).alias("m"),
+        F.stddev_samp(age).alias("s"),
+        F.count(age).alias("k"),
+        F.count_if(~known("age")).alias("miss"),
+    ]
+    if with_fare:
+        aggs.append(F.percentile(nan_to_null("fare"), 0.5).alias("fare_median"))
+    row = df.agg(*aggs).first()
+    fill = RandomFill.from_spread(Spread(row["m"], row["s"], int(row["k"]), int(row["miss"])))
+    return (row["fare_median"] if with_fare else None), fill
+
+
 def fit_preparation(
     train: DataFrame, score: DataFrame | None = None, age_stats: str = "own", seed: int = SEED
 ) -> Preparation:
     """Fit the fills on current training records (and scoring ages if 'own')."""
-    train_age = fit_random_fill(train, "age")
+    fare_median, train_age = _fit_table(train, with_fare=True)
     score_age = None
     if score is not None and age_stats == "own":
-        score_age = fit_random_fill(score, "age")
-    return Preparation(exact_median(train, "fare"), train_age, score_age, seed)
+        _, score_age = _fit_table(score, with_fare=False)
+    return Preparation(fare_median, train_age, score_age, seed)
 
 
 def feature_codes(df: DataFrame, fare_median: float | None, age_fill: RandomFill, seed: int) -> DataFrame:

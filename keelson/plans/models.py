@@ -34,7 +34,15 @@ from keelson.operators.folds import assign_folds
 from keelson.operators.predictions import accuracy, correct
 from keelson.operators.text import PORT_CODES, encode, port_value, sex_code, title_code
 from keelson.plans.common import current_boarding_records, current_manifest_records
-from keelson.plans.features import FEATURES, SEED, fit_preparation, prepare_score, prepare_train
+from keelson.plans.features import (
+    FEATURES,
+    SCORE_COLUMNS,
+    SEED,
+    TRAIN_COLUMNS,
+    fit_preparation,
+    prepare_score,
+    prepare_train,
+)
 from keelson.sources import sinks
 from keelson.sources.store import checkpoint_root, job_table_path, write_table
 
@@ -73,7 +81,10 @@ def fold_cells(train: DataFrame, features: Sequence[str] = FEATURES) -> DataFram
 
 def _manifest_and_boarding(spark: SparkSession, root: str, age_stats: str = "own", folds: bool = True):
     return prepared_tables(
-        current_manifest_records(spark, root), current_boarding_records(spark, root), age_stats, folds
+        current_manifest_records(spark, root, *TRAIN_COLUMNS),
+        current_boarding_records(spark, root, *SCORE_COLUMNS),
+        age_stats,
+        folds,
     )
 
 
@@ -288,13 +299,13 @@ def holdout_accuracy(
 
 def holdout_accuracy_by_learner(spark: SparkSession, root: str) -> DataFrame:
     """Held-out accuracy: passenger_id mod 3 not 0 trains, mod 3 = 0 is held out."""
-    cur = current_manifest_records(spark, root)
+    cur = current_manifest_records(spark, root, *TRAIN_COLUMNS)
     return holdout_accuracy(cur.filter(F.col("passenger_id") % 3 != 0), cur.filter(F.col("passenger_id") % 3 == 0))
 
 
 def linear_svc_objective(spark: SparkSession, root: str) -> DataFrame:
     """Weights of the optimal linear SVM on records whose codes need no fill."""
-    cur = current_manifest_records(spark, root)
+    cur = current_manifest_records(spark, root, *TRAIN_COLUMNS)
     codes = cur.select(
         F.col("pclass").alias("pclass"),
         sex_code("sex").alias("sex"),
@@ -313,7 +324,7 @@ def linear_svc_objective(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Impurity importance of each code in the random forest, summing to 1."""
-    train, _ = prepared_tables(current_manifest_records(spark, root), None, folds=False)
+    train, _ = prepared_tables(current_manifest_records(spark, root, *TRAIN_COLUMNS), None, folds=False)
     models = fit_models(spark, fold_cells(train), FEATURES, [("rf", -1)])
     imp = models[("rf", -1)].importances()
     return spark.createDataFrame([(f, float(v)) for f, v in zip(FEATURES, imp)], "feature string, importance double")
@@ -321,7 +332,7 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
 def final_training_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """The booster's accuracy on its own training records, labelled as such."""
-    train, _ = prepared_tables(current_manifest_records(spark, root), None, folds=False)
+    train, _ = prepared_tables(current_manifest_records(spark, root, *TRAIN_COLUMNS), None, folds=False)
     models = fit_models(spark, fold_cells(train), FEATURES, [("booster", -1)])
     scored = score_rows(train, FEATURES, {"_p": label_of(models[("booster", -1)])})
     return accuracy(scored.withColumn("_p", F.col("_p").cast("int")), "_p", "survived").select(

@@ -57,7 +57,7 @@ QUALIFY row_number() OVER (
 
 def family_features(spark: SparkSession, root: str) -> DataFrame:
     """Family size and travelling-alone flag per current passenger."""
-    both = current_passenger_records(spark, root)
+    both = current_passenger_records(spark, root, "sibsp", "parch")
     return columns.family_features(both).select("passenger_id", "labelled", "family_size", "is_alone")
 
 
@@ -69,7 +69,7 @@ FROM pax"""
 
 def missing_value_rows(spark: SparkSession, root: str) -> DataFrame:
     """One (passenger_id, column) row per missing feature value."""
-    return columns.missing_rows(current_manifest_records(spark, root), FEATURE_COLUMNS, "passenger_id")
+    return columns.missing_rows(current_manifest_records(spark, root, *FEATURE_COLUMNS), FEATURE_COLUMNS, "passenger_id")
 
 
 MISSING_VALUE_ROWS_SQL = f"""WITH {CURRENT_MANIFEST_CTE}
@@ -83,7 +83,7 @@ UNION ALL SELECT passenger_id, 'embarked' FROM cur WHERE embarked IS NULL"""
 
 def zero_fare_rows(spark: SparkSession, root: str) -> DataFrame:
     """Current labelled records whose fare is the zero placeholder."""
-    return columns.sentinel_rows(current_manifest_records(spark, root), "fare", 0.0, ["passenger_id", "pclass"])
+    return columns.sentinel_rows(current_manifest_records(spark, root, "fare", "pclass"), "fare", 0.0, ["passenger_id", "pclass"])
 
 
 ZERO_FARE_ROWS_SQL = f"""WITH {CURRENT_MANIFEST_CTE}
@@ -101,7 +101,7 @@ SELECT * FROM cur ORDER BY passenger_id LIMIT 3"""
 
 def extract_titles(spark: SparkSession, root: str) -> DataFrame:
     """Raw honorific title per current passenger."""
-    both = current_passenger_records(spark, root)
+    both = current_passenger_records(spark, root, "name")
     return both.select("passenger_id", extract_token("name").alias("title"))
 
 
@@ -111,7 +111,7 @@ SELECT passenger_id, {RAW_TITLE_EXPR} AS title FROM pax"""
 
 def title_codes(spark: SparkSession, root: str) -> DataFrame:
     """Consolidated title and its integer code per current passenger."""
-    both = current_passenger_records(spark, root)
+    both = current_passenger_records(spark, root, "name")
     return both.select(
         "passenger_id",
         consolidate(extract_token("name")).alias("title"),
@@ -127,7 +127,7 @@ FROM pax"""
 
 def encode_sex_port(spark: SparkSession, root: str) -> DataFrame:
     """Sex and port codes; a port outside S, Q, C fails the job."""
-    both = current_passenger_records(spark, root)
+    both = current_passenger_records(spark, root, "sex", "embarked")
     return both.select(
         "passenger_id",
         sex_code("sex").cast("int").alias("sex_code"),
@@ -145,7 +145,7 @@ FROM pax"""
 
 def fixed_edge_codes(spark: SparkSession, root: str) -> DataFrame:
     """Fixed right-closed age and fare codes, without filling."""
-    both = current_passenger_records(spark, root)
+    both = current_passenger_records(spark, root, "age", "fare")
     age = nan_to_null("age").cast("int")
     return both.select(
         "passenger_id",
@@ -210,8 +210,8 @@ UNION ALL SELECT source_file, line_no, passenger_id, 'survived_invalid' FROM r
 
 def impute_fare_median(spark: SparkSession, root: str) -> DataFrame:
     """Fares with missing values filled by the training median fare."""
-    train = current_manifest_records(spark, root)
-    both = current_passenger_records(spark, root)
+    train = current_manifest_records(spark, root, "fare")
+    both = current_passenger_records(spark, root, "fare")
     med = exact_median(train, "fare")
     fare = fill_missing("fare", med) if med is not None else nan_to_null("fare")
     return both.select("passenger_id", "labelled", fare.alias("fare"))
@@ -226,7 +226,7 @@ FROM pax, med"""
 
 def impute_embarked(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned port, with a missing one filled by C."""
-    both = current_passenger_records(spark, root)
+    both = current_passenger_records(spark, root, "embarked")
     return both.select("passenger_id", port_value("embarked").alias("embarked"))
 
 
@@ -236,8 +236,8 @@ SELECT passenger_id, COALESCE(upper(trim(embarked)), 'C') AS embarked FROM pax""
 
 def impute_age_random(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
     """Truncated ages, missing ones drawn from each table's own spread."""
-    train = current_manifest_records(spark, root)
-    score = current_boarding_records(spark, root)
+    train = current_manifest_records(spark, root, "age")
+    score = current_boarding_records(spark, root, "age")
     out = []
     for df, labelled in ((train, True), (score, False)):
         fill = fit_random_fill(df, "age")
@@ -269,8 +269,8 @@ IMPUTE_AGE_RANDOM_SQL = (
 
 def impute_fare_by_class(spark: SparkSession, root: str) -> DataFrame:
     """Missing and zero fares replaced by the class median of valid training fares."""
-    train = current_manifest_records(spark, root)
-    both = current_passenger_records(spark, root)
+    train = current_manifest_records(spark, root, "pclass", "fare")
+    both = current_passenger_records(spark, root, "pclass", "fare")
     filled = impute_group_median(train, both, "fare", ["pclass"], sentinel=0.0)
     return filled.select("passenger_id", "labelled", "fare")
 
@@ -291,8 +291,8 @@ def imputation_parameters(spark: SparkSession, root: str) -> DataFrame:
 
     Scoring runs read this table instead of refitting on training rows.
     """
-    train = current_manifest_records(spark, root)
-    score = current_boarding_records(spark, root)
+    train = current_manifest_records(spark, root, "age", "fare")
+    score = current_boarding_records(spark, root, "age")
     rows = [("fare_median", exact_median(train, "fare"))]
     for name, df in (("manifest", train), ("boarding", score)):
         fill = fit_random_fill(df, "age")
@@ -330,7 +330,7 @@ UNION ALL {_age_parameter_sql("curb", "boarding")}"""
 
 def fare_quartile_bins(spark: SparkSession, root: str) -> DataFrame:
     """Equal-frequency fare bin per current labelled record."""
-    cur = current_manifest_records(spark, root)
+    cur = current_manifest_records(spark, root, "fare")
     bins = quantile_bins(cur, "fare", 4)
     return cur.select("passenger_id", bins.code("fare").alias("bin"))
 
@@ -346,7 +346,7 @@ FROM cur, e"""
 
 def age_width_bins(spark: SparkSession, root: str) -> DataFrame:
     """Equal-width band of the known age per current labelled record."""
-    cur = current_manifest_records(spark, root)
+    cur = current_manifest_records(spark, root, "age")
     bins = width_bins(cur, "age", 5)
     return cur.select("passenger_id", bins.code("age").alias("band"))
 
@@ -369,7 +369,7 @@ def approx_fare_quartile_edges(spark: SparkSession, root: str, rank_error: float
 
     The sketch is built with a ten times tighter error than promised.
     """
-    cur = current_manifest_records(spark, root)
+    cur = current_manifest_records(spark, root, "fare")
     probs = [0.25, 0.5, 0.75]
     accuracy = int(round(10.0 / rank_error))
     q = F.percentile_approx(nan_to_null("fare"), probs, accuracy)
@@ -383,8 +383,8 @@ def approx_column_medians(spark: SparkSession, root: str, rank_error: float = 0.
     accuracy = int(round(10.0 / rank_error))
     parts = []
     for name, df in (
-        ("manifest", current_manifest_records(spark, root)),
-        ("boarding", current_boarding_records(spark, root)),
+        ("manifest", current_manifest_records(spark, root, "age", "fare")),
+        ("boarding", current_boarding_records(spark, root, "age", "fare")),
     ):
         parts.append(
             df.agg(
@@ -405,8 +405,8 @@ def approx_column_medians(spark: SparkSession, root: str, rank_error: float = 0.
 
 def prepare_features(spark: SparkSession, root: str) -> DataFrame:
     """The seven integer codes per current passenger, written as a table."""
-    train = current_manifest_records(spark, root)
-    score = current_boarding_records(spark, root)
+    train = current_manifest_records(spark, root, *recipe.TRAIN_COLUMNS)
+    score = current_boarding_records(spark, root, *recipe.SCORE_COLUMNS)
     prepared, _ = recipe.prepare_features(train, score)
     return write_table(spark, prepared, job_table_path(spark, "prepare_features", root))
 
@@ -452,8 +452,8 @@ PREPARE_FEATURES_SQL = (
 
 def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The seven codes as one array per passenger, with the label apart."""
-    train = current_manifest_records(spark, root)
-    score = current_boarding_records(spark, root)
+    train = current_manifest_records(spark, root, *recipe.TRAIN_COLUMNS)
+    score = current_boarding_records(spark, root, *recipe.SCORE_COLUMNS)
     prepared, _ = recipe.prepare_features(train, score)
     return recipe.complete_rows(prepared).select(
         "passenger_id",
@@ -472,7 +472,7 @@ WHERE pclass IS NOT NULL AND sex IS NOT NULL AND age IS NOT NULL AND fare IS NOT
 
 def assign_folds(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Fold 0..k-1 per current labelled record, contiguous in key order."""
-    cur = current_manifest_records(spark, root).select("passenger_id")
+    cur = current_manifest_records(spark, root, "passenger_id").select("passenger_id")
     return add_folds(cur, "passenger_id", k)
 
 
@@ -490,7 +490,7 @@ ASSIGN_FOLDS_SQL = f"WITH {_FOLD_CTE} SELECT passenger_id, fold FROM f"
 
 def fold_sizes(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Size, key range and positives of each of the k folds."""
-    cur = current_manifest_records(spark, root).select("passenger_id", "survived")
+    cur = current_manifest_records(spark, root, "survived").select("passenger_id", "survived")
     folded = add_folds(cur, "passenger_id", k)
     stats = folded.groupBy("fold").agg(
         F.count(F.lit(1)).alias("rows"),

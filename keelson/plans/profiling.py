@@ -27,7 +27,7 @@ from keelson.sources.store import job_table_path, write_table
 
 def survival_rate_by_class(spark: SparkSession, root: str) -> DataFrame:
     """Rows and survival rate per ticket class (NULL class left out)."""
-    cur = current_manifest_records(spark, root)
+    cur = current_manifest_records(spark, root, "pclass", "survived")
     return profile.target_rate(cur, "pclass", "survived")
 
 
@@ -38,7 +38,7 @@ FROM cur WHERE pclass IS NOT NULL GROUP BY pclass"""
 
 def survival_rate_by_title(spark: SparkSession, root: str) -> DataFrame:
     """Rows and survival rate per consolidated title (NULL names left out)."""
-    cur = current_manifest_records(spark, root).filter(F.col("name").isNotNull())
+    cur = current_manifest_records(spark, root, "name", "survived").filter(F.col("name").isNotNull())
     return profile.target_rate(cur, consolidate(title_token("name")), "survived", "title")
 
 
@@ -49,7 +49,7 @@ FROM cur WHERE name IS NOT NULL GROUP BY 1"""
 
 def title_survival_crosstab(spark: SparkSession, root: str) -> DataFrame:
     """Counts of survived 0 and 1 per raw title (NULL names left out)."""
-    cur = current_manifest_records(spark, root).filter(F.col("name").isNotNull())
+    cur = current_manifest_records(spark, root, "name", "survived").filter(F.col("name").isNotNull())
     return profile.crosstab(
         cur.withColumn("title", title_token("name")),
         "title",
@@ -71,7 +71,7 @@ def survival_report(spark: SparkSession, root: str) -> DataFrame:
     Written as a table of the job; one scan and one aggregation for all
     attributes.
     """
-    cur = current_manifest_records(spark, root)
+    cur = current_manifest_records(spark, root, "pclass", "sex", "sibsp", "parch", "survived")
     sex = clean_lower("sex")
     family = F.col("sibsp") + F.col("parch") + 1
     attributes = {
@@ -103,7 +103,7 @@ FROM pairs WHERE value IS NOT NULL GROUP BY attribute, value"""
 
 def survival_rate_by_fare_quartile(spark: SparkSession, root: str) -> DataFrame:
     """Survival rate per equal-frequency fare bin, with the bin edges."""
-    cur = current_manifest_records(spark, root)
+    cur = current_manifest_records(spark, root, "fare", "survived")
     bins = quantile_bins(cur, "fare", 4)
     return profile.target_rate_by_bin(spark, cur, "fare", "survived", bins)
 
@@ -127,7 +127,7 @@ GROUP BY bins.bin, lower, upper"""
 
 def survival_rate_by_age_band(spark: SparkSession, root: str) -> DataFrame:
     """Survival rate per equal-width band of ages after the random fill."""
-    cur = current_manifest_records(spark, root)
+    cur = current_manifest_records(spark, root, "age", "survived")
     filled = impute_random(cur, "age", "passenger_id", seed=0)
     bins = width_bins(filled, "age", 5)
     out = profile.target_rate_by_bin(spark, filled, "age", "survived", bins)
@@ -167,7 +167,7 @@ GROUP BY bands.band, lower, upper"""
 
 def port_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows, mean class, mean fare (median-filled) and mean family size per port."""
-    cur = current_manifest_records(spark, root)
+    cur = current_manifest_records(spark, root, "embarked", "pclass", "fare", "sibsp", "parch")
     med = exact_median(cur, "fare")
     fare = fill_missing("fare", med) if med is not None else nan_to_null("fare")
     return profile.group_means(
@@ -196,7 +196,7 @@ _PORT_COUNT_COLUMNS = [
 
 def port_counts(spark: SparkSession, root: str) -> DataFrame:
     """Present values of every other column per cleaned port (NaN is missing)."""
-    cur = current_manifest_records(spark, root).withColumn("embarked", clean_upper("embarked"))
+    cur = current_manifest_records(spark, root, *_PORT_COUNT_COLUMNS, "embarked").withColumn("embarked", clean_upper("embarked"))
     return profile.group_counts(cur, "embarked", _PORT_COUNT_COLUMNS)
 
 
@@ -211,7 +211,7 @@ FROM cur WHERE embarked IS NOT NULL GROUP BY 1"""
 
 def column_stats(spark: SparkSession, root: str) -> DataFrame:
     """Mean, deviation, median, min and missing count of age and fare."""
-    return profile.column_stats(current_manifest_records(spark, root), ["age", "fare"])
+    return profile.column_stats(current_manifest_records(spark, root, "age", "fare"), ["age", "fare"])
 
 
 COLUMN_STATS_SQL = f"""WITH {CURRENT_MANIFEST_CTE},
@@ -226,7 +226,7 @@ FROM v GROUP BY 1"""
 
 def fare_stats_by_class(spark: SparkSession, root: str) -> DataFrame:
     """Median, max, mean, min of valid (known, non-zero) fares per class."""
-    cur = current_manifest_records(spark, root)
+    cur = current_manifest_records(spark, root, "pclass", "fare")
     valid = cur.filter(known("fare") & (F.col("fare") != 0))
     return profile.group_stats(valid, "pclass", "fare")
 

@@ -50,7 +50,7 @@ HAVING count(DISTINCT run_id) = 5"""
 def run_accuracy(spark: SparkSession, root: str, run: str = "stack_c") -> DataFrame:
     """Accuracy of one run against the labels of current labelled records."""
     eff = P.effective_predictions(tables.submissions(spark, root)).filter(F.col("run_id") == run)
-    labels = current_manifest_records(spark, root).select("passenger_id", "survived")
+    labels = current_manifest_records(spark, root, "survived").select("passenger_id", "survived")
     matched = eff.select("passenger_id", F.col("survived").alias("_pred")).join(
         labels.withColumnRenamed("survived", "_label"), "passenger_id"
     )
@@ -66,7 +66,7 @@ FROM eff JOIN cur USING (passenger_id) WHERE eff.run_id = 'stack_c'"""
 def compare_runs(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy of every run in the submissions, one row per run."""
     eff = P.effective_predictions(tables.submissions(spark, root))
-    labels = current_manifest_records(spark, root)
+    labels = current_manifest_records(spark, root, "survived")
     stats = P.run_accuracy_table(eff, labels)
     runs = eff.select("run_id").distinct()
     return runs.join(stats, "run_id", "left").select(
@@ -87,7 +87,7 @@ def run_accuracy_by_group(spark: SparkSession, root: str) -> DataFrame:
     eff = P.effective_predictions(tables.submissions(spark, root))
     sex = clean_lower("sex")
     labels = (
-        current_manifest_records(spark, root)
+        current_manifest_records(spark, root, "survived", "pclass", "sex")
         .withColumn("sex", sex)
         .filter(F.col("pclass").isNotNull() & F.col("sex").isin("female", "male"))
     )

@@ -10,7 +10,7 @@ from keelson.models.ensemble import fit_models, label_of, score_rows
 from keelson.operators import profile
 from keelson.operators.records import RECORD_ORDER, SUBMISSION_ORDER, latest_per_key, upsert_latest
 from keelson.plans.common import current_manifest_records
-from keelson.plans.features import FEATURES, fit_preparation, prepare_score
+from keelson.plans.features import FEATURES, TRAIN_COLUMNS, fit_preparation, prepare_score
 from keelson.plans.models import fold_cells, prepared_tables
 from keelson.sources.landed_csv import parse_lines, typed_rows
 from keelson.sources.store import VersionedTable, stream_path, write_table
@@ -72,7 +72,7 @@ def stream_score_boarding(spark: SparkSession, root: str) -> DataFrame:
     passenger decides and a late older version never replaces it.
     """
     base = stream_path(spark, "stream_score_boarding", root)
-    train_records = current_manifest_records(spark, root)
+    train_records = current_manifest_records(spark, root, *TRAIN_COLUMNS)
     train, _ = prepared_tables(train_records, None, age_stats="train", folds=False)
     prep = fit_preparation(train_records, None, age_stats="train")
     model = fit_models(spark, fold_cells(train), FEATURES, [(SCORING_LEARNER, -1)])[(SCORING_LEARNER, -1)]
