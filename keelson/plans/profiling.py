@@ -290,3 +290,19 @@ def _schema_profile_sql() -> str:
 
 
 SCHEMA_PROFILE_SQL = _schema_profile_sql()
+
+
+def ticket_group_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Passengers and survival rate per shared ticket (group booking).
+
+    One group booking can hold a large share of all records; the grouped
+    aggregation pre-aggregates per partition, so a hot ticket costs one row
+    per partition in the shuffle, not one per passenger.
+    """
+    cur = current_manifest_records(spark, root, "ticket", "survived")
+    return profile.target_rate(cur, "ticket", "survived").withColumnRenamed("rows", "passengers")
+
+
+TICKET_GROUP_SURVIVAL_SQL = f"""WITH {CURRENT_MANIFEST_CTE}
+SELECT ticket, count(*) AS passengers, avg(survived) AS rate
+FROM cur WHERE ticket IS NOT NULL GROUP BY ticket"""

@@ -12,7 +12,8 @@ from keelson.operators.records import RECORD_ORDER, SUBMISSION_ORDER, latest_per
 from keelson.plans.common import current_manifest_records
 from keelson.plans.features import FEATURES, TRAIN_COLUMNS, fit_preparation, prepare_score
 from keelson.plans.models import fold_cells, prepared_tables
-from keelson.sources.landed_csv import parse_lines, typed_rows
+from keelson.sources import tables
+from keelson.sources.landed_csv import OUTPUT_TYPES, parse_lines, typed_rows
 from keelson.sources.store import VersionedTable, stream_path, write_table
 from keelson.streaming.common import read_stream, run_until_caught_up
 
@@ -20,8 +21,10 @@ from keelson.streaming.common import read_stream, run_until_caught_up
 SCORING_LEARNER = "rf"
 
 
-def _table(spark: SparkSession, base: str, name: str) -> DataFrame | None:
-    return VersionedTable(spark, f"{base}/{name}").read()
+def _table(spark: SparkSession, base: str, name: str, schema) -> DataFrame:
+    """The sink table, or an empty one when no batch has arrived yet."""
+    stored = VersionedTable(spark, f"{base}/{name}").read()
+    return stored if stored is not None else spark.createDataFrame([], schema)
 
 
 def stream_current_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -32,7 +35,7 @@ def stream_current_manifest(spark: SparkSession, root: str) -> DataFrame:
         upsert_latest(spark, f"{base}/current", batch, ["passenger_id"], RECORD_ORDER)
 
     run_until_caught_up(read_stream(spark, root, "manifest"), merge, f"{base}/_checkpoint")
-    return _table(spark, base, "current")
+    return _table(spark, base, "current", tables.MANIFEST_SCHEMA)
 
 
 def stream_survival_rate_by_class(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +52,7 @@ def stream_survival_rate_by_class(spark: SparkSession, root: str) -> DataFrame:
         write_table(spark, profile.target_rate(current, "pclass", "survived"), f"{base}/rates")
 
     run_until_caught_up(read_stream(spark, root, "manifest"), merge, f"{base}/_checkpoint")
-    return _table(spark, base, "rates")
+    return _table(spark, base, "rates", "pclass int, rows bigint, rate double")
 
 
 def stream_latest_run_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +63,7 @@ def stream_latest_run_predictions(spark: SparkSession, root: str) -> DataFrame:
         upsert_latest(spark, f"{base}/latest", batch, ["run_id", "passenger_id"], SUBMISSION_ORDER)
 
     run_until_caught_up(read_stream(spark, root, "submissions"), merge, f"{base}/_checkpoint")
-    return _table(spark, base, "latest")
+    return _table(spark, base, "latest", tables.SUBMISSIONS_SCHEMA)
 
 
 def stream_score_boarding(spark: SparkSession, root: str) -> DataFrame:
@@ -88,7 +91,8 @@ def stream_score_boarding(spark: SparkSession, root: str) -> DataFrame:
         upsert_latest(spark, f"{base}/predictions", scored, ["passenger_id"], RECORD_ORDER)
 
     run_until_caught_up(read_stream(spark, root, "boarding"), merge, f"{base}/_checkpoint")
-    return _table(spark, base, "predictions").select("passenger_id", "survived")
+    schema = "passenger_id bigint, survived int, recorded_at timestamp, source_file string, line_no bigint"
+    return _table(spark, base, "predictions", schema).select("passenger_id", "survived")
 
 
 def stream_ingest_manifest_files(spark: SparkSession, root: str) -> DataFrame:
@@ -114,5 +118,9 @@ def stream_ingest_manifest_files(spark: SparkSession, root: str) -> DataFrame:
         upsert_latest(spark, f"{base}/parsed", parsed, key, ["_order"])
 
     run_until_caught_up(read_stream(spark, root, "manifest_lines"), merge, f"{base}/_checkpoint")
-    parsed = _table(spark, base, "parsed")
-    return typed_rows(parsed)
+    schema = ", ".join(
+        [f"{c} {t}" for c, t in (("source_file", "string"), ("line_no", "bigint"), ("labelled", "boolean"))]
+        + [f"{c} {t}" for c, t in OUTPUT_TYPES.items()]
+        + ["line string", "kind string"]
+    )
+    return typed_rows(_table(spark, base, "parsed", schema))
