@@ -7,8 +7,10 @@ the passenger codes, times two labels), whatever the number of records. The
 collapse is one ``groupBy`` that Spark pre-aggregates on every partition, so
 a table of any size shuffles at most one row per cell per partition.
 
-The bound is checked before anything is collected or broadcast: the product
-of the per-feature distinct counts must stay under :data:`MAX_CELLS`.
+The bound is checked before anything is collected or broadcast: when the
+product of the per-feature distinct counts exceeds :data:`MAX_CELLS`, the
+learners switch to level-wise growth on Spark (:mod:`keelson.models.distributed`)
+and scoring predicts row by row instead of per distinct vector.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from math import prod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of distinct feature vectors the cell learners accept.
+# Largest number of distinct feature vectors fitted as local cells.
 MAX_CELLS = 250_000
 # Code given to a missing feature value, so that it forms its own category.
 MISSING_CODE = -1
@@ -38,16 +40,6 @@ def cell_bound(df: DataFrame, features: Sequence[str]) -> int:
     return prod(max(1, int(row[c])) for c in features)
 
 
-def check_cell_bound(df: DataFrame, features: Sequence[str], limit: int = MAX_CELLS) -> int:
-    bound = cell_bound(df, features)
-    if bound > limit:
-        raise ValueError(
-            f"features {list(features)} allow {bound} distinct vectors, more than {limit}; "
-            "bin continuous features before fitting"
-        )
-    return bound
-
-
 def cells(df: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = ()) -> DataFrame:
     """(by..., features..., label, n): records per distinct vector and label."""
     return (

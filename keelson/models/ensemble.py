@@ -27,8 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.models import learners as L
-from keelson.models.cells import MAX_CELLS, check_cell_bound
+from keelson.models import distributed as D
+from keelson.models.cells import MAX_CELLS, cell_bound
 from keelson.session import ship_package
+from keelson.sources.store import materialize
 
 # Scoring tables up to this many distinct vectors are broadcast to the join.
 BROADCAST_CELLS = 100_000
@@ -111,15 +113,20 @@ def fit_models(
     tasks: Sequence[tuple[str, int]],
     specs: dict[str, LearnerSpec] | None = None,
     seed: int = 0,
+    max_cells: int = MAX_CELLS,
 ) -> dict[tuple[str, int], object]:
     """Fit every (learner, held-out fold) in ``tasks`` in parallel tasks.
 
     ``fold_cells`` has columns fold, features..., label, n. Held-out fold -1
-    trains on all folds.
+    trains on all folds. When the distinct feature vectors are not provably
+    fewer than ``max_cells``, every fit runs level-wise on Spark instead
+    (:mod:`keelson.models.distributed`).
     """
     ship_package(spark)
     specs = specs or LEARNERS
     features = list(features)
+    if cell_bound(fold_cells, features) > max_cells:
+        return fit_models_distributed(fold_cells, features, tasks, specs, seed)
     holdouts = sorted({h for _, h in tasks})
     hs = F.array(*[F.lit(h) for h in holdouts])
     train = (
@@ -163,6 +170,33 @@ def fit_models(
     return {k: _merge(v) for k, v in grouped.items()}
 
 
+def fit_models_distributed(
+    fold_cells: DataFrame,
+    features: Sequence[str],
+    tasks: Sequence[tuple[str, int]],
+    specs: dict[str, LearnerSpec],
+    seed: int = 0,
+) -> dict[tuple[str, int], object]:
+    """The same fits as :func:`fit_models`, each grown level-wise on Spark."""
+    binning = D.fit_binning(fold_cells, features)
+    out = {}
+    for name, h in tasks:
+        spec = specs[name]
+        train = fold_cells if h < 0 else fold_cells.filter(F.col("fold") != h)
+        if spec.kind == "linear_svc":
+            raw = train.groupBy(*features, "label").agg(F.sum("n").alias("n"))
+            out[(name, h)] = D.fit_linear_svc_distributed(raw, features, spec.params["C"])
+            continue
+        binned = materialize(D.binned_cells(train, binning))
+        p = dict(spec.params)
+        if spec.kind == "forest":
+            n = p.pop("n_trees")
+            out[(name, h)] = D.fit_forest_distributed(binned, binning, trees=range(n), seed=seed, **p)
+        else:
+            out[(name, h)] = D.fit_additive_distributed(binned, binning, spec.kind, p, seed)
+    return out
+
+
 def score_rows(
     df: DataFrame,
     features: Sequence[str],
@@ -177,8 +211,7 @@ def score_rows(
     spark = df.sparkSession
     ship_package(spark)
     keys = [*by, *features]
-    bound = check_cell_bound(df, keys, MAX_CELLS)
-    distinct_vectors = df.select(*keys).distinct()
+    bound = cell_bound(df, keys)
     payload = spark.sparkContext.broadcast(pickle.dumps(outputs))
     names = list(outputs)
     schema = ", ".join(
@@ -193,7 +226,11 @@ def score_rows(
                 pdf[n] = np.asarray(fn(X, pdf), dtype=np.float64)
             yield pdf
 
-    scored = distinct_vectors.mapInPandas(predict, schema)
+    if bound > MAX_CELLS:
+        # Too many distinct vectors to share predictions: score every row.
+        full = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields] + [f"`{n}` double" for n in names])
+        return df.mapInPandas(predict, full)
+    scored = df.select(*keys).distinct().mapInPandas(predict, schema)
     if bound <= BROADCAST_CELLS:
         scored = F.broadcast(scored)
     return df.join(scored, keys, "left")

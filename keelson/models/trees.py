@@ -93,13 +93,20 @@ def newton_score(s1, s2, lam=1.0):
     return s1 * s1 / (s2 + lam)
 
 
-def grow(
-    data: Binned,
-    s1: np.ndarray,
-    s2: np.ndarray,
-    count: np.ndarray,
+def histograms(B: np.ndarray, pos: np.ndarray, stats, L: int, nb: int) -> list[np.ndarray]:
+    """Per (node position, feature, bin) sums of each statistic, shape (L, d, nb)."""
+    d = B.shape[1]
+    idx = ((pos[:, None] * d + np.arange(d)[None, :]) * nb + B).ravel()
+    size = L * d * nb
+    return [np.bincount(idx, np.repeat(s, d), size).reshape(L, d, nb) for s in stats]
+
+
+def select_splits(
+    h1: np.ndarray,
+    h2: np.ndarray,
+    hc: np.ndarray,
+    values: list[np.ndarray],
     *,
-    max_depth: int,
     score=gini_score,
     lam: float = 0.0,
     min_count: float = 1.0,
@@ -109,8 +116,130 @@ def grow(
     random_thresholds: bool = False,
     feature_mask: np.ndarray | None = None,
     rng: np.random.Generator | None = None,
+    bin_thresholds: list[np.ndarray] | None = None,
+):
+    """Best allowed split of every node from its histograms.
+
+    Returns (split, feature, threshold, gain) per node. Thresholds fall
+    halfway between neighbouring values present at the node, or, with
+    ``bin_thresholds``, on the fixed upper edge of the chosen bin so that
+    binned training rows and raw scoring rows are routed alike.
+    """
+    L, d, nb = h1.shape
+    allowed_f = np.ones(d, dtype=bool) if feature_mask is None else feature_mask.astype(bool)
+    c1, c2, cc = h1.cumsum(2), h2.cumsum(2), hc.cumsum(2)
+    t1, t2, tc = c1[:, :, -1:], c2[:, :, -1:], cc[:, :, -1:]
+    gain = score(c1, c2, lam) + score(t1 - c1, t2 - c2, lam) - score(t1, t2, lam)
+    ok = (cc >= min_count) & (tc - cc >= min_count)
+    if min_s2 > 0:
+        ok &= (c2 >= min_s2) & (t2 - c2 >= min_s2)
+    present = hc > 0
+    nonconst = (present.sum(2) >= 2) & allowed_f[None, :]
+    if random_thresholds:
+        first_bin = np.argmax(present, axis=2)
+        last_bin = nb - 1 - np.argmax(present[:, :, ::-1], axis=2)
+        draw = rng.random((L, d))
+        thr_v = np.zeros((L, d))
+        best_b = np.zeros((L, d), dtype=np.int64)
+        for j in range(d):
+            u = values[j]
+            lo_v = u[np.minimum(first_bin[:, j], len(u) - 1)]
+            hi_v = u[np.minimum(last_bin[:, j], len(u) - 1)]
+            thr_v[:, j] = lo_v + draw[:, j] * (hi_v - lo_v)
+            best_b[:, j] = np.searchsorted(u, thr_v[:, j], side="right") - 1
+        best_b = np.clip(best_b, 0, nb - 1)
+        g_pick = np.take_along_axis(gain, best_b[:, :, None], 2)[:, :, 0]
+        ok_pick = np.take_along_axis(ok, best_b[:, :, None], 2)[:, :, 0]
+        cand = np.where(ok_pick & nonconst, g_pick, -np.inf)
+    else:
+        cand_full = np.where(ok & nonconst[:, :, None], gain, -np.inf)
+        best_b = np.argmax(cand_full, axis=2)
+        cand = np.take_along_axis(cand_full, best_b[:, :, None], 2)[:, :, 0]
+    if max_features is not None and max_features < d:
+        prio = np.where(nonconst, rng.random((L, d)), -1.0)
+        order = np.argsort(-prio, axis=1)
+        keep = np.zeros((L, d), dtype=bool)
+        np.put_along_axis(keep, order[:, :max_features], True, axis=1)
+        cand = np.where(keep & nonconst, cand, -np.inf)
+    best_f = np.argmax(cand, axis=1)
+    best_gain = cand[np.arange(L), best_f]
+    split = np.isfinite(best_gain) & (best_gain > min_gain)
+    thr = np.zeros(L)
+    for li in np.nonzero(split)[0]:
+        f = int(best_f[li])
+        b = int(best_b[li, f])
+        if bin_thresholds is not None:
+            edges = bin_thresholds[f]
+            thr[li] = float(edges[min(b, len(edges) - 1)])
+        elif random_thresholds:
+            thr[li] = float(thr_v[li, f])
+        else:
+            u = values[f]
+            nxt = b + 1 + int(np.argmax(present[li, f, b + 1:])) if b + 1 < nb else b
+            thr[li] = float((u[b] + u[min(nxt, len(u) - 1)]) / 2.0)
+    return split, best_f, thr, best_gain
+
+
+class TreeBuilder:
+    """A tree grown one level at a time; the frontier is the deepest level."""
+
+    def __init__(self):
+        self.feats, self.thrs, self.lefts, self.rights, self.gains = [0], [0.0], [-1], [-1], [0.0]
+        self.frontier = np.array([0], dtype=np.int64)
+        self.depth = 0
+
+    def split_frontier(self, split, best_f, thr, gain) -> tuple[np.ndarray, np.ndarray]:
+        """Split the chosen frontier nodes; returns left and right child positions."""
+        L = len(self.frontier)
+        child_l = np.full(L, -1)
+        child_r = np.full(L, -1)
+        new_nodes = []
+        for li in np.nonzero(split)[0]:
+            node = int(self.frontier[li])
+            self.feats[node], self.thrs[node], self.gains[node] = int(best_f[li]), float(thr[li]), float(gain[li])
+            for _ in (0, 1):
+                self.feats.append(0)
+                self.thrs.append(0.0)
+                self.lefts.append(-1)
+                self.rights.append(-1)
+                self.gains.append(0.0)
+            self.lefts[node], self.rights[node] = len(self.feats) - 2, len(self.feats) - 1
+            child_l[li], child_r[li] = len(new_nodes), len(new_nodes) + 1
+            new_nodes += [self.lefts[node], self.rights[node]]
+        if new_nodes:
+            self.depth += 1
+        self.frontier = np.array(new_nodes, dtype=np.int64)
+        return child_l, child_r
+
+    def tree(self) -> Tree:
+        return Tree(
+            feature=np.array(self.feats, dtype=np.int64),
+            threshold=np.array(self.thrs, dtype=np.float64),
+            left=np.array(self.lefts, dtype=np.int64),
+            right=np.array(self.rights, dtype=np.int64),
+            value=np.zeros(len(self.feats)),
+            gain=np.array(self.gains, dtype=np.float64),
+            depth=self.depth,
+        )
+
+    def frontier_positions(self, X: np.ndarray) -> np.ndarray:
+        """Frontier position of each row, or -1 for rows already in a leaf."""
+        node = self.tree().apply(X)
+        lookup = np.full(len(self.feats), -1, dtype=np.int64)
+        lookup[self.frontier] = np.arange(len(self.frontier))
+        return lookup[node]
+
+
+def grow(
+    data: Binned,
+    s1: np.ndarray,
+    s2: np.ndarray,
+    count: np.ndarray,
+    *,
+    max_depth: int,
+    **select,
 ) -> tuple[Tree, np.ndarray]:
-    """Grow one tree; returns it (values unset) and each row's leaf index.
+    """Grow one tree on local cells; returns it (values unset) and each row's leaf.
 
     ``count`` is the weight that ``min_count`` limits per child (records);
     ``min_s2`` limits the second statistic per child (hessian). With
@@ -120,119 +249,30 @@ def grow(
     """
     m, d = data.B.shape
     nb = data.nbins
-    feats, thrs, lefts, rights, gains = [0], [0.0], [-1], [-1], [0.0]
+    builder = TreeBuilder()
     row_node = np.zeros(m, dtype=np.int64)
-    active_rows = np.ones(m, dtype=bool)
-    level_nodes = np.array([0])
     pos = np.zeros(m, dtype=np.int64)
-    depth_reached = 0
-    allowed_f = np.ones(d, dtype=bool) if feature_mask is None else feature_mask.astype(bool)
-    for depth in range(max_depth):
-        L = len(level_nodes)
-        if L == 0:
-            break
-        rows = np.nonzero(active_rows)[0]
-        if len(rows) == 0:
+    for _ in range(max_depth):
+        rows = np.nonzero(pos >= 0)[0]
+        if len(rows) == 0 or len(builder.frontier) == 0:
             break
         p = pos[rows]
-        idx = ((p[:, None] * d + np.arange(d)[None, :]) * nb + data.B[rows]).ravel()
-        size = L * d * nb
-        h1 = np.bincount(idx, np.repeat(s1[rows], d), size).reshape(L, d, nb)
-        h2 = np.bincount(idx, np.repeat(s2[rows], d), size).reshape(L, d, nb)
-        hc = np.bincount(idx, np.repeat(count[rows], d), size).reshape(L, d, nb)
-        c1, c2, cc = h1.cumsum(2), h2.cumsum(2), hc.cumsum(2)
-        t1, t2, tc = c1[:, :, -1:], c2[:, :, -1:], cc[:, :, -1:]
-        gain = score(c1, c2, lam) + score(t1 - c1, t2 - c2, lam) - score(t1, t2, lam)
-        ok = (cc >= min_count) & (tc - cc >= min_count)
-        if min_s2 > 0:
-            ok &= (c2 >= min_s2) & (t2 - c2 >= min_s2)
-        present = hc > 0
-        n_present = present.sum(2)
-        nonconst = (n_present >= 2) & allowed_f[None, :]
-        first_bin = np.argmax(present, axis=2)
-        last_bin = nb - 1 - np.argmax(present[:, :, ::-1], axis=2)
-        if random_thresholds:
-            lo_v = np.zeros((L, d))
-            hi_v = np.zeros((L, d))
-            chosen_b = np.zeros((L, d), dtype=np.int64)
-            draw = rng.random((L, d))
-            thr_v = np.zeros((L, d))
-            for j in range(d):
-                u = data.values[j]
-                lo_v[:, j] = u[np.minimum(first_bin[:, j], len(u) - 1)]
-                hi_v[:, j] = u[np.minimum(last_bin[:, j], len(u) - 1)]
-                thr_v[:, j] = lo_v[:, j] + draw[:, j] * (hi_v[:, j] - lo_v[:, j])
-                chosen_b[:, j] = np.searchsorted(u, thr_v[:, j], side="right") - 1
-            chosen_b = np.clip(chosen_b, 0, nb - 1)
-            g_pick = np.take_along_axis(gain, chosen_b[:, :, None], 2)[:, :, 0]
-            ok_pick = np.take_along_axis(ok, chosen_b[:, :, None], 2)[:, :, 0]
-            cand = np.where(ok_pick & nonconst, g_pick, -np.inf)
-        else:
-            cand_full = np.where(ok & nonconst[:, :, None], gain, -np.inf)
-            best_b = np.argmax(cand_full, axis=2)
-            cand = np.take_along_axis(cand_full, best_b[:, :, None], 2)[:, :, 0]
-        if max_features is not None and max_features < d:
-            prio = rng.random((L, d))
-            prio = np.where(nonconst, prio, -1.0)
-            order = np.argsort(-prio, axis=1)
-            keep = np.zeros((L, d), dtype=bool)
-            np.put_along_axis(keep, order[:, :max_features], True, axis=1)
-            keep &= nonconst
-            cand = np.where(keep, cand, -np.inf)
-        best_f = np.argmax(cand, axis=1)
-        best_gain = cand[np.arange(L), best_f]
-        split = np.isfinite(best_gain) & (best_gain > min_gain)
+        h1, h2, hc = histograms(data.B[rows], p, (s1[rows], s2[rows], count[rows]), len(builder.frontier), nb)
+        split, best_f, thr, gain = select_splits(h1, h2, hc, data.values, **select)
         if not split.any():
             break
-        depth_reached = depth + 1
-        new_nodes = []
+        parents = builder.frontier.copy()
+        child_l, child_r = builder.split_frontier(split, best_f, thr, gain)
+        moving = rows[split[p]]
+        mp = pos[moving]
+        go_left = data.X[moving, best_f[mp]] <= thr[mp]
+        lefts = np.array(builder.lefts)[parents[mp]]
+        rights = np.array(builder.rights)[parents[mp]]
+        row_node[moving] = np.where(go_left, lefts, rights)
         new_pos = np.full(m, -1, dtype=np.int64)
-        thr_of = np.zeros(L)
-        child_l = np.full(L, -1)
-        child_r = np.full(L, -1)
-        for li in np.nonzero(split)[0]:
-            node = level_nodes[li]
-            f = int(best_f[li])
-            u = data.values[f]
-            if random_thresholds:
-                thr = float(thr_v[li, f])
-            else:
-                b = int(best_b[li, f])
-                nxt = b + 1 + int(np.argmax(present[li, f, b + 1:])) if b + 1 < nb else b
-                thr = float((u[b] + u[min(nxt, len(u) - 1)]) / 2.0)
-            thr_of[li] = thr
-            feats[node], thrs[node], gains[node] = f, thr, float(best_gain[li])
-            for _ in (0, 1):
-                feats.append(0)
-                thrs.append(0.0)
-                lefts.append(-1)
-                rights.append(-1)
-                gains.append(0.0)
-            lefts[node], rights[node] = len(feats) - 2, len(feats) - 1
-            child_l[li], child_r[li] = len(new_nodes), len(new_nodes) + 1
-            new_nodes += [lefts[node], rights[node]]
-        rsplit = split[p]
-        moving = rows[rsplit]
-        mp = p[rsplit]
-        fsel = best_f[mp]
-        go_left = data.X[moving, fsel] <= thr_of[mp]
         new_pos[moving] = np.where(go_left, child_l[mp], child_r[mp])
-        row_node[moving] = np.where(
-            go_left, np.array(lefts)[level_nodes[mp]], np.array(rights)[level_nodes[mp]]
-        )
-        active_rows = new_pos >= 0
-        pos = np.where(active_rows, new_pos, 0)
-        level_nodes = np.array(new_nodes, dtype=np.int64)
-    tree = Tree(
-        feature=np.array(feats, dtype=np.int64),
-        threshold=np.array(thrs, dtype=np.float64),
-        left=np.array(lefts, dtype=np.int64),
-        right=np.array(rights, dtype=np.int64),
-        value=np.zeros(len(feats)),
-        gain=np.array(gains, dtype=np.float64),
-        depth=depth_reached,
-    )
-    return tree, row_node
+        pos = new_pos
+    return builder.tree(), row_node
 
 
 def leaf_values(leaf: np.ndarray, num: np.ndarray, den: np.ndarray, n_nodes: int, lam: float = 0.0, default: float = 0.0) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions import clean_lower, known, right_closed_code
-from keelson.models.cells import cells, check_cell_bound, with_missing_codes
+from keelson.models.cells import cells, with_missing_codes
 from keelson.models.ensemble import (
     BASE_LEARNERS,
     fit_models,
@@ -44,19 +44,13 @@ from keelson.plans.features import (
     prepare_train,
 )
 from keelson.sources import sinks
-from keelson.sources.store import checkpoint_root, job_table_path, write_table
+from keelson.sources.store import job_table_path, materialize, write_table
 
 FOLDS = 5
 # The second level learns from these columns, one per base learner.
 STACK_COLUMNS = list(BASE_LEARNERS)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage by checkpointing into the cluster's checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def prepared_tables(
     train_records: DataFrame, score_records: DataFrame | None, age_stats: str = "own", folds: bool = True
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -73,7 +67,7 @@ def prepared_tables(
 
 
 def fold_cells(train: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    check_cell_bound(train, features)
+    """(fold, features..., label, n): training records collapsed per fold."""
     by = ["fold"] if "fold" in train.columns else []
     out = cells(train, features, "survived", by)
     return out if by else out.withColumn("fold", F.lit(0))
