@@ -12,7 +12,7 @@ from keelson.sources.store import VersionedTable, job_table_path
 def write_ingested(spark: SparkSession, parsed: DataFrame, path: str) -> DataFrame:
     """Write the parse once, one folder per kind: labelled and unlabelled typed
     tables and the quarantine. Returns the valid rows read back."""
-    parsed.write.mode("overwrite").partitionBy("kind").parquet(path)
+    parsed.write.mode("errorifexists").partitionBy("kind").parquet(path)
     stored = spark.read.parquet(path)
     return typed_rows(stored)
 
@@ -27,6 +27,4 @@ def ingest_manifest_files(spark: SparkSession, root: str) -> DataFrame:
     """
     parsed = parse_lines(tables.manifest_lines(spark, root))
     table = VersionedTable(spark, job_table_path(spark, "ingest_manifest_files", root))
-    vs = table.versions()
-    target = f"{table.path}/v{(vs[-1] + 1) if vs else 1:08d}"
-    return write_ingested(spark, parsed, target)
+    return write_ingested(spark, parsed, table.next_path())

@@ -81,17 +81,31 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def versions(self) -> list[int]:
+    def _listed(self) -> list[tuple[int, bool]]:
         fs, jpath = _fs(self.spark, self.path)
         if not fs.exists(jpath):
             return []
         found = []
         for status in fs.listStatus(jpath):
             m = _VERSION.match(status.getPath().getName())
-            if m and _exists(self.spark, f"{status.getPath().toString()}/_SUCCESS"):
-                found.append(int(m.group(1)))
+            if m:
+                done = _exists(self.spark, f"{status.getPath().toString()}/_SUCCESS")
+                found.append((int(m.group(1)), done))
         return sorted(found)
 
+    def versions(self) -> list[int]:
+        """Complete versions, oldest first."""
+        return [v for v, done in self._listed() if done]
+
+    def next_path(self) -> str:
+        """Folder for a new version, numbered above every existing folder.
+
+        A folder left by an interrupted write is skipped, never reused, so a
+        write never replaces data it did not create.
+        """
+        listed = self._listed()
+        return self._version_path((listed[-1][0] + 1) if listed else 1)
+
     def _version_path(self, v: int) -> str:
         return f"{self.path}/v{v:08d}"
 
@@ -100,9 +114,8 @@ class VersionedTable:
         return self.spark.read.parquet(self._version_path(vs[-1])) if vs else None
 
     def write(self, df: DataFrame) -> DataFrame:
-        vs = self.versions()
-        target = self._version_path((vs[-1] + 1) if vs else 1)
-        df.write.mode("overwrite").parquet(target)
+        target = self.next_path()
+        df.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)
 
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import os
 import sys
+import tempfile
+from pathlib import Path
 
 import pytest
 
@@ -26,10 +28,10 @@ def data_dir(name: str) -> str:
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     from pyspark.sql import SparkSession
 
-    out = tmp_path_factory.mktemp("keelson-out")
+    out = Path(tempfile.mkdtemp(prefix="run-tests-"))
     session = (
         SparkSession.builder.master("local[8]")
         .appName("keelson-tests")
