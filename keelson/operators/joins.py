@@ -48,9 +48,26 @@ def attach_group_values(
     return out
 
 
-def align_columns(frames: Sequence[DataFrame], key: str) -> DataFrame:
-    """Join keyed single-purpose tables side by side; key sets must match."""
+def align_columns(frames: Sequence[DataFrame], key: str, check: bool = True) -> DataFrame:
+    """Join keyed tables side by side (one prediction column each).
+
+    With ``check`` the key sets must be equal: a key missing from any table
+    raises instead of silently dropping rows. The check is one full outer
+    join counted once.
+    """
     out = frames[0]
     for f in frames[1:]:
         out = out.join(f, key, "inner")
+    if check:
+        marked = [f.select(key, F.lit(True).alias(f"_in{i}")) for i, f in enumerate(frames)]
+        full = marked[0]
+        for m in marked[1:]:
+            full = full.join(m, key, "full")
+        partial = None
+        for i in range(len(frames)):
+            cond = F.col(f"_in{i}").isNull()
+            partial = cond if partial is None else (partial | cond)
+        bad = full.filter(partial).limit(1).count()
+        if bad:
+            raise ValueError(f"key sets of the aligned tables differ on {key!r}")
     return out
