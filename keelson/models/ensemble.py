@@ -230,7 +230,10 @@ def score_rows(
         # Too many distinct vectors to share predictions: score every row.
         full = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields] + [f"`{n}` double" for n in names])
         return df.mapInPandas(predict, full)
-    scored = df.select(*keys).distinct().mapInPandas(predict, schema)
+    # Every scoring task unpickles all models, so the bounded set of vectors
+    # is scored in few tasks (about 20,000 vectors each).
+    tasks = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), bound // 20_000))
+    scored = df.select(*keys).distinct().repartition(tasks).mapInPandas(predict, schema)
     if bound <= BROADCAST_CELLS:
         scored = F.broadcast(scored)
     return df.join(scored, keys, "left")

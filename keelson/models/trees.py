@@ -94,11 +94,20 @@ def newton_score(s1, s2, lam=1.0):
 
 
 def histograms(B: np.ndarray, pos: np.ndarray, stats, L: int, nb: int) -> list[np.ndarray]:
-    """Per (node position, feature, bin) sums of each statistic, shape (L, d, nb)."""
+    """Per (node position, feature, bin) sums of each statistic, shape (L, d, nb).
+
+    Rows with a negative position (already in a leaf) are skipped.
+    """
     d = B.shape[1]
-    idx = ((pos[:, None] * d + np.arange(d)[None, :]) * nb + B).ravel()
-    size = L * d * nb
-    return [np.bincount(idx, np.repeat(s, d), size).reshape(L, d, nb) for s in stats]
+    base = np.where(pos >= 0, pos, L) * nb
+    size = (L + 1) * nb
+    out = []
+    for s in stats:
+        h = np.empty((L + 1, d, nb))
+        for j in range(d):
+            h[:, j, :] = np.bincount(base + B[:, j], s, size).reshape(L + 1, nb)
+        out.append(h[:L])
+    return out
 
 
 def select_splits(
@@ -252,26 +261,24 @@ def grow(
     builder = TreeBuilder()
     row_node = np.zeros(m, dtype=np.int64)
     pos = np.zeros(m, dtype=np.int64)
+    stats = (s1, s2, count)
     for _ in range(max_depth):
-        rows = np.nonzero(pos >= 0)[0]
-        if len(rows) == 0 or len(builder.frontier) == 0:
+        if len(builder.frontier) == 0:
             break
-        p = pos[rows]
-        h1, h2, hc = histograms(data.B[rows], p, (s1[rows], s2[rows], count[rows]), len(builder.frontier), nb)
+        h1, h2, hc = histograms(data.B, pos, stats, len(builder.frontier), nb)
         split, best_f, thr, gain = select_splits(h1, h2, hc, data.values, **select)
         if not split.any():
             break
         parents = builder.frontier.copy()
         child_l, child_r = builder.split_frontier(split, best_f, thr, gain)
-        moving = rows[split[p]]
+        moving = np.nonzero((pos >= 0) & split[np.maximum(pos, 0)])[0]
         mp = pos[moving]
         go_left = data.X[moving, best_f[mp]] <= thr[mp]
-        lefts = np.array(builder.lefts)[parents[mp]]
-        rights = np.array(builder.rights)[parents[mp]]
+        lefts = np.asarray(builder.lefts)[parents[mp]]
+        rights = np.asarray(builder.rights)[parents[mp]]
         row_node[moving] = np.where(go_left, lefts, rights)
-        new_pos = np.full(m, -1, dtype=np.int64)
-        new_pos[moving] = np.where(go_left, child_l[mp], child_r[mp])
-        pos = new_pos
+        pos = np.full(m, -1, dtype=np.int64)
+        pos[moving] = np.where(go_left, child_l[mp], child_r[mp])
     return builder.tree(), row_node
 
 

@@ -54,7 +54,15 @@ STACK_COLUMNS = list(BASE_LEARNERS)
 def prepared_tables(
     train_records: DataFrame, score_records: DataFrame | None, age_stats: str = "own", folds: bool = True
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Codes of training (with fold) and scoring records; NULL codes become -1."""
+    """Codes of training (with fold) and scoring records; NULL codes become -1.
+
+    The records are materialised first, so the fill statistics, the fold
+    ranges and the codes all read one reduced copy instead of repeating the
+    current-records shuffle.
+    """
+    train_records = materialize(train_records)
+    if score_records is not None:
+        score_records = materialize(score_records)
     prep = fit_preparation(train_records, score_records, age_stats, SEED)
     train = with_missing_codes(prepare_train(train_records, prep), FEATURES)
     if folds:
