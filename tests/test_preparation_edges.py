@@ -161,3 +161,15 @@ def test_current_records_pick_latest_then_file_then_line(spark):
     df = df.withColumn("recorded_at", F.to_timestamp("ts")).drop("ts")
     got = sorted((r.passenger_id, r.v) for r in current_records(df).collect())
     assert got == [(1, "c"), (2, "d")]
+
+
+def test_rank_selection_equals_percentile(spark):
+    import numpy as np
+
+    from keelson.operators.stats import exact_quantiles, select_ranks
+
+    rng = np.random.default_rng(4)
+    values = np.round(rng.lognormal(2.5, 1.0, 20_000), 2).tolist() + [float("nan")] * 7
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "fare double")
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0, 0.333]
+    assert select_ranks(df, "fare", probs) == pytest.approx(exact_quantiles(df, "fare", probs), abs=1e-9)
