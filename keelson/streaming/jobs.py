@@ -1,126 +1,199 @@
-"""Streaming jobs: current records, class rates, run predictions, scoring, ingest."""
+"""Streaming jobs: current records, class rates, run predictions, scoring, ingest.
+
+The newest version of every key is kept in Spark's state store by a
+streaming ``max_by`` aggregation (pre-aggregated per partition before the
+shuffle, so a hot key costs one row per partition). In update mode each
+micro-batch emits only the keys it touched, and ``foreachBatch`` appends
+them to a change log; the current table is the log reduced newest-wins.
+A batch therefore costs work in proportion to the batch, not the table,
+and the state, the log and the stream's checkpoint together survive
+restarts without loss or double counting.
+"""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keelson.models.cells import with_missing_codes
 from keelson.models.ensemble import fit_models, label_of, score_rows
-from keelson.operators import profile
-from keelson.operators.records import RECORD_ORDER, SUBMISSION_ORDER, latest_per_key, upsert_latest
+from keelson.operators.records import RECORD_ORDER, SUBMISSION_ORDER, latest_per_key
 from keelson.plans.common import current_manifest_records
 from keelson.plans.features import FEATURES, TRAIN_COLUMNS, fit_preparation, prepare_score
 from keelson.plans.models import fold_cells, prepared_tables
 from keelson.sources import tables
 from keelson.sources.landed_csv import OUTPUT_TYPES, parse_lines, typed_rows
-from keelson.sources.store import VersionedTable, stream_path, write_table
+from keelson.sources.store import stream_path
+from keelson.streaming.changelog import ChangeLog
 from keelson.streaming.common import read_stream, run_until_caught_up
 
 # The learner that scores arriving boarding records.
 SCORING_LEARNER = "rf"
+LINE_KEY = ["source_file", "line_no"]
 
 
-def _table(spark: SparkSession, base: str, name: str, schema) -> DataFrame:
-    """The sink table, or an empty one when no batch has arrived yet."""
-    stored = VersionedTable(spark, f"{base}/{name}").read()
-    return stored if stored is not None else spark.createDataFrame([], schema)
+def newest_per_key(stream: DataFrame, keys: list[str], order) -> DataFrame:
+    """Streaming newest-wins reduction; in update mode it emits touched keys."""
+    cols = stream.columns
+    winner = F.max_by(F.struct(*cols), F.struct(*order)).alias("_row")
+    return stream.groupBy(*keys).agg(winner).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def stream_current_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Keep the current passenger table up to date from arriving manifest rows."""
-    base = stream_path(spark, "stream_current_manifest", root)
+def _keyed_stream(spark: SparkSession, root: str, job: str, name: str, keys, order) -> DataFrame:
+    """Run a newest-wins stream into a change log; return the current table."""
+    base = stream_path(spark, job, root)
+    log = ChangeLog(spark, f"{base}/changes")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, f"{base}/current", batch, ["passenger_id"], RECORD_ORDER)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        log.append(batch, batch_id)
 
-    run_until_caught_up(read_stream(spark, root, "manifest"), merge, f"{base}/_checkpoint")
-    return _table(spark, base, "current", tables.MANIFEST_SCHEMA)
+    stream = newest_per_key(read_stream(spark, root, name), keys, order)
+    run_until_caught_up(stream, append, f"{base}/_checkpoint", output_mode="update")
+    return latest_per_key(log.read(tables.SCHEMAS[name]), keys, order)
 
 
-def stream_survival_rate_by_class(spark: SparkSession, root: str) -> DataFrame:
-    """Survival rate per class, refreshed after every batch of arriving rows.
+def stream_current_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The current passenger table, kept up to date from arriving manifest rows."""
+    return _keyed_stream(spark, root, "stream_current_manifest", "manifest", ["passenger_id"], RECORD_ORDER)
+
 
-    Each batch is merged into the current passenger table first, so a later
-    version of a record replaces the earlier one's contribution and copies
-    count once; the rate table is then recomputed from current records.
+def stream_latest_run_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Latest prediction per run and passenger while prediction files arrive.
+
+    A resubmission arriving late with an older time never replaces a newer one.
     """
-    base = stream_path(spark, "stream_survival_rate_by_class", root)
+    return _keyed_stream(
+        spark, root, "stream_latest_run_predictions", "submissions", ["run_id", "passenger_id"], SUBMISSION_ORDER
+    )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current = upsert_latest(spark, f"{base}/current", batch, ["passenger_id"], RECORD_ORDER)
-        write_table(spark, profile.target_rate(current, "pclass", "survived"), f"{base}/rates")
 
-    run_until_caught_up(read_stream(spark, root, "manifest"), merge, f"{base}/_checkpoint")
-    return _table(spark, base, "rates", "pclass int, rows bigint, rate double")
+_CLASS_STATE = "recorded_at timestamp, source_file string, line_no bigint, pclass int, survived int"
+_CLASS_DELTA = "pclass int, d_rows bigint, d_survived bigint"
 
 
-def stream_latest_run_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Latest prediction per run and passenger while prediction files arrive."""
-    base = stream_path(spark, "stream_latest_run_predictions", root)
+def _opt_int(v):
+    return None if v is None or pd.isna(v) else int(v)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, f"{base}/latest", batch, ["run_id", "passenger_id"], SUBMISSION_ORDER)
 
-    run_until_caught_up(read_stream(spark, root, "submissions"), merge, f"{base}/_checkpoint")
-    return _table(spark, base, "latest", tables.SUBMISSIONS_SCHEMA)
+def _class_deltas(key, batches, state):
+    """Per passenger: retract the replaced version's class count, add the new one."""
+    current = state.get if state.exists else None
+    best = current
+    for pdf in batches:
+        top = pdf.sort_values(list(RECORD_ORDER), kind="mergesort").iloc[-1]
+        cand = (top["recorded_at"], top["source_file"], int(top["line_no"]),
+                _opt_int(top["pclass"]), _opt_int(top["survived"]))
+        if best is None or tuple(cand[:3]) > tuple(best[:3]):
+            best = cand
+    if best is current:
+        return
+    state.update(best)
+    rows = []
+    if current is not None and current[3] is not None:
+        rows.append((current[3], -1, -(current[4] or 0)))
+    if best[3] is not None:
+        rows.append((best[3], 1, best[4] or 0))
+    if rows:
+        yield pd.DataFrame(rows, columns=["pclass", "d_rows", "d_survived"])
+
+
+def stream_survival_rate_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Survival rate per class, updated after every batch of arriving rows.
+
+    A keyed state operator remembers each passenger's current version; a
+    newer version retracts the old one's class count and adds its own, so
+    copies and late older versions change nothing. Each batch appends its
+    per-class sums of these deltas (at most one row per class), and the
+    result is their running total.
+    """
+    base = stream_path(spark, "stream_survival_rate_by_class", root)
+    log = ChangeLog(spark, f"{base}/deltas")
+    rows = read_stream(spark, root, "manifest").select(
+        "passenger_id", *RECORD_ORDER, "pclass", "survived"
+    )
+    deltas = rows.groupBy("passenger_id").applyInPandasWithState(
+        _class_deltas, _CLASS_DELTA, _CLASS_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        per_class = batch.groupBy("pclass").agg(
+            F.sum("d_rows").alias("d_rows"), F.sum("d_survived").alias("d_survived")
+        )
+        log.append(per_class, batch_id)
+
+    run_until_caught_up(deltas, append, f"{base}/_checkpoint", output_mode="append")
+    totals = log.read(_CLASS_DELTA).groupBy("pclass").agg(
+        F.sum("d_rows").alias("rows"), F.sum("d_survived").alias("survived")
+    )
+    return totals.filter(F.col("rows") > 0).select(
+        "pclass", F.col("rows").cast("bigint").alias("rows"), (F.col("survived") / F.col("rows")).alias("rate")
+    )
 
 
 def stream_score_boarding(spark: SparkSession, root: str) -> DataFrame:
     """Score arriving boarding records with a model fitted before the stream.
 
     Fill statistics (the age spread included) and the model come from current
-    manifest records only. Each arriving record is scored and upserted by
-    passenger_id with its record ordering, so the newest version of a
-    passenger decides and a late older version never replaces it.
+    manifest records only. Every new current version of a passenger is scored
+    and its prediction appended with the version's ordering, so the newest
+    version decides and a late older version never replaces it.
     """
     base = stream_path(spark, "stream_score_boarding", root)
+    log = ChangeLog(spark, f"{base}/predictions")
     train_records = current_manifest_records(spark, root, *TRAIN_COLUMNS)
     train, _ = prepared_tables(train_records, None, age_stats="train", folds=False)
     prep = fit_preparation(train_records, None, age_stats="train")
     model = fit_models(spark, fold_cells(train), FEATURES, [(SCORING_LEARNER, -1)])[(SCORING_LEARNER, -1)]
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_per_key(batch, ["passenger_id"], RECORD_ORDER)
-        codes = with_missing_codes(prepare_score(latest, prep), FEATURES).join(
-            latest.select("passenger_id", *RECORD_ORDER), "passenger_id"
+    def append(batch: DataFrame, batch_id: int) -> None:
+        codes = with_missing_codes(prepare_score(batch, prep), FEATURES).join(
+            batch.select("passenger_id", *RECORD_ORDER), "passenger_id"
         )
         scored = score_rows(codes, FEATURES, {"_p": label_of(model)}).select(
             "passenger_id", F.col("_p").cast("int").alias("survived"), *RECORD_ORDER
         )
-        upsert_latest(spark, f"{base}/predictions", scored, ["passenger_id"], RECORD_ORDER)
+        log.append(scored, batch_id)
 
-    run_until_caught_up(read_stream(spark, root, "boarding"), merge, f"{base}/_checkpoint")
+    stream = newest_per_key(read_stream(spark, root, "boarding"), ["passenger_id"], RECORD_ORDER)
+    run_until_caught_up(stream, append, f"{base}/_checkpoint", output_mode="update")
     schema = "passenger_id bigint, survived int, recorded_at timestamp, source_file string, line_no bigint"
-    return _table(spark, base, "predictions", schema).select("passenger_id", "survived")
+    return latest_per_key(log.read(schema), ["passenger_id"], RECORD_ORDER).select("passenger_id", "survived")
+
+
+_PARSED_SCHEMA = ", ".join(
+    ["source_file string", "line_no bigint", "labelled boolean"]
+    + [f"{c} {t}" for c, t in OUTPUT_TYPES.items()]
+    + ["line string", "kind string"]
+)
 
 
 def stream_ingest_manifest_files(spark: SparkSession, root: str) -> DataFrame:
     """Parse arriving raw lines; a header may arrive after its data lines.
 
-    Arriving lines are merged into a staged line table. Per batch, only the
-    files the batch touched are re-parsed from the staged lines, and their
-    rows are upserted into the parsed table keyed by (source_file, line_no),
-    so a header arriving late re-types its file's earlier lines. Lines of a
-    file whose header has not arrived stay staged.
+    Arriving lines are appended to a line log sorted by file, so reading one
+    file's lines prunes to the row groups that hold it. Each batch re-parses
+    only the files it touched, from their logged lines, and appends the
+    parsed rows; readers keep one row per (source_file, line_no). Lines of a
+    file whose header has not arrived stay logged until it does.
     """
     base = stream_path(spark, "stream_ingest_manifest_files", root)
-    key = ["source_file", "line_no"]
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        staged = upsert_latest(spark, f"{base}/lines", batch, key, key)
-        touched = batch.select("source_file").distinct()
-        lines = staged.join(touched, "source_file", "left_semi")
+    lines_log = ChangeLog(spark, f"{base}/lines")
+    parsed_log = ChangeLog(spark, f"{base}/parsed")
+    line_schema = tables.MANIFEST_LINES_SCHEMA
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        lines_log.append(batch, batch_id, sort_by=LINE_KEY)
+        # The batch's file names (bounded by the batch) become a pushed-down
+        # filter, so only row groups of those files are read from the log.
+        touched = [r[0] for r in batch.select("source_file").distinct().collect()]
+        lines = lines_log.read(line_schema).filter(F.col("source_file").isin(touched))
         with_header = lines.join(
-            lines.filter(F.col("line_no") == 1).select("source_file"), "source_file", "left_semi"
+            lines.filter(F.col("line_no") == 1).select("source_file").distinct(), "source_file", "left_semi"
         )
-        parsed = parse_lines(with_header).withColumn("_order", F.lit(0))
-        upsert_latest(spark, f"{base}/parsed", parsed, key, ["_order"])
-
-    run_until_caught_up(read_stream(spark, root, "manifest_lines"), merge, f"{base}/_checkpoint")
-    schema = ", ".join(
-        [f"{c} {t}" for c, t in (("source_file", "string"), ("line_no", "bigint"), ("labelled", "boolean"))]
-        + [f"{c} {t}" for c, t in OUTPUT_TYPES.items()]
-        + ["line string", "kind string"]
-    )
-    return typed_rows(_table(spark, base, "parsed", schema))
+        parsed_log.append(parse_lines(with_header), batch_id)
+
+    run_until_caught_up(read_stream(spark, root, "manifest_lines"), append, f"{base}/_checkpoint")
+    parsed = latest_per_key(parsed_log.read(_PARSED_SCHEMA), LINE_KEY, LINE_KEY)
+    return typed_rows(parsed)
