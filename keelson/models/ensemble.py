@@ -273,3 +273,8 @@ class fold_mean_of:
 
     def __call__(self, X, pdf):
         return np.mean([m.predict(X) for m in self.models], axis=0)
+
+
+def predict(model, df: DataFrame, features: Sequence[str], out: str = "prediction") -> DataFrame:
+    """Hard 0/1 label of a fitted model for every row of ``df``."""
+    return score_rows(df, features, {out: label_of(model)}).withColumn(out, F.col(out).cast("int"))

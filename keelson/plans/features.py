@@ -132,3 +132,17 @@ def complete_rows(df: DataFrame) -> DataFrame:
     for c in FEATURES:
         cond = F.col(c).isNotNull() if cond is None else (cond & F.col(c).isNotNull())
     return df.filter(cond)
+
+
+def assemble_features(df: DataFrame, cols: list[str] = FEATURES, label: str | None = "survived") -> DataFrame:
+    """Pack feature columns, in order, into one ``features`` vector; label as double.
+
+    The codes go in as plain numbers (no one-hot encoding, no scaling, no
+    category metadata), ready for any Spark ML estimator.
+    """
+    from pyspark.ml.feature import VectorAssembler
+
+    packed = VectorAssembler(inputCols=list(cols), outputCol="features", handleInvalid="keep").transform(df)
+    if label is not None:
+        packed = packed.withColumn("label", F.col(label).cast("double"))
+    return packed

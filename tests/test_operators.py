@@ -82,3 +82,26 @@ def test_prediction_file_round_trip(spark, tmp_path):
     files = [p for p in (tmp_path / "pred").rglob("part-*.csv")]
     assert len(files) == 2
     assert files[0].read_text().splitlines()[0] == "PassengerId,Survived"
+
+
+def test_assemble_features_keeps_order_and_codes(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    from keelson.plans.features import FEATURES, assemble_features
+
+    row = dict(zip(FEATURES, [3, 1, 2, 0, 2, 1, 5]))
+    df = spark.createDataFrame([{**row, "survived": 1}])
+    out = assemble_features(df).select(vector_to_array("features").alias("a"), "label").first()
+    assert out.a == [3.0, 1.0, 2.0, 0.0, 2.0, 1.0, 5.0] and out.label == 1.0
+
+
+def test_predict_labels_every_row(spark):
+    import numpy as np
+
+    from keelson.models.ensemble import predict
+    from keelson.models.learners import fit_adaboost
+
+    model = fit_adaboost(np.array([[0.0], [1.0]]), np.array([0, 1]), np.array([10, 10]), rounds=3, rate=0.75)
+    df = spark.createDataFrame([(i, float(i % 2)) for i in range(10)], "id long, x double")
+    got = {r.id: r.prediction for r in predict(model, df, ["x"]).collect()}
+    assert got == {i: i % 2 for i in range(10)}
