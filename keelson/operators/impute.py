@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions import known, nan_to_null, portable_hash
 from keelson.operators.joins import attach_group_values
-from keelson.operators.stats import Spread, exact_median, spread
+from keelson.operators.stats import Spread, exact_median, group_median, spread
 
 
 def fill_missing(c: str, value) -> Column:
@@ -100,11 +100,8 @@ def group_medians(
     valid = known(col)
     if exclude_value is not None:
         valid = valid & (F.col(col) != F.lit(exclude_value))
-    return (
-        train.filter(reduce(lambda a, b: a & b, [F.col(b).isNotNull() for b in by], valid))
-        .groupBy(*by)
-        .agg(F.median(col).alias("_group_median"))
-    )
+    rows = train.filter(reduce(lambda a, b: a & b, [F.col(b).isNotNull() for b in by], valid))
+    return group_median(rows, by, col).withColumnRenamed("median", "_group_median")
 
 
 def impute_group_median(

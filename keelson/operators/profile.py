@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from keelson.functions import known, nan_to_null
 from keelson.operators.binning import Bins
+from keelson.operators.stats import group_median
 
 
 def target_rate(df: DataFrame, by: str | Column, label: str, name: str | None = None) -> DataFrame:
@@ -128,19 +129,21 @@ def column_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def group_stats(df: DataFrame, by: str, col: str) -> DataFrame:
-    """Rows, median, max, mean and min of the known values per non-NULL group."""
+    """Rows, median, max, mean and min of the known values per non-NULL group.
+
+    The exact median comes from :func:`keelson.operators.stats.group_median`,
+    which stays bounded per task even when one group holds most rows.
+    """
     v = nan_to_null(col)
-    return (
-        df.filter(F.col(by).isNotNull())
-        .groupBy(by)
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.median(v).alias("median"),
-            F.max(v).alias("max"),
-            F.avg(v).alias("mean"),
-            F.min(v).alias("min"),
-        )
+    grouped = df.filter(F.col(by).isNotNull())
+    rest = grouped.groupBy(by).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max(v).alias("max"),
+        F.avg(v).alias("mean"),
+        F.min(v).alias("min"),
     )
+    medians = group_median(grouped, [by], col)
+    return rest.join(medians, by, "left").select(by, "rows", "median", "max", "mean", "min")
 
 
 def schema_profile(df: DataFrame) -> DataFrame:

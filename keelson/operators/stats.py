@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions import known, nan_to_null
@@ -133,3 +133,54 @@ def approx_quantiles(
     if row is None or row["q"] is None:
         return [None] * len(probs)
     return [float(v) for v in row["q"]]
+
+
+def group_median(df: DataFrame, by: Sequence[str], col: str, limit: int = PERCENTILE_DISTINCT_LIMIT) -> DataFrame:
+    """Exact median of the known values per group: (by..., median).
+
+    Groups with few distinct values use ``median`` (one count per distinct
+    value). When any group has more, every group's two middle ranks are
+    selected instead, all on Spark: a per-group sketch brackets them, the
+    values below each bracket are counted, and only the values inside a
+    bracket are ranked with a window, so no task holds more than a small
+    fraction of its group. An even count averages the middle pair.
+    """
+    by = list(by)
+    base = df.select(*by, known_values(col).alias("_v")).filter(F.col("_v").isNotNull())
+    distinct = base.groupBy(*by).agg(F.approx_count_distinct("_v").alias("_d"))
+    if distinct.filter(F.col("_d") > limit).limit(1).count() == 0:
+        return base.groupBy(*by).agg(F.median("_v").alias("median"))
+    eps = 1e-4
+    pad = 3 * eps
+    brackets = base.groupBy(*by).agg(
+        F.count("_v").alias("_n"),
+        F.percentile_approx("_v", [0.5 - pad, 0.5 + pad], int(1 / eps)).alias("_q"),
+    ).select(
+        *by,
+        F.col("_q")[0].alias("_lo"),
+        F.col("_q")[1].alias("_hi"),
+        F.floor((F.col("_n") - 1) / 2).alias("_r0"),
+        F.ceil((F.col("_n") - 1) / 2).alias("_r1"),
+    )
+    joined = base.join(brackets, by)
+    below = joined.groupBy(*by).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
+    inside = (
+        joined.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+        .groupBy(*by, "_v")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    w = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (
+        inside.join(below, by)
+        .join(brackets.select(*by, "_r0", "_r1"), by)
+        .withColumn("_end", F.col("_below") + F.sum("_c").over(w))
+        .withColumn("_start", F.col("_end") - F.col("_c"))
+    )
+
+    def value_at(rank: str, name: str) -> DataFrame:
+        hit = (F.col("_start") <= F.col(rank)) & (F.col(rank) < F.col("_end"))
+        return ranked.filter(hit).select(*by, F.col("_v").alias(name))
+
+    return value_at("_r0", "_v0").join(value_at("_r1", "_v1"), by).select(
+        *by, ((F.col("_v0") + F.col("_v1")) / 2).alias("median")
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions import known, nan_to_null
 from keelson.operators import profile
+from keelson.operators.stats import group_median
 from keelson.sources import tables
 
 
@@ -43,19 +44,19 @@ WHERE d.lang IS NOT NULL GROUP BY d.lang"""
 
 def events_value_stats_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Rows, present values and their mean, deviation, median, min per event type."""
-    events = tables.read_table(spark, root, "events")
-    v = nan_to_null(F.col("value").cast("double"))
-    return (
-        events.filter(F.col("event_type").isNotNull())
-        .groupBy("event_type")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(known(F.col("value").cast("double"))).alias("present"),
-            F.avg(v).alias("mean"),
-            F.stddev_samp(v).alias("stddev"),
-            F.median(v).alias("median"),
-            F.min(v).alias("min"),
-        )
+    events = tables.read_table(spark, root, "events").filter(F.col("event_type").isNotNull())
+    events = events.select("event_type", F.col("value").cast("double").alias("value"))
+    v = nan_to_null("value")
+    stats = events.groupBy("event_type").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(known("value")).alias("present"),
+        F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("stddev"),
+        F.min(v).alias("min"),
+    )
+    medians = group_median(events, ["event_type"], "value")
+    return stats.join(medians, "event_type", "left").select(
+        "event_type", "rows", "present", "mean", "stddev", "median", "min"
     )
 
 

@@ -49,18 +49,45 @@ def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
-def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, digits: int = 6) -> str | None:
-    """None when both sides hold the same rows (as multisets), else a message."""
+def _close(a: str, b: str, rel: float = 1e-9) -> bool:
+    if a == b:
+        return True
+    try:
+        x, y = float(a), float(b)
+    except ValueError:
+        return False
+    return abs(x - y) <= rel * max(1.0, abs(x), abs(y))
+
+
+def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, digits: int = 4) -> str | None:
+    """None when both sides hold the same rows (as multisets), else a message.
+
+    Rows are matched after sorting on values rounded to ``digits``; floats
+    then agree within a relative 1e-9, so summation order does not matter.
+    """
     cur = con.execute(sql)
     right_cols = [d[0] for d in cur.description]
-    right = _rows(cur.fetchall(), digits)
+    right_raw = cur.fetchall()
     if list(spark_df.columns) != right_cols:
         return f"columns differ: {list(spark_df.columns)} vs {right_cols}"
-    left = _rows(spark_rows(spark_df), digits)
-    if len(left) != len(right):
-        return f"row counts differ: {len(left)} vs {len(right)}"
-    for i, (a, b) in enumerate(zip(left, right)):
-        if a != b:
+    left_raw = spark_rows(spark_df)
+    if len(left_raw) != len(right_raw):
+        return f"row counts differ: {len(left_raw)} vs {len(right_raw)}"
+
+    def is_float(v) -> bool:
+        return isinstance(v, (float, np.floating, Decimal)) and not isinstance(v, bool)
+
+    def keyed(rows):
+        out = []
+        for r in rows:
+            exact = tuple("" if is_float(v) else _scalar(v, digits) for v in r)
+            rounded = tuple(_scalar(v, digits) if is_float(v) else "" for v in r)
+            out.append(((exact, rounded), tuple(_scalar(v, 12) for v in r)))
+        return sorted(out)
+
+    for i, ((ka, a), (kb, b)) in enumerate(zip(keyed(left_raw), keyed(right_raw))):
+        ka, kb = ka[0], kb[0]
+        if ka != kb or not all(_close(x, y) for x, y in zip(a, b)):
             return f"rows differ, first at {i}: {a} vs {b}"
     return None
 
