@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from keelson.functions import known, nan_to_null
 from keelson.operators.binning import Bins
-from keelson.operators.stats import group_median
+from keelson.operators.stats import exact_quantiles, group_median
 
 
 def target_rate(df: DataFrame, by: str | Column, label: str, name: str | None = None) -> DataFrame:
@@ -109,8 +109,12 @@ def crosstab(df: DataFrame, row: str, col: str, values: Mapping[str, object]) ->
 def column_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Mean, sample deviation, median, min and missing count per column.
 
-    NULL and NaN are missing; one aggregate pass covers all columns.
+    NULL and NaN are missing. One aggregate pass covers the moments of all
+    columns; each exact median comes from
+    :func:`keelson.operators.stats.exact_quantiles`, bounded in memory
+    whatever the number of distinct values.
     """
+    medians = {c: exact_quantiles(df, c, [0.5])[0] for c in cols}
     aggs = []
     for c in cols:
         v = nan_to_null(c)
@@ -119,7 +123,7 @@ def column_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                 F.lit(c).alias("column"),
                 F.avg(v).alias("mean"),
                 F.stddev_samp(v).alias("stddev"),
-                F.median(v).alias("median"),
+                F.lit(medians[c]).cast("double").alias("median"),
                 F.min(v).alias("min"),
                 F.count_if(~known(c)).alias("missing"),
             ).alias(c)

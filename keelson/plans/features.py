@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from keelson.functions import known, nan_to_null, right_closed_code
 from keelson.operators.binning import AGE_EDGES, FARE_EDGES
 from keelson.operators.impute import RandomFill
-from keelson.operators.stats import Spread
+from keelson.operators.stats import Spread, exact_median
 from keelson.operators.text import port_code, sex_code, title_code
 
 # Feature columns in model order.
@@ -53,7 +53,7 @@ class Preparation:
 
 
 def _fit_table(df: DataFrame, with_fare: bool) -> tuple[float | None, RandomFill]:
-    """Age spread (and the fare median) of one table in a single aggregate pass."""
+    """Age spread of one table in one aggregate pass, and the fare median."""
     age = nan_to_null("age")
     aggs = [
         F.avg(age).alias("m"),
@@ -61,11 +61,9 @@ def _fit_table(df: DataFrame, with_fare: bool) -> tuple[float | None, RandomFill
         F.count(age).alias("k"),
         F.count_if(~known("age")).alias("miss"),
     ]
-    if with_fare:
-        aggs.append(F.percentile(nan_to_null("fare"), 0.5).alias("fare_median"))
     row = df.agg(*aggs).first()
     fill = RandomFill.from_spread(Spread(row["m"], row["s"], int(row["k"]), int(row["miss"])))
-    return (row["fare_median"] if with_fare else None), fill
+    return (exact_median(df, "fare") if with_fare else None), fill
 
 
 def fit_preparation(
