@@ -3,7 +3,8 @@
 When the distinct feature vectors are not provably few, the table is not
 brought to one task. Features are binned (one bin per value for up to
 ``max_bins`` values, approximate-quantile bins otherwise) and trees grow one
-level at a time: every level is one Spark pass in which each partition
+level at a time: every level is one Spark pass (or a few, when many trees
+grow together and their histograms would exceed a fixed budget) in which each partition
 routes its rows through the partial trees and accumulates statistics per
 (tree, node, feature, bin) with ``numpy.bincount``; Spark sums the partial
 histograms and the driver chooses the splits from a table whose size is set
@@ -46,6 +47,9 @@ from keelson.sources.store import materialize
 MAX_BINS = 32
 # Boosting checkpoints its margin column after this many rounds.
 CHECKPOINT_EVERY = 10
+# Histogram entries (node x feature x bin, summed over trees) per pass: trees
+# are grown in chunks so that what reaches the driver stays under this.
+HISTOGRAM_BUDGET = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -292,7 +296,18 @@ def fit_forest_distributed(
         growing = {t: b for t, b in builders.items() if len(b.frontier)}
         if not growing:
             break
-        hist = _histogram_pass(cells, feats, reps, nb, growing, stats)
+        hist = {}
+        chunk: dict = {}
+        used = 0
+        for t, b in growing.items():
+            need = len(b.frontier) * len(feats) * nb
+            if chunk and used + need > HISTOGRAM_BUDGET:
+                hist.update(_histogram_pass(cells, feats, reps, nb, chunk, stats))
+                chunk, used = {}, 0
+            chunk[t] = b
+            used += need
+        if chunk:
+            hist.update(_histogram_pass(cells, feats, reps, nb, chunk, stats))
         for t, b in growing.items():
             split, f, thr, gain = select_splits(
                 *hist[t], reps, score=gini_score, min_count=min_leaf, max_features=max_features,

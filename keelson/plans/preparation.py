@@ -26,7 +26,7 @@ from keelson.plans.common import (
     current_passenger_records,
 )
 from keelson.sources import tables
-from keelson.sources.store import job_table_path, write_table
+from keelson.sources.store import job_table_path, materialize, write_table
 
 FEATURE_COLUMNS = ["pclass", "name", "sex", "age", "fare", "embarked"]
 
@@ -472,7 +472,7 @@ WHERE pclass IS NOT NULL AND sex IS NOT NULL AND age IS NOT NULL AND fare IS NOT
 
 def assign_folds(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Fold 0..k-1 per current labelled record, contiguous in key order."""
-    cur = current_manifest_records(spark, root, "passenger_id").select("passenger_id")
+    cur = materialize(current_manifest_records(spark, root, "passenger_id"))
     return add_folds(cur, "passenger_id", k)
 
 
@@ -490,7 +490,7 @@ ASSIGN_FOLDS_SQL = f"WITH {_FOLD_CTE} SELECT passenger_id, fold FROM f"
 
 def fold_sizes(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Size, key range and positives of each of the k folds."""
-    cur = current_manifest_records(spark, root, "survived").select("passenger_id", "survived")
+    cur = materialize(current_manifest_records(spark, root, "survived"))
     folded = add_folds(cur, "passenger_id", k)
     stats = folded.groupBy("fold").agg(
         F.count(F.lit(1)).alias("rows"),
