@@ -236,8 +236,8 @@ SELECT passenger_id, COALESCE(upper(trim(embarked)), 'C') AS embarked FROM pax""
 
 def impute_age_random(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
     """Truncated ages, missing ones drawn from each table's own spread."""
-    train = current_manifest_records(spark, root, "age")
-    score = current_boarding_records(spark, root, "age")
+    train = materialize(current_manifest_records(spark, root, "age"))
+    score = materialize(current_boarding_records(spark, root, "age"))
     out = []
     for df, labelled in ((train, True), (score, False)):
         fill = fit_random_fill(df, "age")
@@ -291,8 +291,8 @@ def imputation_parameters(spark: SparkSession, root: str) -> DataFrame:
 
     Scoring runs read this table instead of refitting on training rows.
     """
-    train = current_manifest_records(spark, root, "age", "fare")
-    score = current_boarding_records(spark, root, "age")
+    train = materialize(current_manifest_records(spark, root, "age", "fare"))
+    score = materialize(current_boarding_records(spark, root, "age"))
     rows = [("fare_median", exact_median(train, "fare"))]
     for name, df in (("manifest", train), ("boarding", score)):
         fill = fit_random_fill(df, "age")
@@ -330,7 +330,7 @@ UNION ALL {_age_parameter_sql("curb", "boarding")}"""
 
 def fare_quartile_bins(spark: SparkSession, root: str) -> DataFrame:
     """Equal-frequency fare bin per current labelled record."""
-    cur = current_manifest_records(spark, root, "fare")
+    cur = materialize(current_manifest_records(spark, root, "fare"))
     bins = quantile_bins(cur, "fare", 4)
     return cur.select("passenger_id", bins.code("fare").alias("bin"))
 
@@ -346,7 +346,7 @@ FROM cur, e"""
 
 def age_width_bins(spark: SparkSession, root: str) -> DataFrame:
     """Equal-width band of the known age per current labelled record."""
-    cur = current_manifest_records(spark, root, "age")
+    cur = materialize(current_manifest_records(spark, root, "age"))
     bins = width_bins(cur, "age", 5)
     return cur.select("passenger_id", bins.code("age").alias("band"))
 

@@ -22,7 +22,7 @@ from keelson.plans.common import (
     current_manifest_records,
 )
 from keelson.sources import tables
-from keelson.sources.store import job_table_path, write_table
+from keelson.sources.store import job_table_path, materialize, write_table
 
 
 def survival_rate_by_class(spark: SparkSession, root: str) -> DataFrame:
@@ -103,7 +103,7 @@ FROM pairs WHERE value IS NOT NULL GROUP BY attribute, value"""
 
 def survival_rate_by_fare_quartile(spark: SparkSession, root: str) -> DataFrame:
     """Survival rate per equal-frequency fare bin, with the bin edges."""
-    cur = current_manifest_records(spark, root, "fare", "survived")
+    cur = materialize(current_manifest_records(spark, root, "fare", "survived"))
     bins = quantile_bins(cur, "fare", 4)
     return profile.target_rate_by_bin(spark, cur, "fare", "survived", bins)
 
@@ -127,7 +127,7 @@ GROUP BY bins.bin, lower, upper"""
 
 def survival_rate_by_age_band(spark: SparkSession, root: str) -> DataFrame:
     """Survival rate per equal-width band of ages after the random fill."""
-    cur = current_manifest_records(spark, root, "age", "survived")
+    cur = materialize(current_manifest_records(spark, root, "age", "survived"))
     filled = impute_random(cur, "age", "passenger_id", seed=0)
     bins = width_bins(filled, "age", 5)
     out = profile.target_rate_by_bin(spark, filled, "age", "survived", bins)
@@ -167,7 +167,7 @@ GROUP BY bands.band, lower, upper"""
 
 def port_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows, mean class, mean fare (median-filled) and mean family size per port."""
-    cur = current_manifest_records(spark, root, "embarked", "pclass", "fare", "sibsp", "parch")
+    cur = materialize(current_manifest_records(spark, root, "embarked", "pclass", "fare", "sibsp", "parch"))
     med = exact_median(cur, "fare")
     fare = fill_missing("fare", med) if med is not None else nan_to_null("fare")
     return profile.group_means(
@@ -211,7 +211,8 @@ FROM cur WHERE embarked IS NOT NULL GROUP BY 1"""
 
 def column_stats(spark: SparkSession, root: str) -> DataFrame:
     """Mean, deviation, median, min and missing count of age and fare."""
-    return profile.column_stats(current_manifest_records(spark, root, "age", "fare"), ["age", "fare"])
+    cur = materialize(current_manifest_records(spark, root, "age", "fare"))
+    return profile.column_stats(cur, ["age", "fare"])
 
 
 COLUMN_STATS_SQL = f"""WITH {CURRENT_MANIFEST_CTE},
