@@ -66,11 +66,10 @@ def prepared_tables(
     prep = fit_preparation(train_records, score_records, age_stats, SEED)
     train = with_missing_codes(prepare_train(train_records, prep), FEATURES)
     if folds:
-        train = assign_folds(train, "passenger_id", FOLDS)
-    train = materialize(train)
+        train = materialize(assign_folds(train, "passenger_id", FOLDS))
     score = None
     if score_records is not None:
-        score = materialize(with_missing_codes(prepare_score(score_records, prep), FEATURES))
+        score = with_missing_codes(prepare_score(score_records, prep), FEATURES)
     return train, score
 
 
