@@ -137,8 +137,8 @@ def fit_models(
     rows = []
     for name, h in tasks:
         for part in range(specs[name].parts):
-            rows.append((name, int(h), part))
-    task_df = spark.createDataFrame(rows, "learner string, holdout int, part int")
+            rows.append((len(rows), name, int(h), part))
+    task_df = spark.createDataFrame(rows, "_g int, learner string, holdout int, part int")
     jobs = task_df.join(train, "holdout")
     spec_bytes = pickle.dumps(specs)
 
@@ -154,10 +154,12 @@ def fit_models(
             {"learner": [name], "holdout": [h], "part": [part], "model": [pickle.dumps(model)]}
         )
 
-    n_groups = len(rows)
+    # One partition per fit: range partitioning on the dense fit index puts
+    # each fit in its own task (hashing would stack colliding fits), and the
+    # grouping below reuses that partitioning without another shuffle.
     fitted = (
-        jobs.repartition(max(1, n_groups), "learner", "holdout", "part")
-        .groupBy("learner", "holdout", "part")
+        jobs.repartitionByRange(max(1, len(rows)), "_g")
+        .groupBy("_g")
         .applyInPandas(fit_group, "learner string, holdout int, part int, model binary")
         .collect()
     )
