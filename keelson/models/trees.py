@@ -221,13 +221,15 @@ class TreeBuilder:
         return child_l, child_r
 
     def tree(self) -> Tree:
+        """The tree so far, in compact arrays (thresholds and values stay exact)."""
+        feature_type = np.int8 if max(self.feats, default=0) < 128 else np.int32
         return Tree(
-            feature=np.array(self.feats, dtype=np.int64),
+            feature=np.array(self.feats, dtype=feature_type),
             threshold=np.array(self.thrs, dtype=np.float64),
-            left=np.array(self.lefts, dtype=np.int64),
-            right=np.array(self.rights, dtype=np.int64),
+            left=np.array(self.lefts, dtype=np.int32),
+            right=np.array(self.rights, dtype=np.int32),
             value=np.zeros(len(self.feats)),
-            gain=np.array(self.gains, dtype=np.float64),
+            gain=np.array(self.gains, dtype=np.float32),
             depth=self.depth,
         )
 
