@@ -8,7 +8,10 @@ only committed folders.
 
 A keyed table kept this way is merge-on-read: the log holds every emitted
 version of a key, and readers reduce it with the same newest-wins rule that
-produced the versions. Appending costs the batch, not the table.
+produced the versions. Appending costs the batch, not the table. Every few
+batches the reduced table is written as a snapshot; readers then start from
+the newest snapshot and add only the batches after it, so reads follow the
+table's size rather than the stream's history.
 """
 
 from __future__ import annotations
@@ -20,33 +23,45 @@ from pyspark.sql import DataFrame, SparkSession
 from keelson.sources.store import _exists, _fs
 
 _BATCH = re.compile(r"^b(\d{12})(?:-r(\d+))?$")
+_SNAPSHOT = re.compile(r"^s(\d{12})(?:-r(\d+))?$")
 
 
 class ChangeLog:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, reduce=None, compact_every: int = 20):
+        """``reduce`` turns log rows into the table they stand for (for snapshots)."""
         self.spark = spark
         self.path = path.rstrip("/")
+        self.reduce = reduce
+        self.compact_every = compact_every
 
-    def _folders(self) -> dict[int, list[str]]:
+    def _folders(self, pattern=_BATCH) -> dict[int, list[str]]:
         fs, jpath = _fs(self.spark, self.path)
         if not fs.exists(jpath):
             return {}
         found: dict[int, list[tuple[int, str]]] = {}
         for status in fs.listStatus(jpath):
-            m = _BATCH.match(status.getPath().getName())
+            m = pattern.match(status.getPath().getName())
             if m:
                 found.setdefault(int(m.group(1)), []).append((int(m.group(2) or 0), status.getPath().toString()))
         return {b: [p for _, p in sorted(v)] for b, v in found.items()}
 
-    def committed(self) -> list[str]:
-        """One committed folder per batch id, oldest batch first."""
+    def _committed(self, pattern) -> list[tuple[int, str]]:
         out = []
-        for _, paths in sorted(self._folders().items()):
+        for b, paths in sorted(self._folders(pattern).items()):
             done = [p for p in paths if _exists(self.spark, f"{p}/_SUCCESS")]
             if done:
-                out.append(done[0])
+                out.append((b, done[0]))
         return out
 
+    def committed(self) -> list[str]:
+        """Folders a reader needs: the newest snapshot, then later batches."""
+        snapshots = self._committed(_SNAPSHOT)
+        start, out = -1, []
+        if snapshots:
+            start, path = snapshots[-1]
+            out.append(path)
+        return out + [p for b, p in self._committed(_BATCH) if b > start]
+
     def append(self, df: DataFrame, batch_id: int, sort_by: list[str] | None = None) -> None:
         """Write a batch's rows once; a replay of a committed batch is a no-op."""
         paths = self._folders().get(batch_id, [])
@@ -55,6 +70,16 @@ class ChangeLog:
         target = f"{self.path}/b{batch_id:012d}" + (f"-r{len(paths)}" if paths else "")
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         out.write.mode("errorifexists").parquet(target)
+        if self.reduce is not None and (batch_id + 1) % self.compact_every == 0:
+            self._snapshot(batch_id, df.schema)
+
+    def _snapshot(self, batch_id: int, schema) -> None:
+        """Write the reduced table up to ``batch_id`` as a snapshot."""
+        if any(b == batch_id for b, _ in self._committed(_SNAPSHOT)):
+            return
+        paths = self._folders(_SNAPSHOT).get(batch_id, [])
+        target = f"{self.path}/s{batch_id:012d}" + (f"-r{len(paths)}" if paths else "")
+        self.reduce(self.read(schema)).write.mode("errorifexists").parquet(target)
 
     def read(self, schema) -> DataFrame:
         """All committed rows, or an empty table with ``schema``."""

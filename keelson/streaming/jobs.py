@@ -44,7 +44,7 @@ def newest_per_key(stream: DataFrame, keys: list[str], order) -> DataFrame:
 def _keyed_stream(spark: SparkSession, root: str, job: str, name: str, keys, order) -> DataFrame:
     """Run a newest-wins stream into a change log; return the current table."""
     base = stream_path(spark, job, root)
-    log = ChangeLog(spark, f"{base}/changes")
+    log = ChangeLog(spark, f"{base}/changes", reduce=lambda df: latest_per_key(df, keys, order))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         log.append(batch, batch_id)
@@ -99,6 +99,12 @@ def _class_deltas(key, batches, state):
         yield pd.DataFrame(rows, columns=["pclass", "d_rows", "d_survived"])
 
 
+def _sum_deltas(df: DataFrame) -> DataFrame:
+    return df.groupBy("pclass").agg(
+        F.sum("d_rows").cast("bigint").alias("d_rows"), F.sum("d_survived").cast("bigint").alias("d_survived")
+    )
+
+
 def stream_survival_rate_by_class(spark: SparkSession, root: str) -> DataFrame:
     """Survival rate per class, updated after every batch of arriving rows.
 
@@ -109,7 +115,7 @@ def stream_survival_rate_by_class(spark: SparkSession, root: str) -> DataFrame:
     result is their running total.
     """
     base = stream_path(spark, "stream_survival_rate_by_class", root)
-    log = ChangeLog(spark, f"{base}/deltas")
+    log = ChangeLog(spark, f"{base}/deltas", reduce=_sum_deltas)
     rows = read_stream(spark, root, "manifest").select(
         "passenger_id", *RECORD_ORDER, "pclass", "survived"
     )
@@ -124,11 +130,11 @@ def stream_survival_rate_by_class(spark: SparkSession, root: str) -> DataFrame:
         log.append(per_class, batch_id)
 
     run_until_caught_up(deltas, append, f"{base}/_checkpoint", output_mode="append")
-    totals = log.read(_CLASS_DELTA).groupBy("pclass").agg(
-        F.sum("d_rows").alias("rows"), F.sum("d_survived").alias("survived")
-    )
-    return totals.filter(F.col("rows") > 0).select(
-        "pclass", F.col("rows").cast("bigint").alias("rows"), (F.col("survived") / F.col("rows")).alias("rate")
+    totals = _sum_deltas(log.read(_CLASS_DELTA))
+    return totals.filter(F.col("d_rows") > 0).select(
+        "pclass",
+        F.col("d_rows").cast("bigint").alias("rows"),
+        (F.col("d_survived") / F.col("d_rows")).alias("rate"),
     )
 
 
@@ -141,7 +147,9 @@ def stream_score_boarding(spark: SparkSession, root: str) -> DataFrame:
     version decides and a late older version never replaces it.
     """
     base = stream_path(spark, "stream_score_boarding", root)
-    log = ChangeLog(spark, f"{base}/predictions")
+    log = ChangeLog(
+        spark, f"{base}/predictions", reduce=lambda df: latest_per_key(df, ["passenger_id"], RECORD_ORDER)
+    )
     train_records = current_manifest_records(spark, root, *TRAIN_COLUMNS)
     train, _ = prepared_tables(train_records, None, age_stats="train", folds=False)
     prep = fit_preparation(train_records, None, age_stats="train")
@@ -180,7 +188,7 @@ def stream_ingest_manifest_files(spark: SparkSession, root: str) -> DataFrame:
     """
     base = stream_path(spark, "stream_ingest_manifest_files", root)
     lines_log = ChangeLog(spark, f"{base}/lines")
-    parsed_log = ChangeLog(spark, f"{base}/parsed")
+    parsed_log = ChangeLog(spark, f"{base}/parsed", reduce=lambda df: latest_per_key(df, LINE_KEY, LINE_KEY))
     line_schema = tables.MANIFEST_LINES_SCHEMA
 
     def append(batch: DataFrame, batch_id: int) -> None:

@@ -40,3 +40,17 @@ def test_change_log_ignores_half_written_batch(spark):
     log.append(spark.createDataFrame([(5, 50)], "k int, v int"), 0)
     assert [tuple(r) for r in log.read("k int, v int").collect()] == [(5, 50)]
     assert len(log.committed()) == 1
+
+
+def test_change_log_snapshots_keep_the_reduced_table(spark):
+    from keelson.operators.records import latest_per_key
+
+    log = ChangeLog(
+        spark, tempfile.mkdtemp(prefix="run-log-"),
+        reduce=lambda df: latest_per_key(df, ["k"], ["v"]), compact_every=2,
+    )
+    for b, rows in enumerate([[(1, 1), (2, 5)], [(1, 3)], [(2, 4)], [(3, 9)]]):
+        log.append(spark.createDataFrame(rows, "k int, v int"), b)
+    assert log.committed()[0].rsplit("/", 1)[-1].startswith("s")
+    got = sorted(tuple(r) for r in latest_per_key(log.read("k int, v int"), ["k"], ["v"]).collect())
+    assert got == [(1, 3), (2, 5), (3, 9)]
