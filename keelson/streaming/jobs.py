@@ -34,6 +34,12 @@ SCORING_LEARNER = "rf"
 LINE_KEY = ["source_file", "line_no"]
 
 
+def _log(spark: SparkSession, path: str, reduce) -> ChangeLog:
+    """A change log snapshotted every ``spark.keelson.stream.compactEvery`` batches."""
+    every = int(spark.conf.get("spark.keelson.stream.compactEvery", "20") or 20)
+    return ChangeLog(spark, path, reduce=reduce, compact_every=max(1, every))
+
+
 def newest_per_key(stream: DataFrame, keys: list[str], order) -> DataFrame:
     """Streaming newest-wins reduction; in update mode it emits touched keys."""
     cols = stream.columns
@@ -44,7 +50,7 @@ def newest_per_key(stream: DataFrame, keys: list[str], order) -> DataFrame:
 def _keyed_stream(spark: SparkSession, root: str, job: str, name: str, keys, order) -> DataFrame:
     """Run a newest-wins stream into a change log; return the current table."""
     base = stream_path(spark, job, root)
-    log = ChangeLog(spark, f"{base}/changes", reduce=lambda df: latest_per_key(df, keys, order))
+    log = _log(spark, f"{base}/changes", lambda df: latest_per_key(df, keys, order))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         log.append(batch, batch_id)
@@ -115,7 +121,7 @@ def stream_survival_rate_by_class(spark: SparkSession, root: str) -> DataFrame:
     result is their running total.
     """
     base = stream_path(spark, "stream_survival_rate_by_class", root)
-    log = ChangeLog(spark, f"{base}/deltas", reduce=_sum_deltas)
+    log = _log(spark, f"{base}/deltas", _sum_deltas)
     rows = read_stream(spark, root, "manifest").select(
         "passenger_id", *RECORD_ORDER, "pclass", "survived"
     )
@@ -147,9 +153,7 @@ def stream_score_boarding(spark: SparkSession, root: str) -> DataFrame:
     version decides and a late older version never replaces it.
     """
     base = stream_path(spark, "stream_score_boarding", root)
-    log = ChangeLog(
-        spark, f"{base}/predictions", reduce=lambda df: latest_per_key(df, ["passenger_id"], RECORD_ORDER)
-    )
+    log = _log(spark, f"{base}/predictions", lambda df: latest_per_key(df, ["passenger_id"], RECORD_ORDER))
     train_records = current_manifest_records(spark, root, *TRAIN_COLUMNS)
     train, _ = prepared_tables(train_records, None, age_stats="train", folds=False)
     prep = fit_preparation(train_records, None, age_stats="train")
@@ -188,7 +192,7 @@ def stream_ingest_manifest_files(spark: SparkSession, root: str) -> DataFrame:
     """
     base = stream_path(spark, "stream_ingest_manifest_files", root)
     lines_log = ChangeLog(spark, f"{base}/lines")
-    parsed_log = ChangeLog(spark, f"{base}/parsed", reduce=lambda df: latest_per_key(df, LINE_KEY, LINE_KEY))
+    parsed_log = _log(spark, f"{base}/parsed", lambda df: latest_per_key(df, LINE_KEY, LINE_KEY))
     line_schema = tables.MANIFEST_LINES_SCHEMA
 
     def append(batch: DataFrame, batch_id: int) -> None:

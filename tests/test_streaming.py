@@ -32,19 +32,26 @@ def _stream_root(spark, sf0001, name: str, parts: int = 4, seed: int = 3):
 def test_current_manifest_stream_restarts_without_change(spark, sf0001):
     root = _stream_root(spark, sf0001, "manifest")
     expected = rows_of(current_records(tables.manifest(spark, sf0001)))
+    # One file per batch and a snapshot every two batches.
     spark.conf.set("spark.keelson.stream.maxFiles", "1")
+    spark.conf.set("spark.keelson.stream.compactEvery", "2")
     first = rows_of(S.stream_current_manifest(spark, root))
     again = rows_of(S.stream_current_manifest(spark, root))
     spark.conf.unset("spark.keelson.stream.maxFiles")
+    spark.conf.unset("spark.keelson.stream.compactEvery")
     assert first == expected
     assert again == expected
 
 
 def test_class_rate_stream_counts_current_records_once(spark, sf0001):
     root = _stream_root(spark, sf0001, "manifest", parts=3, seed=5)
-    expected = sorted(profile.target_rate(current_records(tables.manifest(spark, sf0001)), "pclass", "survived").collect())
-    assert sorted(S.stream_survival_rate_by_class(spark, root).collect()) == expected
-    assert sorted(S.stream_survival_rate_by_class(spark, root).collect()) == expected
+    expected = rows_of(profile.target_rate(current_records(tables.manifest(spark, sf0001)), "pclass", "survived"))
+    spark.conf.set("spark.keelson.stream.maxFiles", "1")
+    spark.conf.set("spark.keelson.stream.compactEvery", "2")
+    assert rows_of(S.stream_survival_rate_by_class(spark, root)) == expected
+    assert rows_of(S.stream_survival_rate_by_class(spark, root)) == expected
+    spark.conf.unset("spark.keelson.stream.maxFiles")
+    spark.conf.unset("spark.keelson.stream.compactEvery")
 
 
 def test_latest_run_predictions_stream(spark, sf0001):
