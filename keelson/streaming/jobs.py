@@ -12,6 +12,7 @@ restarts without loss or double counting.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,9 +89,13 @@ def _class_deltas(key, batches, state):
     current = state.get if state.exists else None
     best = current
     for pdf in batches:
-        top = pdf.sort_values(list(RECORD_ORDER), kind="mergesort").iloc[-1]
-        cand = (top["recorded_at"], top["source_file"], int(top["line_no"]),
-                _opt_int(top["pclass"]), _opt_int(top["survived"]))
+        i = 0
+        if len(pdf) > 1:
+            order = np.lexsort((pdf["line_no"].to_numpy(), pdf["source_file"].to_numpy(),
+                                pdf["recorded_at"].to_numpy()))
+            i = int(order[-1])
+        cand = (pdf["recorded_at"].iat[i], pdf["source_file"].iat[i], int(pdf["line_no"].iat[i]),
+                _opt_int(pdf["pclass"].iat[i]), _opt_int(pdf["survived"].iat[i]))
         if best is None or tuple(cand[:3]) > tuple(best[:3]):
             best = cand
     if best is current:
