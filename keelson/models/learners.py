@@ -124,6 +124,16 @@ class Additive:
     def predict(self, X: np.ndarray) -> np.ndarray:
         return (self.score(X) > 0).astype(np.int64)
 
+    def importances(self, n_features: int) -> np.ndarray:
+        """Mean per-tree share of split gain per feature, summing to 1."""
+        total = np.zeros(n_features)
+        for t in self.trees:
+            inner = t.left >= 0
+            per = np.bincount(t.feature[inner], t.gain[inner].astype(np.float64), n_features)
+            if per.sum() > 0:
+                total += per / per.sum()
+        return total / total.sum() if total.sum() > 0 else total
+
 
 def fit_adaboost(
     X: np.ndarray, y: np.ndarray, c: np.ndarray, *, rounds: int, rate: float, seed: int = 0

@@ -331,6 +331,23 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([(f, float(v)) for f, v in zip(FEATURES, imp)], "feature string, importance double")
 
 
+def importance_by_learner(spark: SparkSession, root: str) -> DataFrame:
+    """Split-gain importance of each code in every tree learner, each summing to 1.
+
+    Forests and extra trees weigh Gini decreases, boosted stumps and trees
+    their own split gains; each tree's shares are averaged over the trees.
+    """
+    train, _ = prepared_tables(current_manifest_records(spark, root, *TRAIN_COLUMNS), None, folds=False)
+    names = ["et", "rf", "ada", "gb"]
+    models = fit_models(spark, fold_cells(train), FEATURES, [(n, -1) for n in names])
+    rows = []
+    for n in names:
+        m = models[(n, -1)]
+        imp = m.importances() if hasattr(m, "n_features") else m.importances(len(FEATURES))
+        rows += [(n, f, float(v)) for f, v in zip(FEATURES, imp)]
+    return spark.createDataFrame(rows, "learner string, feature string, importance double")
+
+
 def final_training_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """The booster's accuracy on its own training records, labelled as such."""
     train, _ = prepared_tables(current_manifest_records(spark, root, *TRAIN_COLUMNS), None, folds=False)

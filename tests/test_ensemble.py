@@ -70,3 +70,12 @@ def test_holdout_accuracy_beats_the_female_rule(spark, sf001):
     assert len(rows) == 7
     bar = M.female_rule_accuracy(held) - 0.03
     assert all(r.rows == held.count() and r.accuracy >= bar for r in rows)
+
+
+def test_importance_by_learner_sums_to_one(spark, sf0001):
+    out = M.importance_by_learner(spark, sf0001).collect()
+    by = {}
+    for r in out:
+        by.setdefault(r.learner, []).append(r.importance)
+    assert sorted(by) == ["ada", "et", "gb", "rf"]
+    assert all(len(v) == 7 and min(v) >= 0 and abs(sum(v) - 1) < 1e-9 for v in by.values())
