@@ -280,3 +280,20 @@ class fold_mean_of:
 def predict(model, df: DataFrame, features: Sequence[str], out: str = "prediction") -> DataFrame:
     """Hard 0/1 label of a fitted model for every row of ``df``."""
     return score_rows(df, features, {out: label_of(model)}).withColumn(out, F.col(out).cast("int"))
+
+
+class probability_of:
+    """Predicted probability of label 1 from a forest's votes or a boosted margin.
+
+    ``margin_scale`` turns the margin into log-odds: 1 for log-loss and
+    second-order boosting, 2 for real AdaBoost, whose stumps score half
+    log-odds.
+    """
+
+    def __init__(self, model, margin_scale: float = 1.0):
+        self.model, self.margin_scale = model, margin_scale
+
+    def __call__(self, X, pdf):
+        if isinstance(self.model, L.Forest):
+            return self.model.score(X)
+        return 1.0 / (1.0 + np.exp(-self.margin_scale * self.model.score(X)))

@@ -27,6 +27,7 @@ from keelson.models.ensemble import (
     fold_label_of,
     fold_mean_of,
     label_of,
+    probability_of,
     score_rows,
 )
 from keelson.operators.binning import AGE_EDGES, FARE_EDGES
@@ -348,6 +349,41 @@ def importance_by_learner(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "learner string, feature string, importance double")
 
 
+CALIBRATION_BANDS = 10
+
+
+def calibration(train_records: DataFrame, held_records: DataFrame) -> DataFrame:
+    """Predicted survival probability in ten equal bands against the observed rate.
+
+    Fitted on the training records (fill statistics included) and judged on
+    held-out records with their labels. One row per learner and non-empty
+    band: rows, mean predicted probability, observed survival rate.
+    """
+    spark = train_records.sparkSession
+    train, held = prepared_tables(train_records, held_records, age_stats="train", folds=False)
+    held = held.drop("survived").join(
+        held_records.select("passenger_id", F.col("survived").alias("_label")), "passenger_id"
+    )
+    scales = {"et": 1.0, "rf": 1.0, "ada": 2.0, "gb": 1.0, "booster": 1.0}
+    models = fit_models(spark, fold_cells(train), FEATURES, [(n, -1) for n in scales])
+    outputs = {n: probability_of(models[(n, -1)], k) for n, k in scales.items()}
+    scored = score_rows(held, FEATURES, outputs)
+    pairs = F.explode(F.array(*[F.struct(F.lit(n).alias("learner"), F.col(n).alias("p")) for n in scales]))
+    long = scored.select("_label", pairs.alias("s")).select("s.learner", "s.p", "_label")
+    band = F.least(F.floor(F.col("p") * CALIBRATION_BANDS), F.lit(CALIBRATION_BANDS - 1)).cast("int")
+    return long.withColumn("band", band).groupBy("learner", "band").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("p").alias("mean_predicted"),
+        F.avg(F.col("_label").cast("double")).alias("observed_rate"),
+    )
+
+
+def calibration_by_learner(spark: SparkSession, root: str) -> DataFrame:
+    """Calibration on held-out records: passenger_id mod 3 not 0 trains, mod 3 = 0 is judged."""
+    cur = current_manifest_records(spark, root, *TRAIN_COLUMNS)
+    return calibration(cur.filter(F.col("passenger_id") % 3 != 0), cur.filter(F.col("passenger_id") % 3 == 0))
+
+
 def final_training_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """The booster's accuracy on its own training records, labelled as such."""
     train, _ = prepared_tables(current_manifest_records(spark, root, *TRAIN_COLUMNS), None, folds=False)

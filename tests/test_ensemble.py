@@ -79,3 +79,15 @@ def test_importance_by_learner_sums_to_one(spark, sf0001):
         by.setdefault(r.learner, []).append(r.importance)
     assert sorted(by) == ["ada", "et", "gb", "rf"]
     assert all(len(v) == 7 and min(v) >= 0 and abs(sum(v) - 1) < 1e-9 for v in by.values())
+
+
+def test_calibration_bands_cover_held_out_rows(spark, sf001):
+    cur = current_manifest_records(spark, sf001)
+    held_n = cur.filter(F.col("passenger_id") % 3 == 0).count()
+    rows = M.calibration_by_learner(spark, sf001).collect()
+    per = {}
+    for r in rows:
+        assert 0 <= r.band <= 9 and 0.0 <= r.mean_predicted <= 1.0 and 0.0 <= r.observed_rate <= 1.0
+        assert r.band / 10 <= r.mean_predicted <= (r.band + 1) / 10 + 1e-12
+        per[r.learner] = per.get(r.learner, 0) + r.rows
+    assert per == {n: held_n for n in ["et", "rf", "ada", "gb", "booster"]}
