@@ -1,9 +1,11 @@
 """Where jobs keep their tables, and a small versioned Parquet table.
 
 Output tables go under ``<spark.sql.warehouse.dir>/keelson`` unless the
-session sets ``spark.keelson.output.dir``. Lineage cuts and streaming state go
-under the cluster's ``spark.checkpoint.dir``; only when the session has none is
-one set, next to the output tables.
+session sets ``spark.keelson.output.dir``. Lineage cuts go under the
+application's folder inside the cluster's ``spark.checkpoint.dir``, and
+streaming checkpoints directly under that setting, so that a new application
+resumes them; only when the session has none is one set, next to the output
+tables.
 
 A table fed by upserts is a folder of numbered versions. A merge reads the
 newest complete version, writes the merged rows as the next version and
@@ -20,6 +22,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v(\d{8})$")
+# Layout version of streaming state; a change to what the streams keep in
+# their checkpoints gets a new number and so a fresh folder.
+STREAM_STATE_VERSION = 1
 
 
 def output_root(spark: SparkSession) -> str:
@@ -30,20 +35,30 @@ def output_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set one only when none is configured."""
+    """The session's checkpoint folder for lineage cuts; set one only when none is configured.
+
+    Spark gives every application its own subfolder of the configured
+    ``spark.checkpoint.dir``; that is where ``DataFrame.checkpoint`` writes.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-        if current:
-            sc.setCheckpointDir(current)
-            current = sc.getCheckpointDir() or current
-    if not current:
-        sc.setCheckpointDir(output_root(spark) + "/_checkpoints")
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(configured or output_root(spark) + "/_checkpoints")
         current = sc.getCheckpointDir()
     return current.rstrip("/")
 
 
+def shared_checkpoint_root(spark: SparkSession) -> str:
+    """The configured checkpoint folder itself, the same for every application.
+
+    Streams keep their checkpoints here so that a new application resumes
+    them; without a configured folder the output root is used.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return (configured or output_root(spark) + "/_checkpoints").rstrip("/")
+
+
 def source_slug(source: str) -> str:
     """A folder name that identifies an input location."""
     tail = re.sub(r"[^A-Za-z0-9]+", "_", source.rstrip("/").split("/")[-1]).strip("_")
@@ -59,7 +74,8 @@ def job_table_path(spark: SparkSession, job: str, source: str, table: str | None
 
 def stream_path(spark: SparkSession, job: str, source: str) -> str:
     """Folder holding a streaming job's checkpoint and its sink tables."""
-    return f"{checkpoint_root(spark)}/keelson-streams/{job}/{source_slug(source)}"
+    root = shared_checkpoint_root(spark)
+    return f"{root}/keelson-streams/v{STREAM_STATE_VERSION}/{job}/{source_slug(source)}"
 
 
 def _fs(spark: SparkSession, path: str):
