@@ -67,9 +67,11 @@ class Binning:
         """Bin index of each feature: the number of edges below the value."""
         out = []
         for f, e in zip(self.features, self.edges):
-            arr = F.array(*[F.lit(float(v)) for v in e]) if e else F.array().cast("array<double>")
             x = F.col(f).cast("double")
-            out.append(F.size(F.filter(arr, lambda t: t < x)).cast("int").alias(f))
+            code = F.lit(len(e))
+            for i in range(len(e) - 1, -1, -1):
+                code = F.when(x <= F.lit(float(e[i])), F.lit(i)).otherwise(code)
+            out.append(F.when(x.isNull(), F.lit(0)).otherwise(code).cast("int").alias(f))
         return out
 
     def representatives(self) -> list[np.ndarray]:

@@ -130,7 +130,8 @@ def fit_models(
     holdouts = sorted({h for _, h in tasks})
     hs = F.array(*[F.lit(h) for h in holdouts])
     train = (
-        fold_cells.select("*", F.explode(F.filter(hs, lambda h: h != F.col("fold"))).alias("holdout"))
+        fold_cells.select("*", F.explode(hs).alias("holdout"))
+        .filter(F.col("holdout") != F.col("fold"))
         .groupBy("holdout", *features, "label")
         .agg(F.sum("n").alias("n"))
     )

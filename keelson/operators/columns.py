@@ -49,8 +49,9 @@ def _floating(df: DataFrame, c: str) -> bool:
 def missing_rows(df: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
     """One (key, column) row per missing value; NaN counts as missing."""
     flags = [F.when(is_missing(c, _floating(df, c)), F.lit(c)) for c in cols]
-    listed = F.filter(F.array(*flags), lambda x: x.isNotNull())
-    return df.select(F.col(key), F.explode(listed).alias("column"))
+    return df.select(F.col(key), F.explode(F.array(*flags)).alias("column")).filter(
+        F.col("column").isNotNull()
+    )
 
 
 def sentinel_rows(df: DataFrame, col: str, value, keep: Sequence[str]) -> DataFrame:

@@ -183,10 +183,10 @@ def validate_manifest(spark: SparkSession, root: str) -> DataFrame:
         "embarked_invalid": F.col("embarked").isNotNull() & ~port.isin("S", "Q", "C"),
         "survived_invalid": F.col("survived").isNull() | ~F.col("survived").isin(0, 1),
     }
-    broken = F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()]), lambda x: x.isNotNull()
-    )
-    violations = rows.select("source_file", "line_no", "passenger_id", F.explode(broken).alias("rule"))
+    broken = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()])
+    violations = rows.select(
+        "source_file", "line_no", "passenger_id", F.explode(broken).alias("rule")
+    ).filter(F.col("rule").isNotNull())
     return write_table(spark, violations, job_table_path(spark, "validate_manifest", root))
 
 

@@ -125,15 +125,14 @@ def validate_submission(spark: SparkSession, root: str) -> DataFrame:
     problems = per_run.join(known_ids, "passenger_id", "left").select(
         "run_id",
         "passenger_id",
-        F.filter(
+        F.explode(
             F.array(
                 F.when(F.col("_boarding").isNull() & F.col("_manifest").isNull(), F.lit("unknown")),
                 F.when(F.col("_copies") > 1, F.lit("repeated")),
                 F.when(~P.valid_label("_latest"), F.lit("invalid_label")),
-            ),
-            lambda x: x.isNotNull(),
-        ).alias("_problems"),
-    ).select("run_id", "passenger_id", F.explode("_problems").alias("problem"))
+            )
+        ).alias("problem"),
+    ).filter(F.col("problem").isNotNull())
     seen = per_run.groupBy("passenger_id").agg(F.collect_set("run_id").alias("_runs"))
     missing = (
         boarding_ids.join(seen, "passenger_id", "left")

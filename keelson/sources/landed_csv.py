@@ -89,7 +89,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     labelled = F.col("_header") == F.lit(LABELLED_HEADER)
     unlabelled = F.col("_header") == F.lit(UNLABELLED_HEADER)
-    fields = F.transform(F.split(F.col("_text"), FIELD_SEPARATOR, -1), _unquote)
+    fields = F.split(F.col("_text"), FIELD_SEPARATOR, -1)
     parsed = body.select(
         "source_file",
         "line_no",
@@ -101,10 +101,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
     def field(name: str) -> Column:
-        lab = F.try_element_at(F.col("_f"), F.lit(LABELLED_FIELDS.index(name) + 1))
+        # Plain per-field expressions (no lambda over the array) keep the
+        # projection inside whole-stage code generation.
+        lab = _unquote(F.try_element_at(F.col("_f"), F.lit(LABELLED_FIELDS.index(name) + 1)))
         if name not in UNLABELLED_FIELDS:
             return F.when(F.col("labelled"), lab)
-        unl = F.try_element_at(F.col("_f"), F.lit(UNLABELLED_FIELDS.index(name) + 1))
+        unl = _unquote(F.try_element_at(F.col("_f"), F.lit(UNLABELLED_FIELDS.index(name) + 1)))
         return F.when(F.col("labelled"), lab).otherwise(unl)
 
     count_ok = F.when(F.col("labelled"), F.size("_f") == len(LABELLED_FIELDS)).otherwise(
