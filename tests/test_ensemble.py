@@ -91,3 +91,22 @@ def test_calibration_bands_cover_held_out_rows(spark, sf001):
         assert r.band / 10 <= r.mean_predicted <= (r.band + 1) / 10 + 1e-12
         per[r.learner] = per.get(r.learner, 0) + r.rows
     assert per == {n: held_n for n in ["et", "rf", "ada", "gb", "booster"]}
+
+
+def test_train_and_score_writes_one_prediction_file(spark, sf0001):
+    import glob
+
+    from keelson.sources import tables
+    from keelson.sources.store import job_table_path
+
+    out = M.train_and_score(spark, sf0001)
+    n = tables.boarding(spark, sf0001).select("passenger_id").distinct().count()
+    assert out.count() == n == out.select("passenger_id").distinct().count()
+    assert out.filter(~F.col("survived").isin(0, 1)).count() == 0
+    folder = job_table_path(spark, "train_and_score", sf0001, "predictions").replace("file:", "")
+    parts = sorted(glob.glob(f"{folder}/v*/part-*.csv"))
+    assert len(parts) >= 1
+    latest = [p for p in parts if p.startswith(sorted({p.rsplit("/", 2)[0] + "/" + p.rsplit("/", 2)[1] for p in parts})[-1])]
+    assert len(latest) == 1
+    with open(latest[0]) as fh:
+        assert fh.readline().strip() == "PassengerId,Survived"
