@@ -22,23 +22,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     edges = materialize(both.filter("a <> b").distinct())
-    labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
+    labels = edges.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node"))
     while not edges.isEmpty():
-        parent = materialize(
-            edges.groupBy("a").agg(F.min("b").alias("p")).select("a", F.least("a", "p").alias("p"))
+        nearest = materialize(edges.groupBy("a").agg(F.min("b").alias("p")).select("a", F.least("a", "p").alias("p")))
+        parent = nearest.join(nearest.toDF("p", "top"), "p").select("a", "top")
+        labels = labels.join(parent.toDF("component", "top"), "component", "left").select(
+            "node", F.coalesce("top", "component").alias("component")
         )
-        up = parent.select(F.col("a").alias("p"), F.col("p").alias("pp"))
-        parent = parent.join(up, "p").select("a", F.col("pp").alias("p"))
-        renamed = parent.select(F.col("a").alias("component"), "p")
-        labels = materialize(
-            labels.join(renamed, "component", "left").select("node", F.coalesce("p", "component").alias("component"))
-        )
-        right = parent.select(F.col("a").alias("b"), F.col("p").alias("q"))
         edges = materialize(
             edges.join(parent, "a")
-            .join(right, "b")
-            .select(F.col("p").alias("a"), F.col("q").alias("b"))
+            .join(parent.toDF("b", "other"), "b")
+            .select(F.col("top").alias("a"), F.col("other").alias("b"))
             .filter("a <> b")
             .distinct()
         )
-    return labels
+    return materialize(labels)

@@ -13,16 +13,17 @@
    chance, estimate the similarity; pairs well below the threshold go.
 5. The rest are confirmed on the full shingle sets.
 6. Buckets that still hold classes of different components are paired again
-   in another order, until a round finds no further link.
+   in further orders.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -37,7 +38,8 @@ NEIGHBOURS = 3
 # How far an estimate may fall below the threshold before a pair is given up:
 # five standard errors of 125 lanes.
 MARGIN = 0.18
-_ORDERS = 5
+# The orders in which buckets are paired, first and again.
+ORDERS = ((0, 1, 2), (3, 4))
 _rng = np.random.Generator(np.random.PCG64(20240229))
 _FACTORS = _rng.integers(0, 2**32, MINIMA, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 _OFFSETS = _rng.integers(0, 2**32, MINIMA, dtype=np.uint64).astype(np.uint32)
@@ -103,13 +105,18 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (1 - differing / F.lit(float(MINIMA)) - chance) / (1 - chance)
 
 
+def _pack_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"node": batch["doc_id"], "text": [zstandard.compress(t, 3) for t in batch["text"]]})
+
+
 def _confirmed(percent: int, width: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         keep, last, b = [], None, None
         for left, text, right in zip(batch["text_a"], batch["text_b"], batch["b"], strict=True):
             if right != last:
-                b, last = shingle_set(text, width), right
-            keep.append(similar(shingle_set(left, width), b, percent))
+                b, last = shingle_set(zstandard.decompress(text), width), right
+            keep.append(similar(shingle_set(zstandard.decompress(left), width), b, percent))
         yield batch.loc[keep, ["a", "b"]]
 
 
@@ -155,31 +162,29 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) ->
     crowded = materialize(
         banded.withColumn("members", F.count("*").over(Window.partitionBy("band"))).filter("members > 1").drop("members")
     )
-    links = tried = None
+    met = crowded.select("node").distinct()
+    packed = map_batches(texts.filter("doc_id is not null and text is not null"), _pack_texts, "node long, text binary")
+    candidates = materialize(packed.join(met, "node", "left_semi"))
+    signatures = classes.join(met, "node", "left_semi").select("node", "lanes")
+    links = tried = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "node long, component long")
-    for turn in range(_ORDERS):
+    for orders in ORDERS:
         labelled = crowded.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         pairs = (
-            _pairs(labelled, turn)
+            reduce(DataFrame.union, [_pairs(labelled, order) for order in orders])
             .filter(100 * F.least("size", "other.size") >= percent * F.greatest("size", "other.size"))
             .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
             .distinct()
+            .join(tried, ["a", "b"], "left_anti")
         )
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        signature = classes.select(F.col("node"), F.col("lanes"))
-        likely = materialize(
-            pairs.join(signature.toDF("a", "lanes_a"), "a")
-            .join(signature.toDF("b", "lanes_b"), "b")
+        tried = materialize(
+            pairs.join(signatures.toDF("a", "lanes_a"), "a")
+            .join(signatures.toDF("b", "lanes_b"), "b")
             .filter(estimated_similarity(F.col("lanes_a"), F.col("lanes_b")) >= percent / 100 - MARGIN)
             .select("a", "b")
         )
-        with_texts = likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        found = materialize(map_batches(with_texts, partial(_confirmed, percent, width), "a long, b long").distinct())
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        tried = likely if tried is None else tried.union(likely)
+        with_texts = tried.join(candidates.toDF("a", "text_a"), "a").join(candidates.toDF("b", "text_b"), "b")
+        links = links.union(materialize(map_batches(with_texts, partial(_confirmed, percent, width), "a long, b long")))
         components = connected_components(links)
     of_class = classes.select("digest", "node").join(components, "node", "left")
     component = F.coalesce("component", "node", "doc_id")
