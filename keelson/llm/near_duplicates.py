@@ -39,7 +39,7 @@ NEIGHBOURS = 3
 # five standard errors of 125 lanes.
 MARGIN = 0.18
 # The orders in which buckets are paired, first and again.
-ORDERS = ((0, 1, 2), (3, 4))
+ORDERS = ((0,), (1, 2), (3, 4))
 _rng = np.random.Generator(np.random.PCG64(20240229))
 _FACTORS = _rng.integers(0, 2**32, MINIMA, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 _OFFSETS = _rng.integers(0, 2**32, MINIMA, dtype=np.uint64).astype(np.uint32)
