@@ -120,15 +120,25 @@ def _confirmed(percent: int, width: int, batches: Iterator[pd.DataFrame]) -> Ite
         yield batch.loc[keep, ["a", "b"]]
 
 
-def _pairs(crowded: DataFrame, turn: int) -> DataFrame:
-    """Pairs of near neighbours inside buckets, in one of several orders."""
+def _pairs(crowded: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Likely links among near neighbours inside buckets, in one of several orders."""
     cut = 12 * turn
     order = F.shiftrightunsigned("tail", cut).bitwiseOR(F.shiftleft(F.col("tail").bitwiseAND(F.lit(2**cut - 1)), 60 - cut))
     in_bucket = Window.partitionBy("band").orderBy("order", "node")
-    before = F.array(*[F.lag(F.struct("node", "component", "size"), i).over(in_bucket) for i in range(1, NEIGHBOURS + 1)])
-    paired = crowded.withColumn("order", order).select("node", "component", "size", before.alias("before"))
-    return paired.select("node", "component", "size", F.explode("before").alias("other")).filter(
-        "other is not null and other.component <> component"
+    member = F.struct("node", "component", "size", "lanes")
+    before = F.array(*[F.lag(member, i).over(in_bucket) for i in range(1, NEIGHBOURS + 1)])
+
+    def likely(other: Column) -> Column:
+        return (
+            (other["component"] != F.col("component"))
+            & (100 * F.least("size", other["size"]) >= percent * F.greatest("size", other["size"]))
+            & (estimated_similarity(F.col("lanes"), other["lanes"]) >= percent / 100 - MARGIN)
+        )
+
+    paired = crowded.withColumn("order", order).withColumn("before", before)
+    others = F.transform(F.filter("before", likely), lambda other: other["node"])
+    return paired.select("node", F.explode(others).alias("other")).select(
+        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
     )
 
 
@@ -159,30 +169,17 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) ->
     banded = classes.select(
         "node", F.col("n_shingles").alias("size"), F.explode(F.arrays_zip("bands", "tails")).alias("at")
     ).select("node", "size", F.col("at.bands").alias("band"), F.col("at.tails").alias("tail"))
-    crowded = materialize(
-        banded.withColumn("members", F.count("*").over(Window.partitionBy("band"))).filter("members > 1").drop("members")
-    )
+    shared = banded.withColumn("members", F.count("*").over(Window.partitionBy("band"))).filter("members > 1")
+    crowded = materialize(shared.drop("members").join(classes.select("node", "lanes"), "node"))
     met = crowded.select("node").distinct()
     packed = map_batches(texts.filter("doc_id is not null and text is not null"), _pack_texts, "node long, text binary")
     candidates = materialize(packed.join(met, "node", "left_semi"))
-    signatures = classes.join(met, "node", "left_semi").select("node", "lanes")
     links = tried = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "node long, component long")
     for orders in ORDERS:
         labelled = crowded.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        pairs = (
-            reduce(DataFrame.union, [_pairs(labelled, order) for order in orders])
-            .filter(100 * F.least("size", "other.size") >= percent * F.greatest("size", "other.size"))
-            .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
-            .distinct()
-            .join(tried, ["a", "b"], "left_anti")
-        )
-        tried = materialize(
-            pairs.join(signatures.toDF("a", "lanes_a"), "a")
-            .join(signatures.toDF("b", "lanes_b"), "b")
-            .filter(estimated_similarity(F.col("lanes_a"), F.col("lanes_b")) >= percent / 100 - MARGIN)
-            .select("a", "b")
-        )
+        pairs = reduce(DataFrame.union, [_pairs(labelled, order, percent) for order in orders]).distinct()
+        tried = materialize(pairs.join(tried, ["a", "b"], "left_anti"))
         with_texts = tried.join(candidates.toDF("a", "text_a"), "a").join(candidates.toDF("b", "text_b"), "b")
         links = links.union(materialize(map_batches(with_texts, partial(_confirmed, percent, width), "a long, b long")))
         components = connected_components(links)
