@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.arrow import map_arrow, values
-from keelson.llm.text import covered, word_hashes
+from keelson.llm.text import word_hashes
 from keelson.sources.store import materialize
 
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 16 << 20
 BLOCK_WORDS = 200_000
 # Letters and digits stay, A-Z lower-cased; every other ASCII character
 # separates words; all bytes of non-ASCII characters belong to words.
@@ -92,35 +92,36 @@ class _Segment:
         return np.where(self.terms[at] == terms, at, -1)
 
     def postings(self, at: int) -> np.ndarray:
-        return self.positions[self.starts[at] : self.starts[at] + self.counts[at]].astype(np.int64)
+        return self.positions[self.starts[at] : self.starts[at] + self.counts[at]]
 
     def phrase(self, at: np.ndarray, rarest_first: np.ndarray) -> np.ndarray:
         """Starts of the exact phrase whose terms stand at ``at`` in the index."""
         first = rarest_first[0]
-        starts = self.postings(at[first]) - first
+        starts = self.postings(at[first]).astype(np.int64) - first
         starts = starts[(starts >= 0) & (starts + len(at) <= self.size)]
         starts = starts[self.doc_of[starts] == self.doc_of[starts + len(at) - 1]] if len(starts) else starts
         for k in rarest_first[1:]:
             if not len(starts):
                 break
             found = self.postings(at[k])
-            place = np.minimum(np.searchsorted(found, starts + k), len(found) - 1)
-            starts = starts[found[place] == starts + k]
+            aim = (starts + k).astype(np.uint32)
+            place = np.minimum(np.searchsorted(found, aim), len(found) - 1)
+            starts = starts[found[place] == aim]
         return starts
 
     def near(self, at: np.ndarray, rarest_first: np.ndarray, slop: int) -> np.ndarray:
         """Documents where the phrase's three rarest terms stand at most ``slop`` words from their places."""
         first = rarest_first[0]
-        starts = self.postings(at[first])
+        starts = self.postings(at[first]).astype(np.int64)
         docs = self.doc_of[starts]
         for k in rarest_first[1:3]:
             if not len(starts):
                 break
             found, aim = self.postings(at[k]), starts + (k - first)
-            place = np.searchsorted(found, aim)
+            place = np.searchsorted(found, np.maximum(aim, 0).astype(np.uint32))
             best = np.zeros(len(starts), bool)
             for side in (place - 1, place):
-                hit = found[np.clip(side, 0, len(found) - 1)]
+                hit = found[np.clip(side, 0, len(found) - 1)].astype(np.int64)
                 best |= (np.abs(hit - aim) <= slop) & (self.doc_of[hit] == docs)
             starts, docs = starts[best], docs[best]
         return np.unique(docs)
@@ -141,9 +142,7 @@ def _search(items: list[tuple[int | None, np.ndarray]], width: int, slop: int, b
                     at, rarest = places[i : i + size], np.argsort(frequency[i : i + size], kind="stable")
                     starts = segment.phrase(at, rarest)
                     if len(starts):
-                        marks = np.zeros(segment.size - size + 1, np.int64)
-                        marks[starts] = 1
-                        hit |= covered(marks, size)
+                        hit[(starts[:, None] + np.arange(size)).ravel()] = True
                         for d in np.unique(segment.doc_of[starts]).tolist():
                             exact.setdefault(d, set()).add(item)
                     if slop and size == width:
