@@ -213,10 +213,10 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
     payload = pages.select("page_id", "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("html"))
     hashed = payload.withColumn("payload_digest", F.sha1("html")).withColumn("payload_bytes", F.octet_length("html").cast("long"))
     owners = (
-        hashed.filter((F.col("payload_bytes") >= REVISIT_BYTES) & F.col("page_id").isNotNull())
+        hashed.filter(F.col("payload_bytes") >= REVISIT_BYTES)
         .groupBy("payload_digest")
         .agg(F.max("page_id").alias("owner"), F.count("*").alias("pages"))
-        .filter("pages > 1")
+        .filter("pages > 1 and owner is not null")
         .select("payload_digest", "owner")
     )
     revisit = (F.col("payload_bytes") >= REVISIT_BYTES) & F.col("owner").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("owner"))
