@@ -186,7 +186,7 @@ def train_field(tokens: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, sign
         expected = (pairs * inside[:, :, None, None]).sum(axis=(0, 1)).ravel()
         seen = np.bincount((labels[:, :-1] * 2 + labels[:, 1:])[real[:, 1:]], minlength=4)
         gradient[signs + 2 :] = expected - seen
-        gradient = gradient / n + 1e-4 * theta
+        gradient = gradient / n + 1e-5 * theta
         gradient[0] = 0.0
         first, second = 0.9 * first + 0.1 * gradient, 0.99 * second + 0.01 * gradient**2
         theta -= 0.15 * (first / (1 - 0.9**turn)) / (np.sqrt(second / (1 - 0.99**turn)) + 1e-8)
@@ -256,6 +256,8 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     segments = map_arrow(sample, partial(_segments, places), "tokens binary, n int, toxic int")
     pieces = segments.orderBy(F.xxhash64("tokens", "n", "toxic"), "tokens", "n", "toxic").limit(SEGMENTS).collect()
     tokens = np.stack([np.frombuffer(p["tokens"], np.int32).reshape(SEGMENT, -1) for p in pieces])
+    # Half the pieces hide whole words, so that beginnings learn to speak for unseen endings.
+    tokens[::2, :, 0] *= ~(tokens[::2, :, 1:] > 0).any(axis=2)
     weights, bias, change = train_field(tokens, np.array([p["n"] for p in pieces]), np.array([p["toxic"] for p in pieces]), len(places))
     learned = {sign: float(weights[i]) for sign, i in places.items()}
     model = ToxicityModel(learned, bias, change)
