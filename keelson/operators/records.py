@@ -37,8 +37,14 @@ def latest_per_key(
     have equal ordering values and collapse into one row.
     """
     cols = df.columns if keep is None else [*keys, *[c for c in keep if c not in keys]]
-    winner = F.max_by(F.struct(*cols), F.struct(*order)).alias("_row")
-    return df.groupBy(*keys).agg(winner).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    rest = [c for c in cols if c not in keys]
+    if not rest:
+        return df.select(*keys).distinct()
+    # The keys stay grouping columns, so filters on them reach the scan and a
+    # join on them reuses the partitioning.
+    winner = F.max_by(F.struct(*rest), F.struct(*order)).alias("_row")
+    reduced = df.groupBy(*keys).agg(winner)
+    return reduced.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def current_records(

@@ -210,9 +210,8 @@ UNION ALL SELECT source_file, line_no, passenger_id, 'survived_invalid' FROM r
 
 def impute_fare_median(spark: SparkSession, root: str) -> DataFrame:
     """Fares with missing values filled by the training median fare."""
-    train = current_manifest_records(spark, root, "fare")
-    both = current_passenger_records(spark, root, "fare")
-    med = exact_median(train, "fare")
+    both = materialize(current_passenger_records(spark, root, "fare"))
+    med = exact_median(both.filter("labelled"), "fare")
     fare = fill_missing("fare", med) if med is not None else nan_to_null("fare")
     return both.select("passenger_id", "labelled", fare.alias("fare"))
 
@@ -269,9 +268,8 @@ IMPUTE_AGE_RANDOM_SQL = (
 
 def impute_fare_by_class(spark: SparkSession, root: str) -> DataFrame:
     """Missing and zero fares replaced by the class median of valid training fares."""
-    train = current_manifest_records(spark, root, "pclass", "fare")
-    both = current_passenger_records(spark, root, "pclass", "fare")
-    filled = impute_group_median(train, both, "fare", ["pclass"], sentinel=0.0)
+    both = materialize(current_passenger_records(spark, root, "pclass", "fare"))
+    filled = impute_group_median(both.filter("labelled"), both, "fare", ["pclass"], sentinel=0.0)
     return filled.select("passenger_id", "labelled", "fare")
 
 
@@ -405,8 +403,8 @@ def approx_column_medians(spark: SparkSession, root: str, rank_error: float = 0.
 
 def prepare_features(spark: SparkSession, root: str) -> DataFrame:
     """The seven integer codes per current passenger, written as a table."""
-    train = current_manifest_records(spark, root, *recipe.TRAIN_COLUMNS)
-    score = current_boarding_records(spark, root, *recipe.SCORE_COLUMNS)
+    train = materialize(current_manifest_records(spark, root, *recipe.TRAIN_COLUMNS))
+    score = materialize(current_boarding_records(spark, root, *recipe.SCORE_COLUMNS))
     prepared, _ = recipe.prepare_features(train, score)
     return write_table(spark, prepared, job_table_path(spark, "prepare_features", root))
 
@@ -452,8 +450,8 @@ PREPARE_FEATURES_SQL = (
 
 def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The seven codes as one array per passenger, with the label apart."""
-    train = current_manifest_records(spark, root, *recipe.TRAIN_COLUMNS)
-    score = current_boarding_records(spark, root, *recipe.SCORE_COLUMNS)
+    train = materialize(current_manifest_records(spark, root, *recipe.TRAIN_COLUMNS))
+    score = materialize(current_boarding_records(spark, root, *recipe.SCORE_COLUMNS))
     prepared, _ = recipe.prepare_features(train, score)
     return recipe.complete_rows(prepared).select(
         "passenger_id",

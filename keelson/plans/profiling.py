@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from keelson.functions import clean_lower, clean_upper, known, nan_to_null, title_token
 from keelson.operators import profile
 from keelson.operators.binning import quantile_bins, width_bins
-from keelson.operators.impute import fill_missing, impute_random
+from keelson.operators.impute import fill_missing, impute_median, impute_random
+from keelson.operators.records import current_records
 from keelson.operators.stats import exact_median
 from keelson.operators.text import consolidate
 from keelson.plans.common import (
@@ -125,6 +126,52 @@ FROM bins LEFT JOIN coded ON bins.bin = coded.bin
 GROUP BY bins.bin, lower, upper"""
 
 
+def _filled_fares(cur: DataFrame, of: DataFrame | None = None) -> DataFrame:
+    """Missing fares replaced by the median of the known fares of ``cur``."""
+    return impute_median(cur, cur if of is None else of, "fare")
+
+
+FILLED_CTE = """med AS (SELECT median(fare) AS m FROM cur WHERE fare IS NOT NULL AND NOT isnan(fare)),
+k AS (SELECT CASE WHEN fare IS NOT NULL AND NOT isnan(fare) THEN fare ELSE m END AS fare, survived FROM cur, med)"""
+
+
+def survival_rate_by_filled_fare_quartile(spark: SparkSession, root: str) -> DataFrame:
+    """Survival rate per equal-frequency fare bin once missing fares have the median."""
+    cur = materialize(current_manifest_records(spark, root, "fare", "survived"))
+    filled = _filled_fares(cur)
+    return profile.target_rate_by_bin(spark, filled, "fare", "survived", quantile_bins(filled, "fare", 4))
+
+
+SURVIVAL_RATE_BY_FILLED_FARE_QUARTILE_SQL = SURVIVAL_RATE_BY_FARE_QUARTILE_SQL.replace(
+    "k AS (SELECT fare, survived FROM cur WHERE fare IS NOT NULL AND NOT isnan(fare))", FILLED_CTE
+)
+
+
+def mean_fare_by_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Mean fare of survivors and of the others, missing fares at the median."""
+    cur = materialize(current_manifest_records(spark, root, "fare", "survived"))
+    return _filled_fares(cur).groupBy("survived").agg(F.count(F.lit(1)).alias("rows"), F.avg("fare").alias("mean_fare"))
+
+
+MEAN_FARE_BY_SURVIVAL_SQL = f"""WITH {CURRENT_MANIFEST_CTE}, {FILLED_CTE}
+SELECT survived, count(*) AS rows, avg(fare) AS mean_fare FROM k GROUP BY survived"""
+
+
+def mean_class_by_fare(spark: SparkSession, root: str) -> DataFrame:
+    """Mean ticket class per fare of the passengers to score; missing fares get the labelled median."""
+    train = materialize(current_manifest_records(spark, root, "fare"))
+    score = current_records(tables.boarding(spark, root), keep=["fare", "pclass"])
+    return _filled_fares(train, score).groupBy("fare").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("pclass").alias("mean_pclass")
+    )
+
+
+def survival_rate_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Survival rate per single year of age after the random fill."""
+    cur = materialize(current_manifest_records(spark, root, "age", "survived"))
+    return profile.target_rate(impute_random(cur, "age", "passenger_id", seed=0), "age", "survived")
+
+
 def survival_rate_by_age_band(spark: SparkSession, root: str) -> DataFrame:
     """Survival rate per equal-width band of ages after the random fill."""
     cur = materialize(current_manifest_records(spark, root, "age", "survived"))
@@ -227,7 +274,7 @@ FROM v GROUP BY 1"""
 
 def fare_stats_by_class(spark: SparkSession, root: str) -> DataFrame:
     """Median, max, mean, min of valid (known, non-zero) fares per class."""
-    cur = current_manifest_records(spark, root, "pclass", "fare")
+    cur = materialize(current_manifest_records(spark, root, "pclass", "fare"))
     valid = cur.filter(known("fare") & (F.col("fare") != 0))
     return profile.group_stats(valid, "pclass", "fare")
 
@@ -301,9 +348,10 @@ def ticket_group_survival(spark: SparkSession, root: str) -> DataFrame:
     per partition in the shuffle, not one per passenger.
     """
     cur = current_manifest_records(spark, root, "ticket", "survived")
-    return profile.target_rate(cur, "ticket", "survived").withColumnRenamed("rows", "passengers")
+    groups = profile.target_rate(cur, "ticket", "survived").withColumnRenamed("rows", "passengers")
+    return groups.filter("passengers > 1")
 
 
 TICKET_GROUP_SURVIVAL_SQL = f"""WITH {CURRENT_MANIFEST_CTE}
 SELECT ticket, count(*) AS passengers, avg(survived) AS rate
-FROM cur WHERE ticket IS NOT NULL GROUP BY ticket"""
+FROM cur WHERE ticket IS NOT NULL GROUP BY ticket HAVING count(*) > 1"""

@@ -49,7 +49,7 @@ HAVING count(DISTINCT run_id) = 5"""
 
 def run_accuracy(spark: SparkSession, root: str, run: str = "stack_c") -> DataFrame:
     """Accuracy of one run against the labels of current labelled records."""
-    eff = P.effective_predictions(tables.submissions(spark, root)).filter(F.col("run_id") == run)
+    eff = P.effective_predictions(tables.submissions(spark, root).filter(F.col("run_id") == run))
     labels = current_manifest_records(spark, root, "survived").select("passenger_id", "survived")
     matched = eff.select("passenger_id", F.col("survived").alias("_pred")).join(
         labels.withColumnRenamed("survived", "_label"), "passenger_id"

@@ -28,11 +28,11 @@ UNLABELLED_HEADER = ",".join(UNLABELLED_FIELDS)
 # A whole line of comma-separated fields: each field is either quoted, with
 # doubled quotes inside, or free of quotes and commas. Possessive quantifiers
 # keep matching linear on long lines.
-CSV_LINE = r'^(?:"(?:[^"]++|"")*+"|[^",]*+)(?:,(?:"(?:[^"]++|"")*+"|[^",]*+))*+$'
+CSV_LINE = r'^(?:"(?:[^"]++|"")*+"|[^",]*+)(?:,(?:"(?:[^"]++|"")*+"|[^",]*+))*+\z'
 # A comma outside quotes: an even number of quotes follows it.
-FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
-INTEGER = r"^[+-]?[0-9]+$"
-DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+INTEGER = r"^[+-]?[0-9]+\z"
+DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 # Output columns: lower-cased field names, passenger_id for PassengerId.
 OUTPUT_TYPES = {
@@ -58,13 +58,13 @@ def _column_name(field: str) -> str:
 
 def clean_line(line: Column, line_no: Column) -> Column:
     """Drop one trailing CR, and a leading byte-order mark on line 1."""
-    no_cr = F.regexp_replace(line, "\r$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
     return F.when(line_no == 1, F.regexp_replace(no_cr, "^\\ufeff", "")).otherwise(no_cr)
 
 
 def _unquote(x: Column) -> Column:
     """Field text: outer quotes removed and doubled quotes halved; empty is NULL."""
-    inner = F.regexp_replace(F.regexp_replace(x, '^"|"$', ""), '""', '"')
+    inner = F.regexp_replace(F.regexp_replace(x, r'^"|"\z', ""), '""', '"')
     value = F.when(x.startswith('"'), inner).otherwise(x)
     return F.when(value == "", F.lit(None)).otherwise(value)
 
@@ -114,20 +114,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     raw = {f: field(f) for f in LABELLED_FIELDS}
 
-    def optional(v: Column, pattern: str) -> Column:
-        return v.isNull() | v.rlike(pattern)
+    def number(name: str, pattern: str) -> Column:
+        """Whether a field is a number that its column can hold."""
+        fits = raw[name].try_cast(OUTPUT_TYPES[_column_name(name)]).isNotNull()
+        return F.coalesce(raw[name].rlike(pattern) & fits, F.lit(False))
+
+    def optional(name: str, pattern: str) -> Column:
+        return raw[name].isNull() | number(name, pattern)
 
     valid = (
         (F.col("labelled") | F.col("_unlabelled"))
         & F.col("_wellformed")
         & count_ok
-        & F.coalesce(raw["PassengerId"].rlike(INTEGER), F.lit(False))
-        & F.coalesce(raw["SibSp"].rlike(INTEGER), F.lit(False))
-        & F.coalesce(raw["Parch"].rlike(INTEGER), F.lit(False))
+        & number("PassengerId", INTEGER)
+        & number("SibSp", INTEGER)
+        & number("Parch", INTEGER)
         & (~F.col("labelled") | F.coalesce(raw["Survived"].isin("0", "1"), F.lit(False)))
-        & optional(raw["Pclass"], INTEGER)
-        & optional(raw["Age"], DECIMAL)
-        & optional(raw["Fare"], DECIMAL)
+        & optional("Pclass", INTEGER)
+        & optional("Age", DECIMAL)
+        & optional("Fare", DECIMAL)
     )
     ok = F.coalesce(valid, F.lit(False))
     kind = F.when(~ok, "quarantine").when(F.col("labelled"), "labelled").otherwise("unlabelled")

@@ -105,3 +105,15 @@ def test_predict_labels_every_row(spark):
     df = spark.createDataFrame([(i, float(i % 2)) for i in range(10)], "id long, x double")
     got = {r.id: r.prediction for r in predict(model, df, ["x"]).collect()}
     assert got == {i: i % 2 for i in range(10)}
+
+
+def test_key_filter_passes_the_reduction_and_join_reuses_it(spark, sf0001):
+    from keelson.operators.records import current_records
+    from keelson.sources import tables
+
+    cur = current_records(tables.manifest(spark, sf0001), keep=["survived"])
+    plan = cur.filter("passenger_id = 5")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(passenger_id,5)" in plan
+    other = current_records(tables.boarding(spark, sf0001), keep=["fare"])
+    joined = cur.hint("merge").join(other, "passenger_id")._jdf.queryExecution().executedPlan().toString()
+    assert joined.count("Exchange hashpartitioning") == 2
