@@ -34,7 +34,8 @@ from keelson.sources.store import materialize
 
 BANDS, BAND_ROWS, LANE_BITS = 25, 5, 4
 MINIMA = BANDS * BAND_ROWS
-NEIGHBOURS = 3
+# How far to look to either side, and how many partners to take there.
+REACH, PARTNERS = 10, 3
 # How far an estimate may fall below the threshold before a pair is given up:
 # five standard errors of 125 lanes.
 MARGIN = 0.18
@@ -124,19 +125,19 @@ def _pairs(crowded: DataFrame, turn: int, percent: int) -> DataFrame:
     """Likely links among near neighbours inside buckets, in one of several orders."""
     cut = 12 * turn
     order = F.shiftrightunsigned("tail", cut).bitwiseOR(F.shiftleft(F.col("tail").bitwiseAND(F.lit(2**cut - 1)), 60 - cut))
-    in_bucket = Window.partitionBy("band").orderBy("order", "node")
-    member = F.struct("node", "component", "size", "lanes")
-    before = F.array(*[F.lag(member, i).over(in_bucket) for i in range(1, NEIGHBOURS + 1)])
-
-    def likely(other: Column) -> Column:
-        return (
-            (other["component"] != F.col("component"))
-            & (100 * F.least("size", other["size"]) >= percent * F.greatest("size", other["size"]))
-            & (estimated_similarity(F.col("lanes"), other["lanes"]) >= percent / 100 - MARGIN)
-        )
+    around = Window.partitionBy("band").orderBy("order", "node").rowsBetween(-REACH, REACH)
+
+    def possible(other: Column) -> Column:
+        sizes_fit = 100 * F.least("size", other["size"]) >= percent * F.greatest("size", other["size"])
+        return (other["component"] != F.col("component")) & sizes_fit
+
+    def rated(other: Column) -> Column:
+        return F.struct(estimated_similarity(F.col("lanes"), other["lanes"]).alias("estimate"), other["node"].alias("node"))
 
-    paired = crowded.withColumn("order", order).withColumn("before", before)
-    others = F.transform(F.filter("before", likely), lambda other: other["node"])
+    members = F.collect_list(F.struct("node", "component", "size", "lanes")).over(around)
+    paired = crowded.withColumn("order", order).withColumn("around", members)
+    best = F.slice(F.sort_array(F.transform(F.filter("around", possible), rated), asc=False), 1, PARTNERS)
+    others = F.transform(F.filter(best, lambda x: x["estimate"] >= percent / 100 - MARGIN), lambda x: x["node"])
     return paired.select("node", F.explode(others).alias("other")).select(
         F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
     )
