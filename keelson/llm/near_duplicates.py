@@ -14,12 +14,15 @@
 5. The rest are confirmed on the full shingle sets.
 6. Buckets that still hold classes of different components are paired again
    in further orders.
+7. What is then still apart is compared in full: all classes of a bucket outside
+   its largest component with all its classes, block by block, by signatures of 1,024
+   minima. So no link depends on how near its ends stood in any order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -39,12 +42,17 @@ REACH, PARTNERS = 10, 3
 # How far an estimate may fall below the threshold before a pair is given up:
 # five standard errors of 125 lanes.
 MARGIN = 0.18
-# The orders in which buckets are paired, first and again.
-ORDERS = ((0,), (1, 2), (3, 4))
+# How often buckets are paired by neighbours, each time in another order.
+ORDERS = 2
+# Minima where buckets are compared in full, and what their estimate may fall
+# short by: seven standard errors.
+FULL_MINIMA, FULL_MARGIN = 1024, 0.08
 _rng = np.random.Generator(np.random.PCG64(20240229))
-_FACTORS = _rng.integers(0, 2**32, MINIMA, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
-_OFFSETS = _rng.integers(0, 2**32, MINIMA, dtype=np.uint64).astype(np.uint32)
+_FACTORS = _rng.integers(0, 2**32, FULL_MINIMA, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
+_OFFSETS = _rng.integers(0, 2**32, FULL_MINIMA, dtype=np.uint64).astype(np.uint32)
 _BLOCK = 2048
+# Classes to a block where the rest of a bucket is compared in full.
+COMPARED = 512
 
 
 def shingle_set(text: bytes | None, width: int = 5) -> np.ndarray:
@@ -63,15 +71,24 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(a) + len(b) - both) > 0
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
-    values, out = (shingles >> np.uint64(32)).astype(np.uint32), np.full(MINIMA, 2**32 - 1, np.uint32)
+def minima(shingles: np.ndarray, count: int = MINIMA) -> np.ndarray:
+    """The least value of a set under each of ``count`` hash functions."""
+    values, out = (shingles >> np.uint64(32)).astype(np.uint32), np.full(count, 2**32 - 1, np.uint32)
     for at in range(0, len(values), _BLOCK):
-        hashed = np.multiply.outer(_FACTORS, values[at : at + _BLOCK])
-        hashed += _OFFSETS[:, None]
+        hashed = np.multiply.outer(_FACTORS[:count], values[at : at + _BLOCK])
+        hashed += _OFFSETS[:count, None]
         np.minimum(out, hashed.min(axis=1), out=out)
     return out
 
 
+def pack_lanes(bits: np.ndarray) -> np.ndarray:
+    """The low bits of each value side by side, 16 values to an integer."""
+    padded = np.zeros(-(-len(bits) // 16) * 16, np.uint64)
+    padded[: len(bits)] = bits & np.uint64(2**LANE_BITS - 1)
+    shifts = np.arange(16, dtype=np.uint64) * np.uint64(LANE_BITS)
+    return (padded.reshape(-1, 16) << shifts).sum(axis=1, dtype=np.uint64).view(np.int64)
+
+
 def _signatures(width: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sizes, digests, bands, tails, lanes = [], [], [], [], []
@@ -87,10 +104,7 @@ def _signatures(width: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.Data
             bands.append([xxh3_64_intdigest(low[i * BAND_ROWS : (i + 1) * BAND_ROWS].tobytes(), i) - 2**63 for i in range(BANDS)])
             following = np.roll((bits >> np.uint64(40)) & np.uint64(4095), -BAND_ROWS).reshape(BANDS, BAND_ROWS)
             tails.append(following @ (np.uint64(4096) ** np.arange(BAND_ROWS, dtype=np.uint64)))
-            packed = np.zeros(128, np.uint64)
-            packed[:MINIMA] = bits & np.uint64(2**LANE_BITS - 1)
-            shifts = np.arange(16, dtype=np.uint64) * np.uint64(LANE_BITS)
-            lanes.append((packed.reshape(8, 16) << shifts).sum(axis=1, dtype=np.uint64).view(np.int64))
+            lanes.append(pack_lanes(bits))
         yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "digest": digests, "bands": bands, "tails": tails, "lanes": lanes})
 
 
@@ -143,6 +157,56 @@ def _pairs(crowded: DataFrame, turn: int, percent: int) -> DataFrame:
     )
 
 
+def _full_signatures(width: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        sets = (shingle_set(zstandard.decompress(t), width) for t in batch["text"])
+        lanes = [pack_lanes(mix(minima(s, FULL_MINIMA).astype(np.uint64))) for s in sets]
+        yield pd.DataFrame({"node": batch["node"], "lanes": lanes})
+
+
+def _likely_links(percent: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs between two blocks of a bucket that look linked and are not connected yet."""
+    most_differing = FULL_MINIMA * (1 - 2.0**-LANE_BITS) * (1 - percent / 100 + FULL_MARGIN)
+    for batch in batches:
+        found = [np.empty((0, 2), np.int64)]
+        for left, right in zip(batch["rest"], batch["members"], strict=True):
+            rest, members = (np.asarray(x, np.int64).reshape(-1, 3 + FULL_MINIMA // 16) for x in (left, right))
+            for one in rest:
+                smaller, larger = np.minimum(members[:, 2], one[2]), np.maximum(members[:, 2], one[2])
+                others = members[(members[:, 1] != one[1]) & (100 * smaller >= percent * larger)]
+                x = others[:, 3:] ^ one[3:]
+                x |= (x >> 2) & 0x3333333333333333
+                x |= x >> 1
+                near = others[np.bitwise_count(x & 0x1111111111111111).sum(axis=1) <= most_differing, 0]
+                found.append(np.stack([np.minimum(near, one[0]), np.maximum(near, one[0])], axis=1))
+        yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+
+
+def _unconnected_pairs(labelled: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
+    """Every likely link inside buckets between classes of different components."""
+    parts = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
+    mixed = parts.groupBy("band").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"),
+        F.sum("n").alias("n"),
+        F.max("n").alias("most"),
+        F.count("*").alias("parts"),
+    )
+    apart = materialize(labelled.drop("lanes", "tail").join(mixed.filter("parts > 1"), "band"))
+    signed = map_batches(
+        texts.join(apart.select("node").distinct(), "node", "left_semi"), partial(_full_signatures, width), "node long, lanes array<long>"
+    )
+    members = apart.join(signed, "node")
+
+    def blocks(rows: DataFrame, count: Column, name: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("node"), F.ceil(count / COMPARED))
+        row = F.concat(F.array("node", "component", "size"), "lanes")
+        return rows.groupBy("band", block.alias("block")).agg(F.flatten(F.collect_list(row)).alias(name)).drop("block")
+
+    rest = blocks(members.filter("component <> largest"), F.col("n") - F.col("most"), "rest")
+    pairs = rest.join(blocks(members, F.col("n"), "members"), "band").select("rest", "members")
+    return map_batches(pairs, partial(_likely_links, percent), "a long, b long")
+
+
 def link_near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
     """Near-duplicate components of ``docs`` (``doc_id``, ``text``).
 
@@ -177,11 +241,15 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) ->
     candidates = materialize(packed.join(met, "node", "left_semi"))
     links = tried = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "node long, component long")
-    for orders in ORDERS:
+    for turn in range(ORDERS + 1):
         labelled = crowded.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        pairs = reduce(DataFrame.union, [_pairs(labelled, order, percent) for order in orders]).distinct()
-        tried = materialize(pairs.join(tried, ["a", "b"], "left_anti"))
-        with_texts = tried.join(candidates.toDF("a", "text_a"), "a").join(candidates.toDF("b", "text_b"), "b")
+        if turn < ORDERS:
+            pairs = _pairs(labelled, turn, percent)
+        else:
+            pairs = _unconnected_pairs(labelled, candidates, percent, width)
+        fresh = materialize(pairs.distinct().join(tried, ["a", "b"], "left_anti"))
+        tried = tried.union(fresh)
+        with_texts = fresh.join(candidates.toDF("a", "text_a"), "a").join(candidates.toDF("b", "text_b"), "b")
         links = links.union(materialize(map_batches(with_texts, partial(_confirmed, percent, width), "a long, b long")))
         components = connected_components(links)
     of_class = classes.select("digest", "node").join(components, "node", "left")
