@@ -15,8 +15,8 @@
 6. Buckets that still hold classes of different components are paired again
    in further orders.
 7. What is then still apart is compared in full: all classes of a bucket outside
-   its largest component with all its classes, block by block, by signatures of 1,024
-   minima. So no link depends on how near its ends stood in any order.
+   its largest component with all its classes, block by block, by signatures of 256
+   minima, and each is paired with the most similar one that it is not connected to.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ MARGIN = 0.18
 # How often buckets are paired by neighbours, each time in another order.
 ORDERS = 2
 # Minima where buckets are compared in full, and what their estimate may fall
-# short by: seven standard errors.
-FULL_MINIMA, FULL_MARGIN = 1024, 0.08
+# short by: over three standard errors.
+FULL_MINIMA, FULL_MARGIN = 256, 0.08
 _rng = np.random.Generator(np.random.PCG64(20240229))
 _FACTORS = _rng.integers(0, 2**32, FULL_MINIMA, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 _OFFSETS = _rng.integers(0, 2**32, FULL_MINIMA, dtype=np.uint64).astype(np.uint32)
@@ -165,7 +165,7 @@ def _full_signatures(width: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd
 
 
 def _likely_links(percent: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs between two blocks of a bucket that look linked and are not connected yet."""
+    """Each class of a block with its most similar one of another block, if unconnected and likely linked."""
     most_differing = FULL_MINIMA * (1 - 2.0**-LANE_BITS) * (1 - percent / 100 + FULL_MARGIN)
     for batch in batches:
         found = [np.empty((0, 2), np.int64)]
@@ -177,13 +177,14 @@ def _likely_links(percent: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.
                 x = others[:, 3:] ^ one[3:]
                 x |= (x >> 2) & 0x3333333333333333
                 x |= x >> 1
-                near = others[np.bitwise_count(x & 0x1111111111111111).sum(axis=1) <= most_differing, 0]
-                found.append(np.stack([np.minimum(near, one[0]), np.maximum(near, one[0])], axis=1))
+                differing = np.bitwise_count(x & 0x1111111111111111).sum(axis=1)
+                if len(others) and differing.min() <= most_differing:
+                    found.append(np.sort([[one[0], others[differing.argmin(), 0]]]))
         yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
 
 
 def _unconnected_pairs(labelled: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
-    """Every likely link inside buckets between classes of different components."""
+    """The likeliest links inside buckets between classes of different components."""
     parts = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
     mixed = parts.groupBy("band").agg(
         F.max_by("component", F.struct("n", "component")).alias("largest"),
