@@ -16,7 +16,8 @@
    in further orders.
 7. What is then still apart is compared in full: all classes of a bucket outside
    its largest component with all its classes, block by block, by signatures of 256
-   minima, and each is paired with the most similar one that it is not connected to.
+   minima, and each is paired with the most similar ones that it is not connected to.
+   This goes on until it finds no new link.
 """
 
 from __future__ import annotations
@@ -165,7 +166,7 @@ def _full_signatures(width: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd
 
 
 def _likely_links(percent: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each class of a block with its most similar one of another block, if unconnected and likely linked."""
+    """Each class of a block with its most similar ones of another block that are unconnected and likely linked."""
     most_differing = FULL_MINIMA * (1 - 2.0**-LANE_BITS) * (1 - percent / 100 + FULL_MARGIN)
     for batch in batches:
         found = [np.empty((0, 2), np.int64)]
@@ -178,13 +179,14 @@ def _likely_links(percent: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.
                 x |= (x >> 2) & 0x3333333333333333
                 x |= x >> 1
                 differing = np.bitwise_count(x & 0x1111111111111111).sum(axis=1)
-                if len(others) and differing.min() <= most_differing:
-                    found.append(np.sort([[one[0], others[differing.argmin(), 0]]]))
+                best = np.argsort(differing, kind="stable")[:PARTNERS]
+                best = best[differing[best] <= most_differing]
+                found.append(np.sort(np.stack([np.full(len(best), one[0]), others[best, 0]], axis=1)))
         yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
 
 
-def _unconnected_pairs(labelled: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
-    """The likeliest links inside buckets between classes of different components."""
+def _of_mixed_buckets(labelled: DataFrame) -> DataFrame:
+    """Classes in buckets of several components, with the size of the bucket and of its largest component."""
     parts = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
     mixed = parts.groupBy("band").agg(
         F.max_by("component", F.struct("n", "component")).alias("largest"),
@@ -192,11 +194,11 @@ def _unconnected_pairs(labelled: DataFrame, texts: DataFrame, percent: int, widt
         F.max("n").alias("most"),
         F.count("*").alias("parts"),
     )
-    apart = materialize(labelled.drop("lanes", "tail").join(mixed.filter("parts > 1"), "band"))
-    signed = map_batches(
-        texts.join(apart.select("node").distinct(), "node", "left_semi"), partial(_full_signatures, width), "node long, lanes array<long>"
-    )
-    members = apart.join(signed, "node")
+    return labelled.join(mixed.filter("parts > 1"), "band")
+
+
+def _unconnected_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """The likeliest links inside mixed buckets between classes of different components."""
 
     def blocks(rows: DataFrame, count: Column, name: str) -> DataFrame:
         block = F.pmod(F.xxhash64("node"), F.ceil(count / COMPARED))
@@ -242,16 +244,33 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) ->
     candidates = materialize(packed.join(met, "node", "left_semi"))
     links = tried = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "node long, component long")
-    for turn in range(ORDERS + 1):
-        labelled = crowded.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        if turn < ORDERS:
-            pairs = _pairs(labelled, turn, percent)
-        else:
-            pairs = _unconnected_pairs(labelled, candidates, percent, width)
+
+    def labelled(of: DataFrame) -> DataFrame:
+        return of.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        nonlocal tried
         fresh = materialize(pairs.distinct().join(tried, ["a", "b"], "left_anti"))
         tried = tried.union(fresh)
         with_texts = fresh.join(candidates.toDF("a", "text_a"), "a").join(candidates.toDF("b", "text_b"), "b")
-        links = links.union(materialize(map_batches(with_texts, partial(_confirmed, percent, width), "a long, b long")))
+        return materialize(map_batches(with_texts, partial(_confirmed, percent, width), "a long, b long"))
+
+    for turn in range(ORDERS):
+        links = links.union(confirmed(_pairs(labelled(crowded), turn, percent)))
+        components = connected_components(links)
+    apart = materialize(_of_mixed_buckets(labelled(crowded.select("band", "node", "size"))).select("band", "node", "size"))
+    signed = materialize(
+        map_batches(
+            candidates.join(apart.select("node").distinct(), "node", "left_semi"),
+            partial(_full_signatures, width),
+            "node long, lanes array<long>",
+        )
+    )
+    while True:
+        found = confirmed(_unconnected_pairs(_of_mixed_buckets(labelled(apart)).join(signed, "node"), percent))
+        if found.isEmpty():
+            break
+        links = links.union(found)
         components = connected_components(links)
     of_class = classes.select("digest", "node").join(components, "node", "left")
     component = F.coalesce("component", "node", "doc_id")
