@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from keelson.llm.components import connected_components
+from keelson.llm.components import compact, connected_components
 from keelson.llm.text import map_batches, mix, text_bytes, window_hashes, word_hashes
 from keelson.sources.store import materialize
 
@@ -250,16 +250,16 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) ->
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         nonlocal tried
-        fresh = materialize(pairs.distinct().join(tried, ["a", "b"], "left_anti"))
+        fresh = compact(pairs.distinct().join(tried, ["a", "b"], "left_anti"))
         tried = tried.union(fresh)
         with_texts = fresh.join(candidates.toDF("a", "text_a"), "a").join(candidates.toDF("b", "text_b"), "b")
-        return materialize(map_batches(with_texts, partial(_confirmed, percent, width), "a long, b long"))
+        return compact(map_batches(with_texts, partial(_confirmed, percent, width), "a long, b long"))
 
     for turn in range(ORDERS):
         links = links.union(confirmed(_pairs(labelled(crowded), turn, percent)))
         components = connected_components(links)
-    apart = materialize(_of_mixed_buckets(labelled(crowded.select("band", "node", "size"))).select("band", "node", "size"))
-    signed = materialize(
+    apart = compact(_of_mixed_buckets(labelled(crowded.select("band", "node", "size"))).select("band", "node", "size"))
+    signed = compact(
         map_batches(
             candidates.join(apart.select("node").distinct(), "node", "left_semi"),
             partial(_full_signatures, width),
