@@ -77,6 +77,14 @@ def fit_preparation(
     return Preparation(fare_median, train_age, score_age, seed)
 
 
+def stored_preparation(parameters: DataFrame, seed: int = SEED) -> Preparation:
+    """The fills of a stored parameter table, for scoring with the training table's statistics."""
+    values = {r["statistic"]: r["value"] for r in parameters.collect()}
+    mean, sd, lo, hi, missing = (values[f"age_{k}_manifest"] for k in ("mean", "sd", "lo", "hi", "missing"))
+    age = RandomFill(mean, sd, None if lo is None else int(lo), None if hi is None else int(hi), int(missing))
+    return Preparation(values["fare_median"], age, None, seed)
+
+
 def feature_codes(df: DataFrame, fare_median: float | None, age_fill: RandomFill, seed: int) -> DataFrame:
     """Append the seven codes to a table of current passenger records."""
     age = F.when(known("age"), F.col("age").cast("int")).otherwise(age_fill.draw("passenger_id", seed))

@@ -10,7 +10,7 @@ from keelson.operators import columns
 from keelson.operators.binning import AGE_EDGES, FARE_EDGES, quantile_bins, width_bins
 from keelson.operators.folds import assign_folds as add_folds
 from keelson.operators.impute import fill_missing, fit_random_fill, impute_group_median
-from keelson.operators.records import RECORD_ORDER, latest_per_key, upsert_latest
+from keelson.operators.records import RECORD_ORDER, upsert_latest
 from keelson.operators.stats import exact_median
 from keelson.operators.text import consolidate, extract_token, port_value, sex_code, title_code
 from keelson.operators.text import port_code
@@ -170,9 +170,10 @@ FROM v"""
 def validate_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Every rule broken by every stored manifest row, written as a table.
 
-    Exact repeats (same file and line) are reported once.
+    Rows are checked as they are read. Exact repeats (same file and line) are
+    reported once, so only violations are shuffled.
     """
-    rows = latest_per_key(tables.manifest(spark, root), ["source_file", "line_no"], RECORD_ORDER)
+    rows = tables.manifest(spark, root)
     sex = clean_lower("sex")
     port = clean_upper("embarked")
     rules = {
@@ -187,6 +188,7 @@ def validate_manifest(spark: SparkSession, root: str) -> DataFrame:
     violations = rows.select(
         "source_file", "line_no", "passenger_id", F.explode(broken).alias("rule")
     ).filter(F.col("rule").isNotNull())
+    violations = violations.dropDuplicates(["source_file", "line_no", "rule"])
     return write_table(spark, violations, job_table_path(spark, "validate_manifest", root))
 
 

@@ -6,7 +6,7 @@ where named), reduces it to current records and runs one aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions import clean_lower, clean_upper, known, nan_to_null, title_token
@@ -66,16 +66,11 @@ SELECT {RAW_TITLE_EXPR} AS title,
 FROM cur WHERE name IS NOT NULL GROUP BY 1"""
 
 
-def survival_report(spark: SparkSession, root: str) -> DataFrame:
-    """Survival rate and rows per value of six attributes, as one long table.
-
-    Written as a table of the job; one scan and one aggregation for all
-    attributes.
-    """
-    cur = current_manifest_records(spark, root, "pclass", "sex", "sibsp", "parch", "survived")
+def passenger_attributes() -> dict[str, Column]:
+    """The six attributes of the survival report, by name."""
     sex = clean_lower("sex")
     family = F.col("sibsp") + F.col("parch") + 1
-    attributes = {
+    return {
         "pclass": F.col("pclass"),
         "sex": F.when(sex.isin("female", "male"), sex),
         "sibsp": F.col("sibsp"),
@@ -83,7 +78,16 @@ def survival_report(spark: SparkSession, root: str) -> DataFrame:
         "family_size": family,
         "is_alone": F.when(family == 1, 1).otherwise(0),
     }
-    report = profile.target_rate_long(cur, attributes, "survived")
+
+
+def survival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Survival rate and rows per value of six attributes, as one long table.
+
+    Written as a table of the job; one scan and one aggregation for all
+    attributes.
+    """
+    cur = current_manifest_records(spark, root, "pclass", "sex", "sibsp", "parch", "survived")
+    report = profile.target_rate_long(cur, passenger_attributes(), "survived")
     return write_table(spark, report, job_table_path(spark, "survival_report", root))
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from keelson.operators.predictions import effective_predictions
 from keelson.operators.records import current_records
 from keelson.operators import profile
+from keelson.plans.ingest import ingest_manifest_files
+from keelson.plans.profiling import survival_report
 from keelson.sources import tables
 from keelson.streaming import jobs as S
 from oracle import rows_of
@@ -54,13 +56,30 @@ def test_class_rate_stream_counts_current_records_once(spark, sf0001):
     spark.conf.unset("spark.keelson.stream.compactEvery")
 
 
+def test_survival_report_stream_equals_the_batch_report(spark, sf0001):
+    root = _stream_root(spark, sf0001, "manifest", parts=2, seed=11)
+    spark.conf.set("spark.keelson.stream.maxFiles", "1")
+    out = rows_of(S.stream_survival_report(spark, root))
+    spark.conf.unset("spark.keelson.stream.maxFiles")
+    assert out == rows_of(survival_report(spark, sf0001))
+
+
+def test_ingest_stream_equals_the_batch_parse_and_repeats_no_line(spark, sf0001):
+    root = _stream_root(spark, sf0001, "manifest_lines", parts=3, seed=13)
+    spark.conf.set("spark.keelson.stream.maxFiles", "1")
+    first = rows_of(S.stream_ingest_manifest_files(spark, root))
+    again = rows_of(S.stream_ingest_manifest_files(spark, root))
+    spark.conf.unset("spark.keelson.stream.maxFiles")
+    assert first == again == rows_of(ingest_manifest_files(spark, sf0001))
+
+
 def test_latest_run_predictions_stream(spark, sf0001):
     root = _stream_root(spark, sf0001, "submissions", parts=5, seed=7)
     expected = sorted(effective_predictions(tables.submissions(spark, sf0001)).collect())
     assert sorted(S.stream_latest_run_predictions(spark, root).collect()) == expected
 
 
-def test_score_boarding_stream_one_label_per_passenger(spark, sf0001):
+def test_score_boarding_stream_one_label_per_passenger(spark, sf0001, monkeypatch):
     root = _stream_root(spark, sf0001, "boarding", parts=3, seed=9)
     for name in ("manifest",):
         _land_in_parts(tables.read_table(spark, sf0001, name), root, name, 1, 1)
@@ -68,3 +87,6 @@ def test_score_boarding_stream_one_label_per_passenger(spark, sf0001):
     n = tables.boarding(spark, sf0001).select("passenger_id").distinct().count()
     assert out.count() == n == out.select("passenger_id").distinct().count()
     assert out.filter(~F.col("survived").isin(0, 1)).count() == 0
+    # A restarted stream neither fits again nor changes its predictions.
+    monkeypatch.setattr(S, "fit_models", None)
+    assert sorted(S.stream_score_boarding(spark, root).collect()) == sorted(out.collect())
