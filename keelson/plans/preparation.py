@@ -268,6 +268,43 @@ IMPUTE_AGE_RANDOM_SQL = (
 )
 
 
+def impute_age_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Missing ages filled by the least-squares plane of known training ages over fare and parch.
+
+    The fit needs means and covariances only, so one aggregation gives it.
+    """
+    both = materialize(current_passenger_records(spark, root, "age", "fare", "parch"))
+    median = exact_median(both.filter("labelled"), "fare")
+    fare = F.coalesce(nan_to_null("fare"), F.lit(median).cast("double"))
+    rows = both.select("passenger_id", "labelled", nan_to_null("age").alias("age"), fare.alias("fare"), "parch")
+    covariances = [F.covar_pop(a, b).alias(a + b) for a, b in (("fare", "fare"), ("parch", "parch"), ("fare", "parch"), ("fare", "age"), ("parch", "age"))]
+    s = rows.filter("labelled and age is not null").agg(*covariances, *[F.avg(c).alias(c) for c in ("age", "fare", "parch")]).first()
+    spread = (s["farefare"] or 0.0) * (s["parchparch"] or 0.0)
+    det = spread - (s["fareparch"] or 0.0) ** 2
+    if det <= 1e-12 * spread:
+        raise ValueError("known ages do not determine a plane over fare and parch")
+    by_fare = (s["fareage"] * s["parchparch"] - s["parchage"] * s["fareparch"]) / det
+    by_parch = (s["parchage"] * s["farefare"] - s["fareage"] * s["fareparch"]) / det
+    base = s["age"] - by_fare * s["fare"] - by_parch * s["parch"]
+    plane = F.lit(base) + F.lit(by_fare) * F.col("fare") + F.lit(by_parch) * F.col("parch")
+    return rows.select("passenger_id", "labelled", F.coalesce("age", plane).alias("age"), F.isnull("age").alias("filled"))
+
+
+IMPUTE_AGE_REGRESSION_SQL = f"""WITH {CURRENT_BOTH_CTE},
+v AS (
+  SELECT passenger_id, labelled, CASE WHEN NOT isnan(age) THEN age END AS age, parch::DOUBLE AS p,
+         COALESCE(CASE WHEN NOT isnan(fare) THEN fare END,
+                  (SELECT median(fare) FROM cur WHERE NOT isnan(fare))) AS f FROM pax
+),
+s AS (
+  SELECT var_pop(f) AS ff, var_pop(p) AS pp, covar_pop(f, p) AS fp, covar_pop(f, age) AS fa, covar_pop(p, age) AS pa,
+         avg(age) AS ma, avg(f) AS mf, avg(p) AS mp FROM v WHERE labelled AND age IS NOT NULL
+),
+c AS (SELECT (fa * pp - pa * fp) / (ff * pp - fp * fp) AS b, (pa * ff - fa * fp) / (ff * pp - fp * fp) AS c, * FROM s)
+SELECT passenger_id, labelled, COALESCE(age, ma + b * (f - mf) + c * (p - mp)) AS age, age IS NULL AS filled
+FROM v, c"""
+
+
 def impute_fare_by_class(spark: SparkSession, root: str) -> DataFrame:
     """Missing and zero fares replaced by the class median of valid training fares."""
     both = materialize(current_passenger_records(spark, root, "pclass", "fare"))

@@ -6,22 +6,28 @@ where named), reduces it to current records and runs one aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions import clean_lower, clean_upper, known, nan_to_null, title_token
 from keelson.operators import profile
 from keelson.operators.binning import quantile_bins, width_bins
-from keelson.operators.impute import fill_missing, impute_median, impute_random
+from keelson.operators.impute import RandomFill, fill_missing, impute_median, impute_random
 from keelson.operators.records import current_records
 from keelson.operators.stats import exact_median
-from keelson.operators.text import consolidate
+from keelson.operators.text import consolidate, sex_code
 from keelson.plans.common import (
     CONSOLIDATED_TITLE_EXPR,
+    CURRENT_BOTH_CTE,
     CURRENT_MANIFEST_CTE,
     RAW_TITLE_EXPR,
+    TITLE_CODE_EXPR,
+    current_boarding_records,
     current_manifest_records,
 )
+from keelson.plans.features import FEATURES, SCORE_COLUMNS, TRAIN_COLUMNS, Preparation, prepare_score, prepare_train
 from keelson.sources import tables
 from keelson.sources.store import job_table_path, materialize, write_table
 
@@ -359,3 +365,92 @@ def ticket_group_survival(spark: SparkSession, root: str) -> DataFrame:
 TICKET_GROUP_SURVIVAL_SQL = f"""WITH {CURRENT_MANIFEST_CTE}
 SELECT ticket, count(*) AS passengers, avg(survived) AS rate
 FROM cur WHERE ticket IS NOT NULL GROUP BY ticket HAVING count(*) > 1"""
+
+
+CORRELATED = ["age", "fare", "parch", "pclass", "sex", "sibsp", "survived"]
+
+
+def attribute_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of every two numeric attributes, over the records that know both.
+
+    One pass over the records; a pair with a constant attribute has no correlation.
+    """
+    cur = current_manifest_records(spark, root, *CORRELATED)
+    numbers = cur.select(
+        *[nan_to_null(c).alias(c) if c in ("age", "fare") else F.col(c) for c in CORRELATED if c != "sex"],
+        sex_code("sex").alias("sex"),
+    )
+    pairs = list(combinations(CORRELATED, 2))
+    sums = []
+    for a, b in pairs:
+        x, y = (F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.col(c)).cast("double") for c in (a, b))
+        sums.append(
+            F.struct(
+                F.count(x).alias("rows"),
+                F.covar_pop(x, y).alias("together"),
+                (F.stddev_pop(x) * F.stddev_pop(y)).alias("spread"),
+            ).alias(f"{a}_{b}")
+        )
+    found = [F.struct(F.lit(a).alias("attribute_a"), F.lit(b).alias("attribute_b"), F.col(f"{a}_{b}").alias("s")) for a, b in pairs]
+    correlation = F.when(F.col("p.s.spread") > 0, F.col("p.s.together") / F.col("p.s.spread")).alias("correlation")
+    return numbers.agg(*sums).select(F.explode(F.array(*found)).alias("p")).select(
+        "p.attribute_a", "p.attribute_b", "p.s.rows", correlation
+    )
+
+
+ATTRIBUTE_CORRELATIONS_SQL = f"""WITH {CURRENT_MANIFEST_CTE},
+v AS (
+  SELECT passenger_id, CASE WHEN NOT isnan(age) THEN age END AS age, CASE WHEN NOT isnan(fare) THEN fare END AS fare,
+         parch::DOUBLE AS parch, pclass::DOUBLE AS pclass,
+         CASE lower(trim(sex)) WHEN 'female' THEN 0.0 WHEN 'male' THEN 1.0 END::DOUBLE AS sex,
+         sibsp::DOUBLE AS sibsp, survived::DOUBLE AS survived FROM cur
+),
+long AS (UNPIVOT v ON age, fare, parch, pclass, sex, sibsp, survived INTO NAME attribute VALUE value)
+SELECT a.attribute AS attribute_a, b.attribute AS attribute_b, count(*) AS rows,
+       CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value)
+            THEN corr(a.value, b.value) END AS correlation
+FROM long a JOIN long b ON a.passenger_id = b.passenger_id AND a.attribute < b.attribute
+GROUP BY 1, 2"""
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How often each feature code occurs in training and in scoring records, gaps included."""
+    unfilled = Preparation(None, RandomFill(None, None, None, None, 0), None)
+    train = prepare_train(current_manifest_records(spark, root, *TRAIN_COLUMNS), unfilled)
+    both = train.unionByName(prepare_score(current_boarding_records(spark, root, *SCORE_COLUMNS), unfilled))
+    codes = [F.struct(F.lit(c).alias("feature"), F.coalesce(F.col(c).cast("string"), F.lit("missing")).alias("code")) for c in FEATURES]
+    counts = both.select("labelled", F.explode(F.array(*codes)).alias("c")).groupBy("c.feature", "c.code").agg(
+        F.count_if("labelled").alias("training_rows"), F.count_if(~F.col("labelled")).alias("scoring_rows")
+    )
+
+    def share(rows: str) -> Column:
+        # Every record has one code per feature, so a feature's rows are the table's.
+        return F.try_divide(F.col(rows), F.sum(rows).over(Window.partitionBy("feature")))
+
+    return counts.withColumn("training_share", share("training_rows")).withColumn("scoring_share", share("scoring_rows"))
+
+
+FEATURE_DRIFT_SQL = f"""WITH {CURRENT_BOTH_CTE},
+v AS (
+  SELECT labelled, pclass, name, sex, embarked, sibsp + parch AS relatives,
+         CASE WHEN NOT isnan(age) THEN trunc(age) END AS a, CASE WHEN NOT isnan(fare) THEN fare END AS f FROM pax
+),
+codes AS (
+  SELECT labelled, unnest([
+    {{'feature': 'pclass', 'code': pclass::INTEGER}},
+    {{'feature': 'sex', 'code': CASE lower(trim(sex)) WHEN 'female' THEN 0 WHEN 'male' THEN 1 END}},
+    {{'feature': 'age', 'code': CASE WHEN a <= 16 THEN 0 WHEN a <= 32 THEN 1 WHEN a <= 48 THEN 2
+                                   WHEN a <= 64 THEN 3 WHEN a > 64 THEN 4 END}},
+    {{'feature': 'fare', 'code': CASE WHEN f <= 7.925 THEN 0 WHEN f <= 14.5 THEN 1 WHEN f <= 31.275 THEN 2
+                                    WHEN f > 31.275 THEN 3 END}},
+    {{'feature': 'embarked', 'code': CASE COALESCE(upper(trim(embarked)), 'C') WHEN 'S' THEN 0 WHEN 'Q' THEN 1
+                                        WHEN 'C' THEN 2 END}},
+    {{'feature': 'is_alone', 'code': CASE WHEN relatives = 0 THEN 1 ELSE 0 END}},
+    {{'feature': 'title', 'code': COALESCE({TITLE_CODE_EXPR}, 0)}}
+  ]) AS c FROM v
+)
+SELECT c.feature AS feature, COALESCE(c.code::VARCHAR, 'missing') AS code,
+       count(*) FILTER (WHERE labelled) AS training_rows, count(*) FILTER (WHERE NOT labelled) AS scoring_rows,
+       training_rows / (SELECT nullif(count(*), 0) FROM cur) AS training_share,
+       scoring_rows / (SELECT nullif(count(*), 0) FROM curb) AS scoring_share
+FROM codes GROUP BY 1, 2"""

@@ -196,3 +196,40 @@ EXPORT_SUBMISSION_SQL = """WITH s AS (
   QUALIFY row_number() OVER (PARTITION BY passenger_id ORDER BY submitted_at DESC) = 1
 )
 SELECT passenger_id AS PassengerId, survived AS Survived FROM s WHERE survived IN (0, 1)"""
+
+
+def run_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How alike the valid predictions of each two runs are, over the passengers they share.
+
+    Passengers with the same predictions in the same runs are counted together
+    first, so runs are paired once per such pattern and not once per passenger.
+    """
+    eff = P.effective_predictions(tables.submissions(spark, root)).filter(P.valid_label("survived"))
+    votes = F.sort_array(F.collect_list(F.struct("run_id", "survived"))).alias("votes")
+    patterns = eff.groupBy("passenger_id").agg(votes).groupBy("votes").agg(F.count("*").alias("n"))
+    pairs = (
+        patterns.select("n", "votes", F.explode("votes").alias("a"))
+        .select("n", "a", F.explode(F.filter("votes", lambda v: v["run_id"] > F.col("a.run_id"))).alias("b"))
+        .groupBy(F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b"))
+        .agg(
+            F.sum("n").alias("rows"),
+            F.sum(F.when(F.col("a.survived") == F.col("b.survived"), F.col("n")).otherwise(0)).alias("equal"),
+            F.sum(F.col("n") * F.col("a.survived")).cast("double").alias("a"),
+            F.sum(F.col("n") * F.col("b.survived")).cast("double").alias("b"),
+            F.sum(F.col("n") * F.col("a.survived") * F.col("b.survived")).alias("both"),
+        )
+    )
+    n, a, b = F.col("rows"), F.col("a"), F.col("b")
+    spread = F.sqrt(a * (n - a)) * F.sqrt(b * (n - b))
+    correlation = F.when(spread > 0, (n * F.col("both") - a * b) / spread).alias("correlation")
+    return pairs.select("run_a", "run_b", "rows", (F.col("equal") / n).alias("agreement"), correlation)
+
+
+RUN_AGREEMENT_SQL = f"""WITH {EFFECTIVE_CTE},
+v AS (SELECT run_id, passenger_id, survived FROM eff WHERE survived IN (0, 1))
+SELECT a.run_id AS run_a, b.run_id AS run_b, count(*) AS rows,
+       avg(CASE WHEN a.survived = b.survived THEN 1.0 ELSE 0.0 END) AS agreement,
+       CASE WHEN min(a.survived) < max(a.survived) AND min(b.survived) < max(b.survived)
+            THEN corr(a.survived, b.survived) END AS correlation
+FROM v a JOIN v b ON a.passenger_id = b.passenger_id AND a.run_id < b.run_id
+GROUP BY 1, 2"""
