@@ -17,7 +17,8 @@
 7. What is then still apart is compared in full: all classes of a bucket outside
    its largest component with all its classes, block by block, by signatures of 256
    minima, and each is paired with the most similar ones that it is not connected to.
-   This goes on until it finds no new link.
+   Each pass takes four times as many of them as the one before, until a pass had room for all:
+   then every likely link between different components was tested.
 """
 
 from __future__ import annotations
@@ -38,7 +39,8 @@ from keelson.sources.store import materialize
 
 BANDS, BAND_ROWS, LANE_BITS = 25, 5, 4
 MINIMA = BANDS * BAND_ROWS
-# How far to look to either side, and how many partners to take there.
+# How far to look to either side, and how many partners to take there. Full
+# comparison starts with as many and takes more in each pass.
 REACH, PARTNERS = 10, 3
 # How far an estimate may fall below the threshold before a pair is given up:
 # five standard errors of 125 lanes.
@@ -165,11 +167,14 @@ def _full_signatures(width: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd
         yield pd.DataFrame({"node": batch["node"], "lanes": lanes})
 
 
-def _likely_links(percent: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each class of a block with its most similar ones of another block that are unconnected and likely linked."""
+def _likely_links(percent: int, partners: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each class of a block with its most similar ones of another block that are unconnected and likely linked.
+
+    ``more`` tells that the class has further ones there, beyond the first ``partners``.
+    """
     most_differing = FULL_MINIMA * (1 - 2.0**-LANE_BITS) * (1 - percent / 100 + FULL_MARGIN)
     for batch in batches:
-        found = [np.empty((0, 2), np.int64)]
+        found = [np.empty((0, 3), np.int64)]
         for left, right in zip(batch["rest"], batch["members"], strict=True):
             rest, members = (np.asarray(x, np.int64).reshape(-1, 3 + FULL_MINIMA // 16) for x in (left, right))
             for one in rest:
@@ -179,10 +184,11 @@ def _likely_links(percent: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.
                 x |= (x >> 2) & 0x3333333333333333
                 x |= x >> 1
                 differing = np.bitwise_count(x & 0x1111111111111111).sum(axis=1)
-                best = np.argsort(differing, kind="stable")[:PARTNERS]
-                best = best[differing[best] <= most_differing]
-                found.append(np.sort(np.stack([np.full(len(best), one[0]), others[best, 0]], axis=1)))
-        yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+                likely = np.flatnonzero(differing <= most_differing)
+                best = others[likely[np.argsort(differing[likely], kind="stable")[:partners]], 0]
+                more = np.full(len(best), len(likely) > partners)
+                found.append(np.stack([np.minimum(best, one[0]), np.maximum(best, one[0]), more], axis=1))
+        yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b", "more"]).astype({"more": bool})
 
 
 def _of_mixed_buckets(labelled: DataFrame) -> DataFrame:
@@ -197,7 +203,7 @@ def _of_mixed_buckets(labelled: DataFrame) -> DataFrame:
     return labelled.join(mixed.filter("parts > 1"), "band")
 
 
-def _unconnected_pairs(members: DataFrame, percent: int) -> DataFrame:
+def _unconnected_pairs(members: DataFrame, percent: int, partners: int) -> DataFrame:
     """The likeliest links inside mixed buckets between classes of different components."""
 
     def blocks(rows: DataFrame, count: Column, name: str) -> DataFrame:
@@ -207,7 +213,7 @@ def _unconnected_pairs(members: DataFrame, percent: int) -> DataFrame:
 
     rest = blocks(members.filter("component <> largest"), F.col("n") - F.col("most"), "rest")
     pairs = rest.join(blocks(members, F.col("n"), "members"), "band").select("rest", "members")
-    return map_batches(pairs, partial(_likely_links, percent), "a long, b long")
+    return map_batches(pairs, partial(_likely_links, percent, partners), "a long, b long, more boolean")
 
 
 def link_near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
@@ -266,12 +272,15 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) ->
             "node long, lanes array<long>",
         )
     )
-    while True:
-        found = confirmed(_unconnected_pairs(_of_mixed_buckets(labelled(apart)).join(signed, "node"), percent))
-        if found.isEmpty():
-            break
-        links = links.union(found)
-        components = connected_components(links)
+    partners, more = PARTNERS, True
+    while more:
+        likely = _unconnected_pairs(_of_mixed_buckets(labelled(apart)).join(signed, "node"), percent, partners)
+        likely = compact(likely.groupBy("a", "b").agg(F.max("more").alias("more")))
+        found = confirmed(likely.select("a", "b"))
+        if not found.isEmpty():
+            links = links.union(found)
+            components = connected_components(links)
+        partners, more = 4 * partners, not likely.filter("more").isEmpty()
     of_class = classes.select("digest", "node").join(components, "node", "left")
     component = F.coalesce("component", "node", "doc_id")
     return rows.join(of_class, "digest", "left").select(

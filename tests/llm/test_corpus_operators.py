@@ -61,6 +61,28 @@ def test_near_duplicates_match_brute_force(spark, texts):
     }
 
 
+def test_near_duplicates_find_a_link_among_many_that_just_fail(spark):
+    """In each family two texts share 85.1%, and each of them 84.6% with 40 others."""
+    rng = random.Random(8)
+
+    def edited(words, places):
+        return " ".join(f"new{rng.randrange(10**9)}" if i in places else w for i, w in enumerate(words))
+
+    others = [i for i in range(10, 355, 5) if all(abs(i - p) >= 5 for p in (60, 64, 160, 210, 260, 310))]
+    copies = []
+    for _ in range(8):
+        words = _prose(rng, 364, 10**6).split()
+        copies += [edited(words, {60, 160, 260}), edited(words, {64, 210, 310})]
+        copies += [edited(words, set(rng.sample(others, 3))) for _ in range(40)]
+    sets = [shingle_set(t.encode()) for t in copies]
+    for at in range(0, len(sets), 42):
+        assert similar(sets[at], sets[at + 1], 85)
+        assert not any(similar(a, b, 85) for a in sets[at : at + 2] for b in sets[at + 2 : at + 42])
+    component = {r.doc_id: r.component_id for r in link_near_duplicates(_docs(spark, copies)).collect()}
+    pairs = range(1, len(copies), 42)
+    assert [(component[i], component[i + 1]) for i in pairs] == [(i, i) for i in pairs]
+
+
 def test_repeated_passages_match_brute_force(spark, texts):
     width = 35
     split = [re.findall(r"[^\x20\x09-\x0D]+", t) for t in texts]
