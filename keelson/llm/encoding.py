@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from keelson.llm.arrow import map_arrow, plus, values, with_columns
 from keelson.llm.tokenizer import SAFE_CUT, Tokenizer
 
+END_OF_TEXT = "<|endoftext|>"
 MEAN_CHUNK_BYTES = 512
 # Ids kept by one worker, some 100 MB with their texts.
 REMEMBERED_IDS = 16_000_000
@@ -81,9 +82,7 @@ class ChunkEncoder:
         return [*out, self.tokenizer.encode(open_end)]
 
     def encode(self, text: str) -> np.ndarray:
-        out = []
-        for i, part in enumerate(self.tokenizer.parts(text)):
-            out += [np.array([self.tokenizer.special[part]], np.uint32)] if i % 2 else self._plain(part) if part else []
+        out = self.tokenizer.encode_parts(text, self._plain)
         return np.concatenate(out) if out else np.empty(0, np.uint32)
 
 
@@ -108,6 +107,26 @@ def encode_texts(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     return map_arrow(docs, partial(_encode, vocabulary), plus(docs, "tokens array<int>"))
 
 
+def _encode_packed(vocabulary: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tokenizer = Tokenizer(vocabulary)
+    end = [tokenizer.special[END_OF_TEXT]]
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            rows = batch.slice(at, 500)
+            packed = [np.concatenate([*tokenizer.encode_parts((t or b"").decode()), end]).astype("<u2").tobytes() for t in values(rows)]
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(packed, pa.binary())], names=["doc_id", "tokens"])
+
+
+def encode_packed(docs: DataFrame, vocabulary: bytes) -> DataFrame:
+    """``doc_id`` and, as little-endian integers of two bytes in ``tokens``, the ids of ``text`` and of the end of a text.
+
+    The ids are those of ``encode_texts``. A text has at most one id for each of its bytes.
+    """
+    if max(Tokenizer(vocabulary).bytes_of) >= 2**16 - 1:
+        raise ValueError("the vocabulary has ids that don't fit into two bytes")
+    return map_arrow(docs.select("doc_id", "text"), partial(_encode_packed, vocabulary), "doc_id long, tokens binary")
+
+
 def _decode(vocabulary: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     decode = Tokenizer(vocabulary).decode
     for batch in batches:

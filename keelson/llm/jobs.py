@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm.compression_bands import judge_compression
 from keelson.llm.decontamination import build_index, find_passages
-from keelson.llm.encoding import decode_tokens, encode_texts
+from keelson.llm.encoding import decode_tokens, encode_packed, encode_texts
 from keelson.llm.language_id import fit_languages, identify_languages
 from keelson.llm.main_text import extract_main_text
 from keelson.llm.near_duplicates import link_near_duplicates
@@ -46,13 +46,13 @@ def compression_bands(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def training_order(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document as byte tokens in shards of random order, and the slot of each sequence.
+    """Every document as token ids in shards of random order, and the slot of each sequence.
 
-    Byte tokens are the UTF-8 bytes themselves; the value 255, which no text has, ends a document and fills up.
+    The id of ``<|endoftext|>`` ends a document.
     """
-    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    tokens = _table(spark, tables, "documents").select("doc_id", F.concat(text, F.lit(b"\xff")).alias("tokens"))
-    return write_training_order(tokens, ORDER_KEY, token_bytes=1)
+    docs = _table(spark, tables, "documents")
+    most = 2 * (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1)
+    return write_training_order(encode_packed(docs, vocabulary()), ORDER_KEY, sizes=docs.select("doc_id", most.alias("n_bytes")))
 
 
 def language_id(spark: SparkSession, tables: str) -> DataFrame:

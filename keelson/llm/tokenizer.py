@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import tiktoken
@@ -51,6 +51,14 @@ class Tokenizer:
         """A text cut around special tokens; these have the odd places."""
         return self._specials.split(text) if self._specials else [text]
 
+    def encode_parts(self, text: str, plain: Callable[[str], list[np.ndarray]] | None = None) -> list[np.ndarray]:
+        """Ids of any text, in pieces; ``plain`` encodes what holds no special token."""
+        plain = plain or (lambda part: [self.encode(part)])
+        out = []
+        for i, part in enumerate(self.parts(text)):
+            out += [np.array([self.special[part]], np.uint32)] if i % 2 else plain(part) if part else []
+        return out
+
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ids; bytes that are no valid UTF-8 become U+FFFD."""
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")

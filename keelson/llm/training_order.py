@@ -115,19 +115,22 @@ def _write_shard(stride: int, folder: str, packets: pa.Table) -> pa.Table:
     )
 
 
-def write_training_order(sequences: DataFrame, key: int, token_bytes: int = 2, length: int = SEQUENCE_TOKENS, folder: str | None = None) -> DataFrame:
+def write_training_order(
+    sequences: DataFrame, key: int, token_bytes: int = 2, length: int = SEQUENCE_TOKENS, folder: str | None = None, sizes: DataFrame | None = None
+) -> DataFrame:
     """Write documents' tokens as shards in training order and say where each sequence lies.
 
     ``sequences`` has ``doc_id`` and ``tokens``, the little-endian token ids of ``token_bytes`` bytes each. A
     document is cut into sequences of ``length`` tokens, the last one filled up with the greatest id. Returns ``slot``
     (0 to the number of sequences less one), ``shard`` (URI), ``offset`` in bytes, ``doc_id``, ``part`` and
     ``n_tokens``. Documents without tokens have no sequence. Repeated rows are each written. ``folder`` is shared
-    by all executors and defaults to a new one in the checkpoint folder.
+    by all executors and defaults to a new one in the checkpoint folder. ``sizes`` (``doc_id``, ``n_bytes``) says
+    how many bytes the tokens of each document have at most; with it, tokens that are costly to make are made only once.
     """
     spark, stride = sequences.sparkSession, length * token_bytes
     folder = folder or f"{checkpoint_root(spark)}/training-order-{uuid.uuid4().hex}"
-    n_bytes = F.octet_length("tokens")
-    found = sequences.agg(F.min("doc_id"), F.max("doc_id"), F.max(n_bytes), F.sum(n_bytes)).first()
+    sizes = sizes or sequences.select("doc_id", F.octet_length("tokens").alias("n_bytes"))
+    found = sizes.agg(F.min("doc_id"), F.max("doc_id"), F.max("n_bytes"), F.sum("n_bytes")).first()
     least, most = found[0] or 0, found[1] or 0
     parts = max(1, ceil((found[2] or 0) / stride))
     size = (most - least + 1) * parts

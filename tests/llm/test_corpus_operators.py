@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from keelson.llm import jobs
 from keelson.llm import training_order as order
 from keelson.llm import web_archives as archives
 from keelson.llm.compression_bands import judge_compression
@@ -159,6 +160,17 @@ def test_compression_bands_keep_prose_only(spark):
     assert rows[4].n_dup_lines == 20 and rows[4].n_repeat_words == 480 and rows[4].base_failed
 
 
+def test_training_order_of_documents_holds_their_token_ids(spark, sf0001):
+    rows = sorted((r for r in jobs.training_order(spark, sf0001).collect() if r.doc_id is not None), key=lambda r: (r.doc_id, r.part))
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").filter("doc_id is not null").select("doc_id", "text").collect()
+    encoder, once = ChunkEncoder(vocabulary()), Counter(d.doc_id for d in docs)
+    expected = {d.doc_id: [*encoder.encode(d.text or "").tolist(), 50256] for d in docs if once[d.doc_id] == 1}
+    found: dict = {}
+    for r in rows:
+        found.setdefault(r.doc_id, []).extend(order.read_sequences(r.shard, r.offset, 1)[0][: r.n_tokens].tolist())
+    assert expected and {i: found[i] for i in expected} == expected
+
+
 def test_training_order_is_a_permutation_and_reads_back(spark, texts):
     for n in (1, 2, 5, 1000):
         assert sorted(order.permute(np.arange(n), n, 9).tolist()) == list(range(n))
