@@ -21,8 +21,18 @@ from keelson.llm.arrow import map_arrow, values
 from keelson.llm.text import covered
 
 CHUNK_BYTES = 4096
-# Up to so many bytes: least and greatest ratio of original to compressed size.
-BANDS = ((256, 0.75, 4.0), (1024, 1.05, 5.0), (4096, 1.25, 6.0), (16384, 1.4, 7.0), (float("inf"), 1.5, 8.0))
+# Up to so many bytes: least and greatest ratio of original to compressed size. Base64
+# has 1.29 at 2 KB and 1.31 to 1.33 from 4 KB on. The lowest ratios of program messages in some
+# 80 languages are 1.47 at 2 KB (Chinese), 1.76 at 4 KB (Polish) and 2.1 at 16 KB (Chinese).
+BANDS = (
+    (256, 0.75, 4.0),
+    (1024, 1.05, 5.0),
+    (2047, 1.25, 6.0),
+    (CHUNK_BYTES - 1, 1.4, 6.0),
+    (CHUNK_BYTES, 1.6, 6.0),
+    (16384, 1.7, 7.0),
+    (float("inf"), 1.75, 8.0),
+)
 # Of a text's chunks, at most this share may lie outside their band.
 BAD_CHUNKS = 0.25
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import io
 import os
@@ -160,6 +161,18 @@ def test_compression_bands_keep_prose_only(spark):
     assert rows[4].n_dup_lines == 20 and rows[4].n_repeat_words == 480 and rows[4].base_failed
 
 
+def test_compression_bands_reject_half_base64(spark):
+    """Texts and random bytes are made up for the test."""
+    rng = random.Random(2)
+    words = ["".join(rng.choice("eeetaoinshrdlu") for _ in range(rng.randrange(2, 9))) for _ in range(900)]
+    prose = "\n".join(" ".join(words[int(900 * rng.random() ** 2)] for _ in range(12)) for _ in range(400))
+    junk = base64.encodebytes(rng.randbytes(20_000)).decode()
+    texts = [prose[:4096], prose[:8192], prose[:20_000], prose[:4096] + junk[:4096], prose[:10_000] + junk[:10_000], junk[:4096]]
+    rows = {r.doc_id: r for r in judge_compression(_docs(spark, texts)).collect()}
+    assert not any(rows[i].base_failed for i in range(1, 7))
+    assert [rows[i].kept for i in range(1, 7)] == [True, True, True, False, False, False]
+
+
 def test_training_order_of_documents_holds_their_token_ids(spark, sf0001):
     rows = sorted((r for r in jobs.training_order(spark, sf0001).collect() if r.doc_id is not None), key=lambda r: (r.doc_id, r.part))
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").filter("doc_id is not null").select("doc_id", "text").collect()
