@@ -47,6 +47,12 @@ def values(batch: pa.RecordBatch | pa.Table, column: str = "text") -> list[bytes
     return found.cast(pa.large_binary()).to_pylist()
 
 
+def portions(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of a few rows, so that Python objects exist for few of them at a time."""
+    for at in range(0, batch.num_rows, rows):
+        yield batch.slice(at, rows)
+
+
 def with_columns(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
     """A batch with columns added, or replaced where the name exists."""
     arrays = dict(zip(batch.schema.names, batch.columns, strict=True)) | columns

@@ -23,23 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.arrow import map_arrow, values
-from keelson.llm.text import word_hashes
+from keelson.llm.text import word_hashes, words_of
 from keelson.sources.store import materialize
 
 SEGMENT_BYTES = 16 << 20
 BLOCK_WORDS = 200_000
-# Letters and digits stay, A-Z lower-cased; every other ASCII character
-# separates words; all bytes of non-ASCII characters belong to words.
-_WORD_BYTES = bytes(
-    c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
-)
 SEGMENT = "doc_ids binary, known binary, ends binary, terms binary, counts binary, positions binary"
 
 
-def words_of(text: bytes | None) -> list[bytes]:
-    return (text or b"").translate(_WORD_BYTES).split()
-
-
 def _segment(ids: list[int | None], texts: list[bytes | None]) -> pa.RecordBatch:
     words = [words_of(t) for t in texts]
     hashes = word_hashes([w for ws in words for w in ws])

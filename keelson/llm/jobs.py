@@ -1,7 +1,7 @@
 """The text operators applied to whole tables.
 
 Every job takes the session and the folder that holds ``documents.parquet``, ``pages.parquet``,
-``benchmark.parquet`` and ``labels.parquet``.
+``benchmark.parquet``, ``labels.parquet`` and ``embeddings.parquet``.
 """
 
 from __future__ import annotations
@@ -16,12 +16,15 @@ from keelson.llm.compression_bands import judge_compression
 from keelson.llm.decontamination import build_index, find_passages
 from keelson.llm.encoding import decode_tokens, encode_packed, encode_texts
 from keelson.llm.language_id import fit_languages, identify_languages
+from keelson.llm.lexical_search import build_search_index, search_documents
+from keelson.llm.license_scan import scan_licenses
 from keelson.llm.main_text import extract_main_text
 from keelson.llm.near_duplicates import link_near_duplicates
 from keelson.llm.repeated_passages import remove_repeated_passages
 from keelson.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from keelson.llm.training_order import write_training_order
 from keelson.llm.web_archives import read_archives, write_archives
+from keelson.llm.whitening import whiten_embeddings
 
 ORDER_KEY = 20_240_229
 
@@ -132,3 +135,19 @@ def toxicity(spark: SparkSession, tables: str) -> DataFrame:
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
         F.size("spans").alias("n_spans"),
     )
+
+
+def licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """Licences named or copied in every document."""
+    found = scan_licenses(_table(spark, tables, "documents"))
+    return found.withColumns({"base_labels": F.array_join("base_labels", ","), "labels": F.array_join("labels", ",")}).drop("spans")
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding on the four leading principal directions, each with variance one."""
+    return whiten_embeddings(_table(spark, tables, "embeddings"))
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents closest to each benchmark item in words."""
+    return search_documents(build_search_index(_table(spark, tables, "documents")), _table(spark, tables, "benchmark"))

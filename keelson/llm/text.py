@@ -21,6 +21,16 @@ from keelson.session import ship_package
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _SHIFT = np.uint64(32)
+# Letters and digits stay, A-Z lower-cased; every other ASCII character
+# separates words; all bytes of non-ASCII characters belong to words.
+_WORD_BYTES = bytes(
+    c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
+)
+
+
+def words_of(text: bytes | None) -> list[bytes]:
+    """Lower-cased words of letters, digits and characters beyond ASCII."""
+    return (text or b"").translate(_WORD_BYTES).split()
 
 
 def map_batches(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
