@@ -120,9 +120,7 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, tables: str) -> ToxicityModel:
     """The toxicity model learned from four fifths of the labelled documents."""
-    labels = _table(spark, tables, "labels").filter("toxic is not null").select("doc_id", "toxic")
-    docs = _table(spark, tables, "documents").select("doc_id", "text")
-    return fit_toxicity(docs.join(labels, "doc_id").filter(_bucket(5) != 0))
+    return fit_toxicity(_table(spark, tables, "documents"), _table(spark, tables, "labels").filter(_bucket(5) != 0))
 
 
 def toxicity(spark: SparkSession, tables: str) -> DataFrame:

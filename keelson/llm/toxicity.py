@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.arrow import map_arrow, plus, with_columns
+from keelson.llm.stored import stored
 
-# The fit takes about so many documents of each label, chosen by hash, and at most so many signs.
+# The fit takes about so many documents of each label, chosen by their id, and at most so many signs.
 DOCUMENTS_PER_LABEL = 3_000
 MAX_SIGNS = 20_000
 BEGINNINGS = (4, 5)
@@ -225,18 +226,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_arrow(docs, partial(_read, model), plus(docs, f"greatest double, expected double, score double, spans {SPANS}"))
 
 
-def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1); rows where either is null are not used.
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``: 0 or 1).
 
+    The fit is bounded: about ``DOCUMENTS_PER_LABEL`` documents of each label, the ``MAX_SIGNS`` signs in most
+    toxic ones, and ``SEGMENTS`` pieces of ``SEGMENT`` tokens for the field. Documents are chosen by a hash of their id
+    before any text is read, and only theirs are stored for the passes of the fit. Rows where id, text or label is null are not used.
     Without both labels the model finds no sign and gives every text the same low score.
     """
-    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).filter("text is not null and toxic in (0, 1)")
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1)").distinct()
+    readable = docs.filter("text is not null").select("doc_id")
+    rows = known.join(readable, "doc_id", "left_semi")
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel()
-    place = F.xxhash64("text", F.lit(7)) / 2.0**64 + 0.5
+    place = F.xxhash64("doc_id", F.lit(7)) / 2.0**64 + 0.5
     shares = {label: min(1.0, DOCUMENTS_PER_LABEL / n) for label, n in sizes.items()}
-    sample = rows.filter(place <= F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0]))
+    chosen = rows.filter(place <= F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0]))
+    texts = docs.select("doc_id", "text").filter("text is not null")
+    sample = stored(texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "toxicity-sample")
     taken = {label: max(1.0, shares[label] * n) for label, n in sizes.items()}
     ratio = (F.col("toxic") + 0.5) / taken[1] / ((F.col("clean") + 0.5) / taken[0])
     both, even = F.col("toxic") + F.col("clean"), taken[1] / (taken[0] + taken[1])

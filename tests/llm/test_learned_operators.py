@@ -48,12 +48,12 @@ def insults(spark):
 
 
 def test_toxic_spans_and_unseen_endings(spark, insults):
-    model = fit_toxicity(insults)
+    model = fit_toxicity(insults, insults)
     docs = spark.createDataFrame([(1, "alas Grubbers, blot"), (2, "alas blot"), (3, None), (4, "")], "doc_id long, text string")
     got = {r.doc_id: r for r in score_toxicity(docs, model).collect()}
     assert [(s.start, s.stop) for s in got[1].spans] == [(5, 13)]
     assert got[1].score > 0.5 > got[2].score == got[3].score == got[4].score
-    clean = score_toxicity(docs, fit_toxicity(insults.filter("toxic = 0"))).collect()
+    clean = score_toxicity(docs, fit_toxicity(insults, insults.filter("toxic = 0"))).collect()
     assert all(r.score < 0.5 for r in clean)
 
 
