@@ -2,7 +2,8 @@
 
 A rolling hash over the last eight bytes decides where a text is cut, so a passage
 gives the same chunks in whatever document and at whatever place it stands. A
-chunk is encoded once and its ids are kept for the next document that holds it.
+chunk is encoded once and its ids are kept for the next document that holds it, over
+all tasks that a worker process runs.
 
 Ids of separate chunks don't simply add up: a word may span the cut. Each join is
 repaired: the text from the last place before the cut where every encoding must start anew
@@ -13,13 +14,13 @@ the repair goes on into the next one until both ends agree.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from keelson.llm.arrow import map_arrow, plus, values, with_columns
+from keelson.llm.arrow import map_arrow, plus, portions, values, with_columns
 from keelson.llm.tokenizer import SAFE_CUT, Tokenizer
 
 END_OF_TEXT = "<|endoftext|>"
@@ -86,11 +87,16 @@ class ChunkEncoder:
         return np.concatenate(out) if out else np.empty(0, np.uint32)
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: bytes) -> ChunkEncoder:
+    """The encoder of this process, with the chunks that it knows from earlier tasks."""
+    return ChunkEncoder(vocabulary)
+
+
 def _encode(vocabulary: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder = ChunkEncoder(vocabulary)
+    encoder = _encoder(vocabulary)
     for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            rows = batch.slice(at, 500)
+        for rows in portions(batch):
             ids = [encoder.encode((t or b"").decode()) for t in values(rows)]
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield with_columns(rows, tokens=pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).view(np.int32))))
@@ -111,8 +117,7 @@ def _encode_packed(vocabulary: bytes, batches: Iterator[pa.RecordBatch]) -> Iter
     tokenizer = Tokenizer(vocabulary)
     end = [tokenizer.special[END_OF_TEXT]]
     for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            rows = batch.slice(at, 500)
+        for rows in portions(batch):
             packed = [np.concatenate([*tokenizer.encode_parts((t or b"").decode()), end]).astype("<u2").tobytes() for t in values(rows)]
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(packed, pa.binary())], names=["doc_id", "tokens"])
 
@@ -128,9 +133,10 @@ def encode_packed(docs: DataFrame, vocabulary: bytes) -> DataFrame:
 
 
 def _decode(vocabulary: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decode = Tokenizer(vocabulary).decode
+    decode = _encoder(vocabulary).tokenizer.decode
     for batch in batches:
-        yield with_columns(batch, decoded=pa.array([decode(ids or ()) for ids in batch.column("tokens").to_pylist()], pa.string()))
+        for rows in portions(batch):
+            yield with_columns(rows, decoded=pa.array([decode(ids or ()) for ids in rows.column("tokens").to_pylist()], pa.string()))
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: bytes) -> DataFrame:

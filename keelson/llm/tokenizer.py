@@ -14,6 +14,8 @@ _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # A single space between two characters that are no white space always starts a
 # piece, whatever stands before or after, so texts may be cut there freely.
 SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
+# White space in runs so long that the regular expression above would give up on them.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def _byte_letters() -> dict[str, int]:
@@ -44,8 +46,18 @@ class Tokenizer:
         self.bytes_of = {i: b for b, i in ranks.items()} | {i: t.encode() for t, i in self.special.items()}
 
     def encode(self, text: str) -> np.ndarray:
-        """Ids of a text that holds no special token."""
-        return np.array(self._bpe.encode_ordinary(text), np.uint32)
+        """Ids of a text that holds no special token.
+
+        A run of white space is one piece, less its last character if more text follows. Very long
+        runs are taken out here and merged directly.
+        """
+        ids, at = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            stop = run.end() - (run.end() < len(text))
+            ids += self._bpe.encode_ordinary(text[at : run.start()])
+            ids += self._bpe._encode_single_piece(text[run.start() : stop])
+            at = stop
+        return np.array(ids + self._bpe.encode_ordinary(text[at:] if at else text), np.uint32)
 
     def parts(self, text: str) -> list[str]:
         """A text cut around special tokens; these have the odd places."""
