@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions import nan_to_null, right_closed_code
-from keelson.operators.stats import exact_quantiles
+from keelson.operators.quantiles import exact_quantiles
 
 # Fixed thresholds of the passenger recipe: age (after truncation) and fare.
 AGE_EDGES = (16.0, 32.0, 48.0, 64.0)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from keelson.functions import known, nan_to_null, portable_hash
 from keelson.operators.joins import attach_group_values
-from keelson.operators.stats import Spread, exact_median, group_median, spread
+from keelson.operators.quantiles import exact_median, group_median
+from keelson.operators.stats import Spread, spread
 
 
 def fill_missing(c: str, value) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from keelson.functions import known, nan_to_null
 from keelson.operators.binning import Bins
-from keelson.operators.stats import exact_quantiles, group_median
+from keelson.operators.quantiles import exact_quantiles, group_median
 
 
 def target_rate(df: DataFrame, by: str | Column, label: str, name: str | None = None) -> DataFrame:
@@ -111,7 +111,7 @@ def column_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     NULL and NaN are missing. One aggregate pass covers the moments of all
     columns; each exact median comes from
-    :func:`keelson.operators.stats.exact_quantiles`, bounded in memory
+    :func:`keelson.operators.quantiles.exact_quantiles`, bounded in memory
     whatever the number of distinct values.
     """
     medians = {c: exact_quantiles(df, c, [0.5])[0] for c in cols}
@@ -135,7 +135,7 @@ def column_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def group_stats(df: DataFrame, by: str, col: str) -> DataFrame:
     """Rows, median, max, mean and min of the known values per non-NULL group.
 
-    The exact median comes from :func:`keelson.operators.stats.group_median`,
+    The exact median comes from :func:`keelson.operators.quantiles.group_median`,
     which stays bounded per task even when one group holds most rows.
     """
     v = nan_to_null(col)

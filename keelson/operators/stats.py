@@ -1,18 +1,16 @@
 """Whole-table statistics that parameterise fills and bins.
 
 Each statistic is one aggregate pass: every partition reduces its rows to a
-small buffer, and only the buffers are shuffled. Exact quantiles use Spark's
-``percentile`` (one count per distinct value) when the distinct values are
-few, and a bounded rank selection otherwise.
+small buffer, and only the buffers are shuffled. Exact quantiles are in
+:mod:`keelson.operators.quantiles`.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions import known, nan_to_null
@@ -23,81 +21,6 @@ def known_values(c: str) -> Column:
     return nan_to_null(c)
 
 
-# Above this many distinct values, exact quantiles select ranks instead of
-# holding one count per distinct value in a single aggregation buffer.
-PERCENTILE_DISTINCT_LIMIT = 1_000_000
-# Values collected per target rank by the rank selection, at most.
-SELECTION_WINDOW = 200_000
-
-
-def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
-    """Linearly interpolated quantiles of the known values (NULL, NaN skipped).
-
-    The value at sorted position q(n-1), counted from 0, interpolated between
-    neighbours, which is what ``percentile`` computes. Columns with few
-    distinct values use ``percentile`` directly; others go through
-    :func:`select_ranks`, whose memory does not grow with the data.
-    """
-    distinct = df.agg(F.approx_count_distinct(known_values(col)).alias("d")).first()["d"]
-    if distinct > PERCENTILE_DISTINCT_LIMIT:
-        return select_ranks(df, col, probs)
-    row = df.agg(F.percentile(known_values(col), list(probs)).alias("q")).first()
-    if row is None or row["q"] is None:
-        return [None] * len(probs)
-    return [float(v) for v in row["q"]]
-
-
-def select_ranks(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
-    """Exact interpolated quantiles by rank selection, in bounded memory.
-
-    An approximate sketch brackets every target rank between two values
-    whose ranks are at most a few times eps * n away; one pass counts the
-    values below each bracket, a second collects the (value, count) pairs
-    inside the brackets, which are few by the sketch's guarantee, and the
-    exact ranks are read off them.
-    """
-    v = known_values(col)
-    n = df.agg(F.count(v)).first()[0]
-    if n == 0:
-        return [None] * len(probs)
-    eps = min(1e-3, SELECTION_WINDOW / (6.0 * n))
-    ranks = sorted({r for q in probs for r in (math.floor(q * (n - 1)), math.ceil(q * (n - 1)))})
-    pad = 3 * eps
-    lo_q = [max(0.0, r / max(n - 1, 1) - pad) for r in ranks]
-    hi_q = [min(1.0, r / max(n - 1, 1) + pad) for r in ranks]
-    vals = df.select(v.alias("_v")).filter(F.col("_v").isNotNull())
-    cuts = vals.approxQuantile("_v", lo_q + hi_q, eps)
-    lows, highs = cuts[: len(ranks)], cuts[len(ranks):]
-    below = vals.agg(*[F.count_if(F.col("_v") < F.lit(a)).alias(f"b{i}") for i, a in enumerate(lows)]).first()
-    inside = None
-    for a, b in zip(lows, highs):
-        cond = (F.col("_v") >= F.lit(a)) & (F.col("_v") <= F.lit(b))
-        inside = cond if inside is None else (inside | cond)
-    pairs = sorted(vals.filter(inside).groupBy("_v").count().collect())
-    value_at = {}
-    for i, r in enumerate(ranks):
-        seen = below[f"b{i}"]
-        for value, cnt in pairs:
-            if value < lows[i] or value > highs[i]:
-                continue
-            if seen + cnt > r:
-                value_at[r] = float(value)
-                break
-            seen += cnt
-        if r not in value_at:
-            raise RuntimeError(f"rank {r} of {col!r} fell outside its sketch bracket")
-    out = []
-    for q in probs:
-        pos = q * (n - 1)
-        a, b = value_at[math.floor(pos)], value_at[math.ceil(pos)]
-        out.append(a + (b - a) * (pos - math.floor(pos)))
-    return out
-
-
-def exact_median(df: DataFrame, col: str) -> float | None:
-    return exact_quantiles(df, col, [0.5])[0]
-
-
 @dataclass(frozen=True)
 class Spread:
     """Mean, sample deviation and counts of the known values of a column."""
@@ -133,54 +56,3 @@ def approx_quantiles(
     if row is None or row["q"] is None:
         return [None] * len(probs)
     return [float(v) for v in row["q"]]
-
-
-def group_median(df: DataFrame, by: Sequence[str], col: str, limit: int = PERCENTILE_DISTINCT_LIMIT) -> DataFrame:
-    """Exact median of the known values per group: (by..., median).
-
-    Groups with few distinct values use ``median`` (one count per distinct
-    value). When any group has more, every group's two middle ranks are
-    selected instead, all on Spark: a per-group sketch brackets them, the
-    values below each bracket are counted, and only the values inside a
-    bracket are ranked with a window, so no task holds more than a small
-    fraction of its group. An even count averages the middle pair.
-    """
-    by = list(by)
-    base = df.select(*by, known_values(col).alias("_v")).filter(F.col("_v").isNotNull())
-    distinct = base.groupBy(*by).agg(F.approx_count_distinct("_v").alias("_d"))
-    if distinct.filter(F.col("_d") > limit).limit(1).count() == 0:
-        return base.groupBy(*by).agg(F.median("_v").alias("median"))
-    eps = 1e-4
-    pad = 3 * eps
-    brackets = base.groupBy(*by).agg(
-        F.count("_v").alias("_n"),
-        F.percentile_approx("_v", [0.5 - pad, 0.5 + pad], int(1 / eps)).alias("_q"),
-    ).select(
-        *by,
-        F.col("_q")[0].alias("_lo"),
-        F.col("_q")[1].alias("_hi"),
-        F.floor((F.col("_n") - 1) / 2).alias("_r0"),
-        F.ceil((F.col("_n") - 1) / 2).alias("_r1"),
-    )
-    joined = base.join(brackets, by)
-    below = joined.groupBy(*by).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    inside = (
-        joined.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        .groupBy(*by, "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    w = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        inside.join(below, by)
-        .join(brackets.select(*by, "_r0", "_r1"), by)
-        .withColumn("_end", F.col("_below") + F.sum("_c").over(w))
-        .withColumn("_start", F.col("_end") - F.col("_c"))
-    )
-
-    def value_at(rank: str, name: str) -> DataFrame:
-        hit = (F.col("_start") <= F.col(rank)) & (F.col(rank) < F.col("_end"))
-        return ranked.filter(hit).select(*by, F.col("_v").alias(name))
-
-    return value_at("_r0", "_v0").join(value_at("_r1", "_v1"), by).select(
-        *by, ((F.col("_v0") + F.col("_v1")) / 2).alias("median")
-    )

@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from keelson.functions import known, nan_to_null, right_closed_code
 from keelson.operators.binning import AGE_EDGES, FARE_EDGES
 from keelson.operators.impute import RandomFill
-from keelson.operators.stats import Spread, exact_median
+from keelson.operators.quantiles import exact_median
+from keelson.operators.stats import Spread
 from keelson.operators.text import port_code, sex_code, title_code
 
 # Feature columns in model order.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions import known, nan_to_null
 from keelson.operators import profile
-from keelson.operators.stats import group_median
+from keelson.operators.quantiles import group_median
 from keelson.sources import tables
 
 

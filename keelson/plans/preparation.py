@@ -11,7 +11,7 @@ from keelson.operators.binning import AGE_EDGES, FARE_EDGES, quantile_bins, widt
 from keelson.operators.folds import assign_folds as add_folds
 from keelson.operators.impute import fill_missing, fit_random_fill, impute_group_median
 from keelson.operators.records import RECORD_ORDER, upsert_latest
-from keelson.operators.stats import exact_median
+from keelson.operators.quantiles import exact_median
 from keelson.operators.text import consolidate, extract_token, port_value, sex_code, title_code
 from keelson.operators.text import port_code
 from keelson.plans import features as recipe

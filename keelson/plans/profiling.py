@@ -16,7 +16,7 @@ from keelson.operators import profile
 from keelson.operators.binning import quantile_bins, width_bins
 from keelson.operators.impute import RandomFill, fill_missing, impute_median, impute_random
 from keelson.operators.records import current_records
-from keelson.operators.stats import exact_median
+from keelson.operators.quantiles import exact_median
 from keelson.operators.text import consolidate, sex_code
 from keelson.plans.common import (
     CONSOLIDATED_TITLE_EXPR,

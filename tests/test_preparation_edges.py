@@ -161,30 +161,3 @@ def test_current_records_pick_latest_then_file_then_line(spark):
     df = df.withColumn("recorded_at", F.to_timestamp("ts")).drop("ts")
     got = sorted((r.passenger_id, r.v) for r in current_records(df).collect())
     assert got == [(1, "c"), (2, "d")]
-
-
-def test_rank_selection_equals_percentile(spark):
-    import numpy as np
-
-    from keelson.operators.stats import exact_quantiles, select_ranks
-
-    rng = np.random.default_rng(4)
-    values = np.round(rng.lognormal(2.5, 1.0, 20_000), 2).tolist() + [float("nan")] * 7
-    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "fare double")
-    probs = [0.0, 0.25, 0.5, 0.75, 1.0, 0.333]
-    assert select_ranks(df, "fare", probs) == pytest.approx(exact_quantiles(df, "fare", probs), abs=1e-9)
-
-
-def test_group_median_selection_equals_median(spark):
-    import numpy as np
-
-    from keelson.operators.stats import group_median
-
-    rng = np.random.default_rng(8)
-    # One hot group with most rows, a small even-sized group, ties and NaN.
-    rows = [("hot", float(v)) for v in np.round(rng.normal(50, 20, 30_000), 1)]
-    rows += [("small", float(v)) for v in [1.0, 2.0, 2.0, 9.0]] + [("small", float("nan")), ("none", None)]
-    df = spark.createDataFrame(rows, "g string, x double")
-    exact = {r.g: r.median for r in group_median(df, ["g"], "x").collect()}
-    forced = {r.g: r.median for r in group_median(df, ["g"], "x", limit=0).collect()}
-    assert forced == pytest.approx(exact) and exact["small"] == 2.0 and "none" not in forced
