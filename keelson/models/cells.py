@@ -9,8 +9,9 @@ a table of any size shuffles at most one row per cell per partition.
 
 The bound is checked before anything is collected or broadcast: when the
 product of the per-feature distinct counts exceeds :data:`MAX_CELLS`, the
-learners switch to level-wise growth on Spark (:mod:`keelson.models.distributed`)
-and scoring predicts row by row instead of per distinct vector.
+boosted learners switch to level-wise growth on Spark (:mod:`keelson.models.distributed`)
+and scoring predicts row by row instead of per distinct vector. Forests and the linear SVM
+are fitted on Spark in any case.
 """
 
 from __future__ import annotations

@@ -1,17 +1,16 @@
-"""Tree learners for feature spaces too large to collapse into bounded cells.
+"""Boosted trees for feature spaces too large to collapse into bounded cells.
 
 When the distinct feature vectors are not provably few, the table is not
 brought to one task. Features are binned (one bin per value for up to
 ``max_bins`` values, approximate-quantile bins otherwise) and trees grow one
-level at a time: every level is one Spark pass (or a few, when many trees
-grow together and their histograms would exceed a fixed budget) in which each partition
+level at a time: every level is one Spark pass in which each partition
 routes its rows through the partial trees and accumulates statistics per
 (tree, node, feature, bin) with ``numpy.bincount``; Spark sums the partial
 histograms and the driver chooses the splits from a table whose size is set
 by the model (trees x nodes x features x bins), never by the data. A final
 pass sums the leaf statistics.
 
-Randomness that depends on a row (bootstrap counts, row sampling) is drawn
+Row sampling is drawn
 from a hash of the row's bins and label, so results do not depend on how the
 table is partitioned. Boosting keeps its running margin as a column, and
 the table is checkpointed every few rounds to cut the lineage.
@@ -33,7 +32,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.models.learners import EPS, Additive, Forest, Linear
+from keelson.models.learners import EPS, Additive
 from keelson.models.trees import (
     TreeBuilder,
     gini_score,
@@ -47,9 +46,6 @@ from keelson.sources.store import materialize
 MAX_BINS = 32
 # Boosting checkpoints its margin column after this many rounds.
 CHECKPOINT_EVERY = 10
-# Histogram entries (node x feature x bin, summed over trees) per pass: trees
-# are grown in chunks so that what reaches the driver stays under this.
-HISTOGRAM_BUDGET = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -137,29 +133,6 @@ def uniforms(keys: np.ndarray, salt: int) -> np.ndarray:
     return ((h >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
 
 
-def poisson(lam: np.ndarray, keys: np.ndarray, salt: int) -> np.ndarray:
-    """Poisson draws by inversion for small means, normal approximation above 30."""
-    u = uniforms(keys, salt)
-    out = np.zeros(len(lam))
-    small = lam <= 30
-    ls, us = lam[small], u[small]
-    k = np.zeros(len(ls))
-    p = np.exp(-ls)
-    cdf = p.copy()
-    active = us > cdf
-    while active.any():
-        k[active] += 1
-        p[active] *= ls[active] / k[active]
-        cdf[active] += p[active]
-        active = (us > cdf) & (k < 10 * ls + 50)
-    out[small] = k
-    if (~small).any():
-        u2 = uniforms(keys[~small], salt + 1)
-        z = np.sqrt(-2 * np.log(u[~small])) * np.cos(2 * np.pi * u2)
-        out[~small] = np.maximum(0.0, np.round(lam[~small] + np.sqrt(lam[~small]) * z))
-    return out
-
-
 def binomial(n: np.ndarray, q: float, keys: np.ndarray, salt: int) -> np.ndarray:
     """Binomial(n, q) draws: exact for n = 1, normal approximation otherwise."""
     u = uniforms(keys, salt)
@@ -262,83 +235,6 @@ def _leaf_pass(cells: DataFrame, features, reps, trees: dict, sums) -> dict:
     return out
 
 
-class _ForestStats:
-    def __init__(self, bootstrap: bool, seed: int):
-        self.bootstrap, self.seed = bootstrap, seed
-
-    def weights(self, t, pdf, B):
-        n = pdf["n"].to_numpy(dtype=np.float64)
-        if not self.bootstrap:
-            return n
-        return poisson(n, row_keys(B, pdf["label"].to_numpy()), self.seed * 100_003 + t)
-
-    def __call__(self, t, pdf, B):
-        w = self.weights(t, pdf, B)
-        return w * pdf["label"].to_numpy(dtype=np.float64), w, w
-
-
-def fit_forest_distributed(
-    cells: DataFrame,
-    binning: Binning,
-    *,
-    trees: range,
-    max_depth: int,
-    min_leaf: float,
-    max_features: int | None,
-    bootstrap: bool,
-    random_thresholds: bool,
-    seed: int,
-) -> Forest:
-    """All trees of a forest grown together, one Spark pass per level."""
-    feats, reps, nb = list(binning.features), binning.representatives(), binning.nbins
-    stats = _ForestStats(bootstrap, seed)
-    builders = {t: TreeBuilder() for t in trees}
-    rngs = {t: np.random.default_rng([seed, t]) for t in trees}
-    for _ in range(max_depth):
-        growing = {t: b for t, b in builders.items() if len(b.frontier)}
-        if not growing:
-            break
-        hist = {}
-        chunk: dict = {}
-        used = 0
-        for t, b in growing.items():
-            need = len(b.frontier) * len(feats) * nb
-            if chunk and used + need > HISTOGRAM_BUDGET:
-                hist.update(_histogram_pass(cells, feats, reps, nb, chunk, stats))
-                chunk, used = {}, 0
-            chunk[t] = b
-            used += need
-        if chunk:
-            hist.update(_histogram_pass(cells, feats, reps, nb, chunk, stats))
-        for t, b in growing.items():
-            split, f, thr, gain = select_splits(
-                *hist[t], reps, score=gini_score, min_count=min_leaf, max_features=max_features,
-                random_thresholds=random_thresholds, rng=rngs[t], bin_thresholds=[np.asarray(e) for e in binning.edges],
-            )
-            if split.any():
-                b.split_frontier(split, f, thr, gain)
-            else:
-                b.frontier = np.array([], dtype=np.int64)
-    built = {t: b.tree() for t, b in builders.items()}
-    leaf = _leaf_pass(cells, feats, reps, built, _FirstTwo(stats))
-    for t, tree in built.items():
-        a, w = leaf[t]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            tree.value = np.where(w > 0, a / w, 0.5)
-    return Forest([built[t] for t in trees], len(feats))
-
-
-class _FirstTwo:
-    """The first two statistics of a row-statistics function."""
-
-    def __init__(self, stats):
-        self.stats = stats
-
-    def __call__(self, t, pdf, B):
-        s1, s2, _ = self.stats(t, pdf, B)
-        return s1, s2
-
-
 class _MarginStats:
     """Per-round row statistics of the boosting learners from the margin column."""
 
@@ -441,21 +337,3 @@ def _add_tree(state: DataFrame, feats, reps, tree) -> DataFrame:
             yield pdf
 
     return state.mapInPandas(add, state.schema)
-
-
-def fit_linear_svc_distributed(cells: DataFrame, features: Sequence[str], C: float) -> Linear:
-    """Linear SVM by Spark ML on weighted rows: C sum hinge + 0.5 |w|^2.
-
-    ``LinearSVC`` minimises mean weighted hinge + regParam/2 |w|^2 with an
-    unpenalised intercept, so regParam = 1 / (C * total weight).
-    """
-    from pyspark.ml.classification import LinearSVC
-    from pyspark.ml.feature import VectorAssembler
-
-    total = cells.agg(F.sum("n")).first()[0]
-    data = VectorAssembler(inputCols=list(features), outputCol="_x").transform(cells)
-    model = LinearSVC(
-        featuresCol="_x", labelCol="label", weightCol="n", regParam=1.0 / (C * total),
-        standardization=False, maxIter=500, tol=1e-9,
-    ).fit(data.withColumn("label", F.col("label").cast("double")))
-    return Linear(model.coefficients.toArray(), float(model.intercept))

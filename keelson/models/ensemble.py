@@ -1,13 +1,12 @@
 """Fitting many models at once, out-of-fold prediction and stacking on Spark.
 
 Training data arrive as cells per fold (see :mod:`keelson.models.cells`).
-For every requested (learner, held-out fold) the training cells are the sum
-over the other folds, built with one explode and one aggregation; fold -1
-holds nothing out. The fits themselves are independent tasks: a grouped
-``applyInPandas`` runs one task per (learner, held-out fold, tree batch), so
-the 25 fold models of five learners and the tree batches of the forests are
-fitted in parallel across the cluster, each on a table bounded by the cell
-count. Only the fitted models come back to the driver.
+Forests and the linear SVM are fitted by Spark jobs over the cells, all held-out
+folds in the same passes (:mod:`keelson.models.forests`,
+:mod:`keelson.models.linear_svm`). The boosted learners, whose rounds follow one
+another, are fitted by a grouped ``applyInPandas`` with one task per (learner,
+held-out fold), each on a table bounded by the cell count. Fold -1 holds nothing
+out. Only the fitted models come back to the driver.
 
 Scoring is a lookup: the distinct feature vectors of the rows to score are
 predicted once per model in ``mapInPandas`` with the models broadcast, and
@@ -29,6 +28,8 @@ from pyspark.sql import functions as F
 from keelson.models import learners as L
 from keelson.models import distributed as D
 from keelson.models.cells import MAX_CELLS, cell_bound
+from keelson.models.forests import Forest, fit_forests
+from keelson.models.linear_svm import fit_linear_svms
 from keelson.session import ship_package
 from keelson.sources.store import materialize
 
@@ -38,11 +39,10 @@ BROADCAST_CELLS = 100_000
 
 @dataclass(frozen=True)
 class LearnerSpec:
-    """How to fit one learner; forests are split into ``parts`` tree batches."""
+    """How to fit one learner."""
 
     kind: str
     params: dict = field(default_factory=dict)
-    parts: int = 1
 
 
 # The five base learners, the final booster and their settings.
@@ -50,12 +50,10 @@ LEARNERS: dict[str, LearnerSpec] = {
     "et": LearnerSpec(
         "forest",
         dict(n_trees=500, max_depth=8, min_leaf=2, max_features=2, bootstrap=False, random_thresholds=True),
-        parts=5,
     ),
     "rf": LearnerSpec(
         "forest",
         dict(n_trees=500, max_depth=6, min_leaf=2, max_features=2, bootstrap=True, random_thresholds=False),
-        parts=5,
     ),
     "ada": LearnerSpec("adaboost", dict(rounds=500, rate=0.75)),
     "gb": LearnerSpec("gradient_boosting", dict(rounds=500, max_depth=5, min_leaf=2, rate=0.1)),
@@ -72,8 +70,8 @@ BASE_LEARNERS = ["et", "rf", "ada", "gb", "svc"]
 
 # The same learners with fewer trees and rounds, for quick experiments.
 QUICK_LEARNERS: dict[str, LearnerSpec] = {
-    "et": LearnerSpec("forest", {**LEARNERS["et"].params, "n_trees": 20}, parts=2),
-    "rf": LearnerSpec("forest", {**LEARNERS["rf"].params, "n_trees": 20}, parts=2),
+    "et": LearnerSpec("forest", {**LEARNERS["et"].params, "n_trees": 20}),
+    "rf": LearnerSpec("forest", {**LEARNERS["rf"].params, "n_trees": 20}),
     "ada": LearnerSpec("adaboost", {**LEARNERS["ada"].params, "rounds": 20}),
     "gb": LearnerSpec("gradient_boosting", {**LEARNERS["gb"].params, "rounds": 20}),
     "svc": LEARNERS["svc"],
@@ -81,29 +79,12 @@ QUICK_LEARNERS: dict[str, LearnerSpec] = {
 }
 
 
-def fit_spec(spec: LearnerSpec, X, y, c, part: int = 0, seed: int = 0):
-    """Fit one learner (or one tree batch of a forest) on cells."""
-    p = dict(spec.params)
-    if spec.kind == "forest":
-        n = p.pop("n_trees")
-        lo, hi = part * n // spec.parts, (part + 1) * n // spec.parts
-        return L.fit_forest(X, y, c, trees=range(lo, hi), seed=seed, **p)
-    if spec.kind == "adaboost":
-        return L.fit_adaboost(X, y, c, seed=seed, **p)
-    if spec.kind == "gradient_boosting":
-        return L.fit_gradient_boosting(X, y, c, seed=seed, **p)
-    if spec.kind == "regularized_boosting":
-        return L.fit_regularized_boosting(X, y, c, seed=seed, **p)
-    if spec.kind == "linear_svc":
-        return L.fit_linear_svc(X, y, c, seed=seed, **p)
-    raise ValueError(f"unknown learner kind {spec.kind!r}")
-
-
-def _merge(parts: list) -> object:
-    out = parts[0]
-    for m in parts[1:]:
-        out = out.merged(m)
-    return out
+# Learners whose every fit is one task's work.
+ROUND_BY_ROUND: dict[str, Callable] = {
+    "adaboost": L.fit_adaboost,
+    "gradient_boosting": L.fit_gradient_boosting,
+    "regularized_boosting": L.fit_regularized_boosting,
+}
 
 
 def fit_models(
@@ -115,88 +96,94 @@ def fit_models(
     seed: int = 0,
     max_cells: int = MAX_CELLS,
 ) -> dict[tuple[str, int], object]:
-    """Fit every (learner, held-out fold) in ``tasks`` in parallel tasks.
+    """Fit every (learner, held-out fold) in ``tasks``.
 
     ``fold_cells`` has columns fold, features..., label, n. Held-out fold -1
-    trains on all folds. When the distinct feature vectors are not provably
+    trains on all folds.
+    """
+    specs, features = specs or LEARNERS, list(features)
+    cells = materialize(fold_cells)
+    out: dict[tuple[str, int], object] = {}
+    boosted = []
+    for name in dict.fromkeys(name for name, _ in tasks):
+        holdouts, spec = [int(h) for n, h in tasks if n == name], specs[name]
+        if spec.kind == "forest":
+            found = fit_forests(cells, features, holdouts, seed=seed, **spec.params)
+        elif spec.kind == "linear_svc":
+            found = fit_linear_svms(cells, features, holdouts, **spec.params)
+        else:
+            boosted += [(name, h) for h in holdouts]
+            continue
+        out |= {(name, h): model for h, model in found.items()}
+    return out | (fit_boosted(spark, cells, features, boosted, specs, seed, max_cells) if boosted else {})
+
+
+def fit_boosted(
+    spark: SparkSession,
+    fold_cells: DataFrame,
+    features: list[str],
+    tasks: Sequence[tuple[str, int]],
+    specs: dict[str, LearnerSpec],
+    seed: int,
+    max_cells: int,
+) -> dict[tuple[str, int], object]:
+    """Fit boosted learners, each in a task of its own.
+
+    When the distinct feature vectors are not provably
     fewer than ``max_cells``, every fit runs level-wise on Spark instead
     (:mod:`keelson.models.distributed`).
     """
     ship_package(spark)
-    specs = specs or LEARNERS
-    features = list(features)
     if cell_bound(fold_cells, features) > max_cells:
-        return fit_models_distributed(fold_cells, features, tasks, specs, seed)
-    holdouts = sorted({h for _, h in tasks})
-    hs = F.array(*[F.lit(h) for h in holdouts])
+        return fit_boosted_distributed(fold_cells, features, tasks, specs, seed)
+    hs = F.array(*[F.lit(h) for h in sorted({h for _, h in tasks})])
     train = (
         fold_cells.select("*", F.explode(hs).alias("holdout"))
         .filter(F.col("holdout") != F.col("fold"))
         .groupBy("holdout", *features, "label")
         .agg(F.sum("n").alias("n"))
     )
-    rows = []
-    for name, h in tasks:
-        for part in range(specs[name].parts):
-            rows.append((len(rows), name, int(h), part))
-    task_df = spark.createDataFrame(rows, "_g int, learner string, holdout int, part int")
-    jobs = task_df.join(train, "holdout")
-    spec_bytes = pickle.dumps(specs)
+    rows = [(i, name, h) for i, (name, h) in enumerate(tasks)]
+    jobs = spark.createDataFrame(rows, "_g int, learner string, holdout int").join(train, "holdout")
+    spec_bytes = pickle.dumps({name: specs[name] for name, _ in tasks})
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        local_specs = pickle.loads(spec_bytes)
         pdf = pdf.sort_values(features + ["label"], kind="mergesort").reset_index(drop=True)
-        name, h, part = pdf["learner"].iloc[0], int(pdf["holdout"].iloc[0]), int(pdf["part"].iloc[0])
+        name, h = pdf["learner"].iloc[0], int(pdf["holdout"].iloc[0])
+        spec = pickle.loads(spec_bytes)[name]
         X = pdf[features].to_numpy(dtype=np.float64)
-        model = fit_spec(
-            local_specs[name], X, pdf["label"].to_numpy(), pdf["n"].to_numpy(), part=part, seed=seed
-        )
-        return pd.DataFrame(
-            {"learner": [name], "holdout": [h], "part": [part], "model": [pickle.dumps(model)]}
-        )
+        model = ROUND_BY_ROUND[spec.kind](X, pdf["label"].to_numpy(), pdf["n"].to_numpy(), seed=seed, **spec.params)
+        return pd.DataFrame({"learner": [name], "holdout": [h], "model": [pickle.dumps(model)]})
 
     # One partition per fit: range partitioning on the dense fit index puts
     # each fit in its own task (hashing would stack colliding fits), and the
     # grouping below reuses that partitioning without another shuffle.
     fitted = (
-        jobs.repartitionByRange(max(1, len(rows)), "_g")
+        jobs.repartitionByRange(len(rows), "_g")
         .groupBy("_g")
-        .applyInPandas(fit_group, "learner string, holdout int, part int, model binary")
+        .applyInPandas(fit_group, "learner string, holdout int, model binary")
         .collect()
     )
-    grouped: dict[tuple[str, int], list] = {}
-    for r in sorted(fitted, key=lambda r: (r["learner"], r["holdout"], r["part"])):
-        grouped.setdefault((r["learner"], r["holdout"]), []).append(pickle.loads(r["model"]))
-    missing = [t for t in tasks if (t[0], int(t[1])) not in grouped]
-    if missing:
+    out = {(r["learner"], r["holdout"]): pickle.loads(r["model"]) for r in fitted}
+    if missing := [t for t in tasks if t not in out]:
         raise RuntimeError(f"no training cells for {missing}")
-    return {k: _merge(v) for k, v in grouped.items()}
+    return out
 
 
-def fit_models_distributed(
+def fit_boosted_distributed(
     fold_cells: DataFrame,
     features: Sequence[str],
     tasks: Sequence[tuple[str, int]],
     specs: dict[str, LearnerSpec],
     seed: int = 0,
 ) -> dict[tuple[str, int], object]:
-    """The same fits as :func:`fit_models`, each grown level-wise on Spark."""
+    """The same fits as :func:`fit_boosted`, each grown level-wise on Spark."""
     binning = D.fit_binning(fold_cells, features)
     out = {}
     for name, h in tasks:
-        spec = specs[name]
         train = fold_cells if h < 0 else fold_cells.filter(F.col("fold") != h)
-        if spec.kind == "linear_svc":
-            raw = train.groupBy(*features, "label").agg(F.sum("n").alias("n"))
-            out[(name, h)] = D.fit_linear_svc_distributed(raw, features, spec.params["C"])
-            continue
         binned = materialize(D.binned_cells(train, binning))
-        p = dict(spec.params)
-        if spec.kind == "forest":
-            n = p.pop("n_trees")
-            out[(name, h)] = D.fit_forest_distributed(binned, binning, trees=range(n), seed=seed, **p)
-        else:
-            out[(name, h)] = D.fit_additive_distributed(binned, binning, spec.kind, p, seed)
+        out[(name, h)] = D.fit_additive_distributed(binned, binning, specs[name].kind, specs[name].params, seed)
     return out
 
 
@@ -295,6 +282,6 @@ class probability_of:
         self.model, self.margin_scale = model, margin_scale
 
     def __call__(self, X, pdf):
-        if isinstance(self.model, L.Forest):
+        if isinstance(self.model, Forest):
             return self.model.score(X)
         return 1.0 / (1.0 + np.exp(-self.margin_scale * self.model.score(X)))

@@ -1,10 +1,10 @@
-"""Learners fitted on weighted cells.
+"""Boosted learners fitted on weighted cells.
 
 Every learner takes ``X`` (distinct feature vectors, one row per cell and
 label), ``y`` (0/1) and ``c`` (how many records share that vector and
 label). Because all records of a cell are identical to the learner, fitting
 on cells with their counts gives the same model as fitting on the records:
-bootstrap draws become Poisson counts per cell, row subsampling becomes
+row subsampling becomes
 binomial counts, and every sum over records becomes a weighted sum over
 cells.
 
@@ -35,79 +35,6 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-z))
 
 
-@dataclass
-class Forest:
-    """Averaged class-1 leaf probabilities of independent trees."""
-
-    trees: list[Tree]
-    n_features: int
-
-    def score(self, X: np.ndarray) -> np.ndarray:
-        if not self.trees:
-            return np.full(len(X), 0.5)
-        return np.mean([t.predict(X) for t in self.trees], axis=0)
-
-    def predict(self, X: np.ndarray) -> np.ndarray:
-        return (self.score(X) > 0.5).astype(np.int64)
-
-    def importances(self) -> np.ndarray:
-        """Mean per-tree share of weighted Gini decrease per feature, summing to 1."""
-        total = np.zeros(self.n_features)
-        for t in self.trees:
-            inner = t.left >= 0
-            per = np.bincount(t.feature[inner], t.gain[inner], self.n_features)
-            if per.sum() > 0:
-                total += per / per.sum()
-        return total / total.sum() if total.sum() > 0 else total
-
-    def merged(self, other: Forest) -> Forest:
-        return Forest(self.trees + other.trees, self.n_features)
-
-
-def fit_forest(
-    X: np.ndarray,
-    y: np.ndarray,
-    c: np.ndarray,
-    *,
-    trees: range,
-    max_depth: int,
-    min_leaf: float,
-    max_features: int | None,
-    bootstrap: bool,
-    random_thresholds: bool,
-    seed: int,
-) -> Forest:
-    """Grow the trees numbered in ``trees``; tree t draws from seed (seed, t).
-
-    Numbering the trees makes a forest grown in several parts identical to
-    one grown at once.
-    """
-    data = Binned.of(X)
-    y = y.astype(np.float64)
-    c = c.astype(np.float64)
-    prior = float((c * y).sum() / c.sum()) if c.sum() > 0 else 0.5
-    out = []
-    for t in trees:
-        rng = np.random.default_rng([seed, t])
-        w = rng.poisson(c).astype(np.float64) if bootstrap else c
-        pos = w * y
-        tree, leaf = grow(
-            data,
-            pos,
-            w,
-            w,
-            max_depth=max_depth,
-            score=gini_score,
-            min_count=min_leaf,
-            max_features=max_features,
-            random_thresholds=random_thresholds,
-            rng=rng,
-        )
-        tree.value = leaf_values(leaf, pos, w, len(tree.feature), default=prior)
-        out.append(tree)
-    return Forest(out, X.shape[1])
-
-
 @dataclass
 class Additive:
     """A sum of trees plus a base margin; label 1 when the margin is positive."""
@@ -254,149 +181,3 @@ def fit_regularized_boosting(
         F += tree.value[leaf]
         out.append(tree)
     return Additive(0.0, out)
-
-
-@dataclass
-class Linear:
-    """A linear margin w.x + b; label 1 when it is positive."""
-
-    w: np.ndarray
-    b: float
-    objective: float = float("nan")
-    dual: float = float("nan")
-
-    def score(self, X: np.ndarray) -> np.ndarray:
-        return X @ self.w + self.b
-
-    def predict(self, X: np.ndarray) -> np.ndarray:
-        return (self.score(X) > 0).astype(np.int64)
-
-
-def hinge_objective(w: np.ndarray, b: float, X, ys, u) -> float:
-    """0.5 |w|^2 + sum u_i max(0, 1 - y_i (w.x_i + b)), u_i = C * count."""
-    return float(0.5 * w @ w + (u * np.maximum(0.0, 1.0 - ys * (X @ w + b))).sum())
-
-
-def best_intercept(s: np.ndarray, ys: np.ndarray, u: np.ndarray) -> float:
-    """Exact minimiser over b of sum u_i max(0, 1 - y_i (s_i + b)).
-
-    The function is convex and piecewise linear with kinks at y_i - s_i, so
-    its minimum is at a kink; all kinks are evaluated with prefix sums.
-    """
-    pos, neg = ys > 0, ys < 0
-    t = np.sort(1.0 - s[pos])
-    ut = u[pos][np.argsort(1.0 - s[pos])]
-    r = np.sort(-1.0 - s[neg])
-    ur = u[neg][np.argsort(-1.0 - s[neg])]
-    cand = np.concatenate([t, r]) if len(t) + len(r) else np.array([0.0])
-    # positives active where b < t: sum u (t - b); negatives where b > r: sum u (b - r)
-    ut_suffix = np.concatenate([np.cumsum((ut * t)[::-1])[::-1], [0.0]])
-    u_suffix = np.concatenate([np.cumsum(ut[::-1])[::-1], [0.0]])
-    ur_prefix = np.concatenate([[0.0], np.cumsum(ur * r)])
-    u_prefix = np.concatenate([[0.0], np.cumsum(ur)])
-    it = np.searchsorted(t, cand, side="right")
-    ir = np.searchsorted(r, cand, side="left")
-    vals = (ut_suffix[it] - cand * u_suffix[it]) + (cand * u_prefix[ir] - ur_prefix[ir])
-    return float(cand[int(np.argmin(vals))])
-
-
-def fit_linear_svc(
-    X: np.ndarray,
-    y: np.ndarray,
-    c: np.ndarray,
-    *,
-    C: float,
-    tol: float = 1e-6,
-    max_iter: int = 2_000_000,
-    rel_gap: float = 1e-7,
-    seed: int = 0,
-) -> Linear:
-    """Soft-margin linear SVM, 0.5|w|^2 + C sum hinge, intercept unpenalised.
-
-    Solved in the dual by sequential minimal optimisation with second-order
-    working-set selection (Fan, Chen and Lin 2005); a cell of n identical
-    records is one dual variable bounded by C * n. The intercept is then set
-    to its exact optimum for the final w, and the duality gap certifies the
-    objective.
-    """
-    X = np.asarray(X, dtype=np.float64)
-    ys = 2.0 * y.astype(np.float64) - 1.0
-    u = C * c.astype(np.float64)
-    m = len(X)
-    alpha = np.zeros(m)
-    w = np.zeros(X.shape[1])
-    K = (X * X).sum(1)
-    G = -np.ones(m)
-    it = 0
-    while it < max_iter:
-        it += 1
-        up = ((ys > 0) & (alpha < u)) | ((ys < 0) & (alpha > 0))
-        low = ((ys > 0) & (alpha > 0)) | ((ys < 0) & (alpha < u))
-        v = -ys * G
-        if not up.any() or not low.any():
-            break
-        vi = np.where(up, v, -np.inf)
-        i = int(np.argmax(vi))
-        gmax = vi[i]
-        vl = np.where(low, v, np.inf)
-        gmin = vl.min()
-        if gmax - gmin < tol:
-            break
-        Ki = X @ X[i]
-        quad = K[i] + K - 2.0 * Ki
-        quad = np.where(quad > 0, quad, 1e-12)
-        diff = gmax - v
-        obj = np.where(low & (diff > 0), -(diff * diff) / quad, np.inf)
-        j = int(np.argmin(obj))
-        yi, yj = ys[i], ys[j]
-        ai, aj = alpha[i], alpha[j]
-        Ci, Cj = u[i], u[j]
-        Qij = yi * yj * Ki[j]
-        if yi != yj:
-            qc = K[i] + K[j] + 2.0 * Qij
-            qc = qc if qc > 0 else 1e-12
-            delta = (-G[i] - G[j]) / qc
-            d0 = ai - aj
-            ai += delta
-            aj += delta
-            if d0 > 0:
-                if aj < 0:
-                    aj, ai = 0.0, d0
-            elif ai < 0:
-                ai, aj = 0.0, -d0
-            if d0 > Ci - Cj:
-                if ai > Ci:
-                    ai, aj = Ci, Ci - d0
-            elif aj > Cj:
-                aj, ai = Cj, Cj + d0
-        else:
-            qc = K[i] + K[j] - 2.0 * Qij
-            qc = qc if qc > 0 else 1e-12
-            delta = (G[i] - G[j]) / qc
-            s0 = ai + aj
-            ai -= delta
-            aj += delta
-            if s0 > Ci:
-                if ai > Ci:
-                    ai, aj = Ci, s0 - Ci
-            elif aj < 0:
-                aj, ai = 0.0, s0
-            if s0 > Cj:
-                if aj > Cj:
-                    aj, ai = Cj, s0 - Cj
-            elif ai < 0:
-                ai, aj = 0.0, s0
-        di, dj = ai - alpha[i], aj - alpha[j]
-        alpha[i], alpha[j] = ai, aj
-        w = w + di * yi * X[i] + dj * yj * X[j]
-        G = ys * (X @ w) - 1.0
-        if it % 2000 == 0:
-            b = best_intercept(X @ w, ys, u)
-            primal = hinge_objective(w, b, X, ys, u)
-            dual = alpha.sum() - 0.5 * w @ w
-            if primal - dual <= rel_gap * max(1.0, abs(primal)):
-                break
-    b = best_intercept(X @ w, ys, u)
-    primal = hinge_objective(w, b, X, ys, u)
-    dual = float(alpha.sum() - 0.5 * w @ w)
-    return Linear(w, b, primal, dual)

@@ -1,7 +1,7 @@
 """Level-wise growth of decision trees over weighted cells.
 
 A cell is one distinct feature vector (with its label), carrying summed
-statistics: weights for classification, gradient sums for boosting. Spark
+statistics, weights or gradient sums. Spark
 builds the cells (see :mod:`keelson.models.cells`); this module grows trees on
 them with histogram arithmetic. Per tree level every node's statistics are
 accumulated per (node, feature, value) with ``numpy.bincount``, the gain of
@@ -121,10 +121,7 @@ def select_splits(
     min_count: float = 1.0,
     min_s2: float = 0.0,
     min_gain: float = 1e-12,
-    max_features: int | None = None,
-    random_thresholds: bool = False,
     feature_mask: np.ndarray | None = None,
-    rng: np.random.Generator | None = None,
     bin_thresholds: list[np.ndarray] | None = None,
 ):
     """Best allowed split of every node from its histograms.
@@ -144,32 +141,9 @@ def select_splits(
         ok &= (c2 >= min_s2) & (t2 - c2 >= min_s2)
     present = hc > 0
     nonconst = (present.sum(2) >= 2) & allowed_f[None, :]
-    if random_thresholds:
-        first_bin = np.argmax(present, axis=2)
-        last_bin = nb - 1 - np.argmax(present[:, :, ::-1], axis=2)
-        draw = rng.random((L, d))
-        thr_v = np.zeros((L, d))
-        best_b = np.zeros((L, d), dtype=np.int64)
-        for j in range(d):
-            u = values[j]
-            lo_v = u[np.minimum(first_bin[:, j], len(u) - 1)]
-            hi_v = u[np.minimum(last_bin[:, j], len(u) - 1)]
-            thr_v[:, j] = lo_v + draw[:, j] * (hi_v - lo_v)
-            best_b[:, j] = np.searchsorted(u, thr_v[:, j], side="right") - 1
-        best_b = np.clip(best_b, 0, nb - 1)
-        g_pick = np.take_along_axis(gain, best_b[:, :, None], 2)[:, :, 0]
-        ok_pick = np.take_along_axis(ok, best_b[:, :, None], 2)[:, :, 0]
-        cand = np.where(ok_pick & nonconst, g_pick, -np.inf)
-    else:
-        cand_full = np.where(ok & nonconst[:, :, None], gain, -np.inf)
-        best_b = np.argmax(cand_full, axis=2)
-        cand = np.take_along_axis(cand_full, best_b[:, :, None], 2)[:, :, 0]
-    if max_features is not None and max_features < d:
-        prio = np.where(nonconst, rng.random((L, d)), -1.0)
-        order = np.argsort(-prio, axis=1)
-        keep = np.zeros((L, d), dtype=bool)
-        np.put_along_axis(keep, order[:, :max_features], True, axis=1)
-        cand = np.where(keep & nonconst, cand, -np.inf)
+    cand_full = np.where(ok & nonconst[:, :, None], gain, -np.inf)
+    best_b = np.argmax(cand_full, axis=2)
+    cand = np.take_along_axis(cand_full, best_b[:, :, None], 2)[:, :, 0]
     best_f = np.argmax(cand, axis=1)
     best_gain = cand[np.arange(L), best_f]
     split = np.isfinite(best_gain) & (best_gain > min_gain)
@@ -180,8 +154,6 @@ def select_splits(
         if bin_thresholds is not None:
             edges = bin_thresholds[f]
             thr[li] = float(edges[min(b, len(edges) - 1)])
-        elif random_thresholds:
-            thr[li] = float(thr_v[li, f])
         else:
             u = values[f]
             nxt = b + 1 + int(np.argmax(present[li, f, b + 1:])) if b + 1 < nb else b
@@ -253,10 +225,7 @@ def grow(
     """Grow one tree on local cells; returns it (values unset) and each row's leaf.
 
     ``count`` is the weight that ``min_count`` limits per child (records);
-    ``min_s2`` limits the second statistic per child (hessian). With
-    ``max_features`` each node considers that many randomly chosen
-    non-constant features; with ``random_thresholds`` each of them gets one
-    threshold drawn uniformly between the node's least and greatest value.
+    ``min_s2`` limits the second statistic per child (hessian).
     """
     m, d = data.B.shape
     nb = data.nbins

@@ -53,12 +53,3 @@ def test_distributed_fit_learns_the_signal(spark, planted, name):
     scored = score_rows(held, ["x1", "x2"], {"_p": label_of(models[(name, -1)])})
     acc = scored.agg(F.avg((F.col("_p") == F.col("survived")).cast("double"))).first()[0]
     assert acc >= 0.8
-
-
-def test_bootstrap_draws_do_not_depend_on_partitioning():
-    B = np.arange(20).reshape(10, 2)
-    y = np.arange(10) % 2
-    keys = D.row_keys(B, y)
-    a = D.poisson(np.full(10, 3.0), keys, 7)
-    b = D.poisson(np.full(10, 3.0)[::-1], keys[::-1], 7)[::-1]
-    assert (a == b).all()

@@ -1,4 +1,4 @@
-"""Learner properties on made-up cells, and hand-computed first steps."""
+"""Boosted learners on made-up cells, and hand-computed first steps."""
 
 from __future__ import annotations
 
@@ -38,18 +38,12 @@ def test_regularized_boosting_first_split():
     assert sorted(t.value[t.left < 0]) == pytest.approx([-0.166667, 0.166667], abs=1e-6)
 
 
-@pytest.mark.parametrize("kind", ["rf", "et", "gb", "booster"])
+@pytest.mark.parametrize("kind", ["gb", "booster"])
 def test_depth_matters_for_interaction(kind):
     X, y = _and_of_three()
     Xc, yc, c = _cells(X, y)
 
     def fit(depth, many):
-        if kind in ("rf", "et"):
-            return L.fit_forest(
-                Xc, yc, c, trees=range(30 if many else 1), max_depth=depth, min_leaf=2,
-                max_features=None if not many else 2, bootstrap=kind == "rf" and many,
-                random_thresholds=kind == "et", seed=0,
-            )
         if kind == "gb":
             return L.fit_gradient_boosting(Xc, yc, c, rounds=30 if many else 1, max_depth=depth, min_leaf=2, rate=0.5)
         return L.fit_regularized_boosting(
@@ -61,59 +55,3 @@ def test_depth_matters_for_interaction(kind):
     deep = (fit(3, True).predict(X) == y).mean()
     assert deep == 1.0
     assert shallow < 1.0
-
-
-def test_leaves_respect_min_records():
-    X, y = _and_of_three(300, seed=3)
-    Xc, yc, c = _cells(X, y)
-    f = L.fit_forest(Xc, yc, c, trees=range(5), max_depth=6, min_leaf=40, max_features=None,
-                     bootstrap=False, random_thresholds=False, seed=0)
-    for t in f.trees:
-        leaf = t.apply(Xc)
-        weights = np.bincount(leaf, c, len(t.feature))
-        assert (weights[t.left < 0][weights[t.left < 0] > 0] >= 40).all()
-
-
-def test_no_better_than_majority_on_random_labels():
-    rng = np.random.default_rng(7)
-    X = rng.integers(0, 3, (4000, 4)).astype(float)
-    y = (rng.random(4000) < 0.3).astype(int)
-    Xt = rng.integers(0, 3, (4000, 4)).astype(float)
-    yt = (rng.random(4000) < 0.3).astype(int)
-    Xc, yc, c = _cells(X, y)
-    m = L.fit_forest(Xc, yc, c, trees=range(30), max_depth=4, min_leaf=2, max_features=2,
-                     bootstrap=True, random_thresholds=False, seed=0)
-    assert (m.predict(Xt) == yt).mean() <= (yt == 0).mean() + 0.02
-
-
-def test_importances_sum_to_one():
-    X, y = _and_of_three()
-    Xc, yc, c = _cells(X, y)
-    f = L.fit_forest(Xc, yc, c, trees=range(10), max_depth=3, min_leaf=2, max_features=2,
-                     bootstrap=True, random_thresholds=False, seed=0)
-    imp = f.importances()
-    assert imp.sum() == pytest.approx(1.0, abs=1e-12) and (imp >= 0).all()
-
-
-def test_linear_svc_reaches_the_minimum():
-    rng = np.random.default_rng(5)
-    X = rng.integers(0, 4, (3000, 3)).astype(float)
-    y = ((X[:, 0] + rng.normal(0, 1, 3000)) > 1.5).astype(int)
-    Xc, yc, c = _cells(X, y)
-    m = L.fit_linear_svc(Xc, yc, c, C=0.025)
-    assert m.objective - m.dual <= 1e-6 * m.objective
-    ys = 2.0 * yc - 1
-    u = 0.025 * c
-    base = L.hinge_objective(m.w, m.b, Xc, ys, u)
-    for _ in range(200):
-        dw = rng.normal(0, 1e-3, 3)
-        db = rng.normal(0, 1e-3)
-        assert L.hinge_objective(m.w + dw, m.b + db, Xc, ys, u) >= base - 1e-9
-
-
-def test_cells_equal_records():
-    X, y = _and_of_three(500, seed=11)
-    Xc, yc, c = _cells(X, y)
-    a = L.fit_linear_svc(Xc, yc, c, C=0.025)
-    b = L.fit_linear_svc(X, y, np.ones(len(X)), C=0.025)
-    assert a.objective == pytest.approx(b.objective, rel=1e-5)
