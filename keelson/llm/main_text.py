@@ -7,7 +7,7 @@ Gaussian over neighbouring lines, so that a short line inside an article is carr
 those around it, the densities fall into two clusters, and lines in the upper one are the content.
 
 What a tag or its class plainly declares to be something else (navigation, forms, adverts,
-comments, scripts) is left out first. Where dense lines lie in an ``article`` or ``main``
+comments, scripts) is left out first, also an article's own ``header`` element. Where dense lines lie in an ``article`` or ``main``
 element, that whole element is the region, with its short lines; elsewhere
 the dense lines themselves are.
 """
@@ -15,8 +15,11 @@ the dense lines themselves are.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,34 +37,72 @@ _INLINE = {
     "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img",
 }
 _PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th"}
-# Words in class, id or role that declare an element to be no part of the article.
-_DECLARED = re.compile(
-    r"(^|[\s_-])(ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|side-bar|footer|header|masthead|"
-    r"comments?|replies|disqus|cookies?|consent|gdpr|notice|popup|modal|overlay|newsletter|subscribe|signup|social|share|sharing|"
-    r"related|recommended|widget|toolbar|pagination|pager|login|search|complementary|contentinfo|navigation)($|[\s_-])",
-    re.IGNORECASE,
+_LISTS = {"ul", "ol", "dl"}
+# Parts of a class, id or role that declare an element to be no part of the article, wherever they stand in the name ...
+_ANYWHERE = re.compile(
+    r"ads?|advert\w*|banner|sponsor\w*|nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|comments?|disqus|cookies?|consent|gdpr|"
+    r"popup|modal|newsletter|toolbar|pagination|complementary|contentinfo"
 )
+# ... and those that do so only where the name begins with them.
+_AT_FIRST = re.compile(
+    r"header|notice|overlay|promo\w*|subscribe|signup|social|share|sharing|related|recommended|widget|pager|login|search|replies"
+)
+_PARTS = re.compile(r"[^a-zA-Z]+|(?<=[a-z])(?=[A-Z])")
 _WHITE = re.compile(r"\s+")
 SMOOTHING_LINES = 1.0
 
 
+@lru_cache(maxsize=10_000)
+def _declared(names: str, whole: bool) -> bool:
+    """Whether class names, ids or roles say that an element is no part of the article; with ``whole`` only names of one part count."""
+    for name in names.split():
+        parts = [part.lower() for part in _PARTS.split(name) if part]
+        if whole and len(parts) > 1 or not parts:
+            continue
+        if any(map(_ANYWHERE.fullmatch, [*parts, "".join(parts)])) or not whole and _AT_FIRST.fullmatch(parts[0]):
+            return True
+    return False
+
+
+class _Line(NamedTuple):
+    """A block's text, the tags and link characters in it, and the numbers of the article and the list around it, or 0."""
+
+    text: str
+    tags: int
+    linked: int
+    article: int
+    list: int
+
+    @property
+    def all_link(self) -> bool:
+        return self.linked + 2 >= len(self.text)
+
+
 class _Lines(HTMLParser):
-    """Collects (text, tags, link characters, number of the article around it or 0) per block."""
+    """Collects a page's lines."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, int]] = []
+        self.lines: list[_Line] = []
         self.open: list[tuple[str, bool, bool]] = []
+        # Places in ``open`` by tag, and of all tags that aren't inline.
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.blocks: list[int] = []
         self.text: list[str] = []
-        self.tags = self.linked = self.hidden = self.article = self.articles = self.links = 0
+        self.lists = [0]
+        self.tags = self.linked = self.hidden = self.article = self.articles = self.seen_lists = 0
 
     def end_line(self) -> None:
         text = _WHITE.sub(" ", "".join(self.text)).strip()
         if text:
-            self.lines.append((text, self.tags, self.linked, self.articles if self.article else 0))
+            self.lines.append(_Line(text, self.tags, self.linked, self.articles if self.article else 0, self.lists[-1]))
             self.tags = self.linked = 0
         self.text = []
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as ``<![if IE]>`` are comments in HTML."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag not in _INLINE:
@@ -71,50 +112,48 @@ class _Lines(HTMLParser):
             self.end_line()
         if tag in _VOID:
             return
-        if tag in _PARAGRAPHS:
-            self._close_paragraph(tag)
-        declared = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        if tag in _PARAGRAPHS and self.places[tag] and self.places[tag][-1] == self.blocks[-1]:
+            # A new paragraph or item ends an open one that has no end tag.
+            self._close(self.blocks[-1])
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         hides = tag in _LEFT_OUT or any(k == "hidden" for k, _ in attrs)
-        hides = hides or bool(declared) and tag not in ("html", "body", "main") and bool(_DECLARED.search(declared))
+        hides = hides or bool(names) and tag not in ("html", "body", "main", "article") and _declared(names, bool(self.article) and tag in _PARAGRAPHS)
         inside = tag in ("article", "main")
+        self.places[tag].append(len(self.open))
+        if tag not in _INLINE:
+            self.blocks.append(len(self.open))
         self.open.append((tag, hides, inside))
         self.hidden += hides
         self.articles += inside and not self.article
         self.article += inside
-        self.links += tag == "a"
-
-    def _close_paragraph(self, tag: str) -> None:
-        """A new paragraph or item ends an open one that has no end tag."""
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self._close(i)
-                return
-            if self.open[i][0] not in _INLINE:
-                return
+        if tag in _LISTS:
+            self.seen_lists += 1
+            self.lists.append(self.seen_lists)
 
     def _close(self, at: int) -> None:
-        for tag, hides, inside in self.open[at:]:
+        while len(self.open) > at:
+            tag, hides, inside = self.open.pop()
+            self.places[tag].pop()
+            if tag not in _INLINE:
+                self.blocks.pop()
             self.hidden -= hides
             self.article -= inside
-            self.links -= tag == "a"
-        del self.open[at:]
+            if tag in _LISTS:
+                self.lists.pop()
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag not in _INLINE:
             self.end_line()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self._close(i)
-                return
-            # Inline end tags don't reach out of their block.
-            if tag in _INLINE and self.open[i][0] not in _INLINE:
-                return
+        places = self.places[tag]
+        # Inline end tags don't reach out of their block.
+        if places and (tag not in _INLINE or not self.blocks or places[-1] > self.blocks[-1]):
+            self._close(places[-1])
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.text.append(data)
-            if self.links:
+            if self.places["a"]:
                 self.linked += len(data)
 
 
@@ -145,13 +184,14 @@ def main_text(html: str | None) -> str:
     lines = parser.lines
     if not lines:
         return ""
-    densities = np.array([max(len(text) - linked, 0) / max(tags, 1) for text, tags, linked, _ in lines], float)
+    densities = np.array([max(len(text) - linked, 0) / max(tags, 1) for text, tags, linked, *_ in lines], float)
     chosen = dense(densities)
-    regions = {article for (*_, article), keep in zip(lines, chosen, strict=True) if keep} - {0}
+    regions = {line.article for line, keep in zip(lines, chosen, strict=True) if keep} - {0}
     if regions:
-        # Inside an article only lists of links are no content.
-        chosen = [article in regions and linked * 2 <= len(text) for text, _, linked, article in lines]
-    return "\n\n".join(line[0] for line, keep in zip(lines, chosen, strict=True) if keep)
+        # Inside an article only lists whose items are all links are no content.
+        texts = {line.list for line in lines if not line.all_link} | {0}
+        chosen = [line.article in regions and line.list in texts for line in lines]
+    return "\n\n".join(line.text for line, keep in zip(lines, chosen, strict=True) if keep)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

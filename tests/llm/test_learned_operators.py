@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,3 +72,27 @@ def test_main_text_by_density_alone():
     prose = [f"Paragraph {i} tells a long story about rivers and the people who live along them all year." for i in range(4)]
     page = f"<body>{menu}{''.join(f'<p>{p}</p>' for p in prose)}{menu}</body>"
     assert main_text(page) == "\n\n".join(prose)
+
+
+@pytest.mark.parametrize(
+    ("inside", "text"),
+    [
+        ("<p>One</p><![foo]><p>Two", "One\n\nTwo"),
+        ("<p>One</p><![ ><p>Two", "One\n\nTwo"),
+        ("<![if !IE]><p>One</p><![endif]--><p>Two", "One\n\nTwo"),
+        ("<p>One</p><p><a href=x>A long linked sentence of the article ends here.</a></p>", "One\n\nA long linked sentence of the article ends here."),
+        ("<p>One<ul><li><a href=x>More</a><li><a href=y>Still more</a></ul><ul><li>Two<li><a href=z>Three</a></ul>", "One\n\nTwo\n\nThree"),
+        ("<p class='market-share'>One<p class='related-work'>Two</p><div class='share-buttons'>Send</div>", "One\n\nTwo"),
+        ("<p>One</p><p class=ad>Buy<div class='sideBar'>Menu</div><div class='main-nav'>Menu</div>", "One"),
+        ("<p><b>One</i></b> <i>two</b></i> three", "One two three"),
+    ],
+)
+def test_main_text_keeps_all_of_an_article(inside, text):
+    assert main_text(f"<body><article>{inside}</article></body>") == text
+
+
+def test_main_text_of_a_megabyte_of_unclosed_tags_is_fast():
+    for page in ("<b>" * 350_000, "<b></i>" * 150_000, "<i><div>" + "<b></i>" * 150_000, "<div></p>" * 110_000):
+        began = time.process_time()
+        assert main_text(page + "end") == "end"
+        assert time.process_time() - began < 10
