@@ -15,10 +15,10 @@
 6. Buckets that still hold classes of different components are paired again
    in further orders.
 7. What is then still apart is compared in full: all classes of a bucket outside
-   its largest component with all its classes, block by block, by signatures of 256
-   minima, and each is paired with the most similar ones that it is not connected to.
-   Each pass takes four times as many of them as the one before, until a pass had room for all:
-   then every likely link between different components was tested.
+   its largest component with all its classes, block by block. Signatures of 256 minima tell
+   which pairs are likely, and the task that finds one checks it on the shingle sets at once. It remembers
+   what it linked, so it passes on no more links than join components, however many pairs were tested.
+   A pair that shares several buckets is tested in the first.
 """
 
 from __future__ import annotations
@@ -28,19 +28,20 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
+from keelson.llm.arrow import map_arrow
 from keelson.llm.components import compact, connected_components
 from keelson.llm.text import map_batches, mix, text_bytes, window_hashes, word_hashes
 from keelson.sources.store import materialize
 
 BANDS, BAND_ROWS, LANE_BITS = 25, 5, 4
 MINIMA = BANDS * BAND_ROWS
-# How far to look to either side, and how many partners to take there. Full
-# comparison starts with as many and takes more in each pass.
+# How far to look to either side, and how many partners to take there.
 REACH, PARTNERS = 10, 3
 # How far an estimate may fall below the threshold before a pair is given up:
 # five standard errors of 125 lanes.
@@ -54,8 +55,8 @@ _rng = np.random.Generator(np.random.PCG64(20240229))
 _FACTORS = _rng.integers(0, 2**32, FULL_MINIMA, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 _OFFSETS = _rng.integers(0, 2**32, FULL_MINIMA, dtype=np.uint64).astype(np.uint32)
 _BLOCK = 2048
-# Classes to a block where the rest of a bucket is compared in full.
-COMPARED = 512
+# Classes to a block where the rest of a bucket is compared in full, and bytes of their compressed texts.
+COMPARED, COMPARED_BYTES = 512, 4 << 20
 
 
 def shingle_set(text: bytes | None, width: int = 5) -> np.ndarray:
@@ -163,57 +164,80 @@ def _pairs(crowded: DataFrame, turn: int, percent: int) -> DataFrame:
 def _full_signatures(width: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sets = (shingle_set(zstandard.decompress(t), width) for t in batch["text"])
-        lanes = [pack_lanes(mix(minima(s, FULL_MINIMA).astype(np.uint64))) for s in sets]
-        yield pd.DataFrame({"node": batch["node"], "lanes": lanes})
+        yield batch.assign(lanes=[pack_lanes(mix(minima(s, FULL_MINIMA).astype(np.uint64))) for s in sets])
 
 
-def _likely_links(percent: int, partners: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each class of a block with its most similar ones of another block that are unconnected and likely linked.
+class _Block:
+    """Some classes of a bucket. ``group`` says which are connected so far."""
 
-    ``more`` tells that the class has further ones there, beyond the first ``partners``.
-    """
+    def __init__(self, rows: pa.StructArray, width: int):
+        self.node, self.group, self.size = (rows.field(c).to_numpy() for c in ("node", "component", "size"))
+        self.lanes, self.bands = (rows.field(c).flatten().to_numpy().reshape(len(rows), -1) for c in ("lanes", "bands"))
+        self.inside, self.group = self.group, self.group.copy()
+        self.texts, self.width, self.sets = rows.field("text"), width, {}
+
+    def shingles(self, i: int) -> np.ndarray:
+        if i not in self.sets:
+            self.sets[i] = shingle_set(zstandard.decompress(self.texts[i].as_py()), self.width)
+        return self.sets[i]
+
+
+def _joining_links(percent: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the classes of two blocks that join components."""
     most_differing = FULL_MINIMA * (1 - 2.0**-LANE_BITS) * (1 - percent / 100 + FULL_MARGIN)
     for batch in batches:
-        found = [np.empty((0, 3), np.int64)]
-        for left, right in zip(batch["rest"], batch["members"], strict=True):
-            rest, members = (np.asarray(x, np.int64).reshape(-1, 3 + FULL_MINIMA // 16) for x in (left, right))
-            for one in rest:
-                smaller, larger = np.minimum(members[:, 2], one[2]), np.maximum(members[:, 2], one[2])
-                others = members[(members[:, 1] != one[1]) & (100 * smaller >= percent * larger)]
-                x = others[:, 3:] ^ one[3:]
+        found = []
+        for i in range(batch.num_rows):
+            band, largest = batch.column("band")[i].as_py(), batch.column("largest")[i].as_py()
+            rest, members = (_Block(batch.column(c)[i].values, width) for c in ("rest", "members"))
+            for one in range(len(rest.node)):
+                near = (members.group != rest.group[one]) & (100 * np.minimum(members.size, rest.size[one]) >= percent * np.maximum(members.size, rest.size[one]))
+                # Two classes of the rest meet twice; the one with the smaller node sees to it.
+                near = np.flatnonzero(near & ((members.inside == largest) | (members.node > rest.node[one])))
+                x = members.lanes[near] ^ rest.lanes[one]
                 x |= (x >> 2) & 0x3333333333333333
                 x |= x >> 1
                 differing = np.bitwise_count(x & 0x1111111111111111).sum(axis=1)
-                likely = np.flatnonzero(differing <= most_differing)
-                best = others[likely[np.argsort(differing[likely], kind="stable")[:partners]], 0]
-                more = np.full(len(best), len(likely) > partners)
-                found.append(np.stack([np.minimum(best, one[0]), np.maximum(best, one[0]), more], axis=1))
-        yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b", "more"]).astype({"more": bool})
+                likely = differing <= most_differing
+                near, differing = near[likely], differing[likely]
+                shared = members.bands[near] == rest.bands[one]
+                here = members.bands[near, shared.argmax(axis=1)] == band
+                for other in near[here][np.argsort(differing[here], kind="stable")].tolist():
+                    old, new = members.group[other], rest.group[one]
+                    if old != new and similar(rest.shingles(one), members.shingles(other), percent):
+                        found.append(sorted((int(rest.node[one]), int(members.node[other]))))
+                        for block in (rest, members):
+                            block.group[block.group == old] = new
+        yield pa.RecordBatch.from_pydict({"a": pa.array([f[0] for f in found], pa.int64()), "b": pa.array([f[1] for f in found], pa.int64())})
 
 
 def _of_mixed_buckets(labelled: DataFrame) -> DataFrame:
-    """Classes in buckets of several components, with the size of the bucket and of its largest component."""
-    parts = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
+    """Classes in buckets of several components, with the blocks to cut the bucket into and its largest component."""
+    parts = labelled.groupBy("band", "component").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+    order = F.struct("n", "component")
+
+    def blocks(n: Column, size: Column) -> Column:
+        return F.ceil(F.greatest(n / COMPARED, size / COMPARED_BYTES, F.lit(1)))
+
     mixed = parts.groupBy("band").agg(
-        F.max_by("component", F.struct("n", "component")).alias("largest"),
-        F.sum("n").alias("n"),
-        F.max("n").alias("most"),
+        F.max_by("component", order).alias("largest"),
+        blocks(F.sum("n"), F.sum("bytes")).alias("blocks"),
+        blocks(F.sum("n") - F.max("n"), F.sum("bytes") - F.max_by("bytes", order)).alias("rest_blocks"),
         F.count("*").alias("parts"),
     )
-    return labelled.join(mixed.filter("parts > 1"), "band")
+    return labelled.join(mixed.filter("parts > 1").drop("parts"), "band")
 
 
-def _unconnected_pairs(members: DataFrame, percent: int, partners: int) -> DataFrame:
-    """The likeliest links inside mixed buckets between classes of different components."""
+def _links_of_mixed_buckets(members: DataFrame, percent: int, width: int) -> DataFrame:
+    """Links that join the components still apart in mixed buckets."""
 
-    def blocks(rows: DataFrame, count: Column, name: str) -> DataFrame:
-        block = F.pmod(F.xxhash64("node"), F.ceil(count / COMPARED))
-        row = F.concat(F.array("node", "component", "size"), "lanes")
-        return rows.groupBy("band", block.alias("block")).agg(F.flatten(F.collect_list(row)).alias(name)).drop("block")
+    def blocks(rows: DataFrame, count: str, name: str) -> DataFrame:
+        row = F.struct("node", "component", "size", "lanes", "bands", "text")
+        return rows.groupBy("band", "largest", F.pmod(F.xxhash64("node"), count).alias("block")).agg(F.collect_list(row).alias(name)).drop("block")
 
-    rest = blocks(members.filter("component <> largest"), F.col("n") - F.col("most"), "rest")
-    pairs = rest.join(blocks(members, F.col("n"), "members"), "band").select("rest", "members")
-    return map_batches(pairs, partial(_likely_links, percent, partners), "a long, b long, more boolean")
+    rest = blocks(members.filter("component <> largest"), "rest_blocks", "rest")
+    pairs = rest.join(blocks(members, "blocks", "members").drop("largest"), "band")
+    return map_arrow(pairs, partial(_joining_links, percent, width), "a long, b long")
 
 
 def link_near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
@@ -264,23 +288,17 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) ->
     for turn in range(ORDERS):
         links = links.union(confirmed(_pairs(labelled(crowded), turn, percent)))
         components = connected_components(links)
-    apart = compact(_of_mixed_buckets(labelled(crowded.select("band", "node", "size"))).select("band", "node", "size"))
-    signed = compact(
-        map_batches(
-            candidates.join(apart.select("node").distinct(), "node", "left_semi"),
-            partial(_full_signatures, width),
-            "node long, lanes array<long>",
-        )
+    sizes = candidates.select("node", F.length("text").alias("bytes"))
+    apart = compact(_of_mixed_buckets(labelled(crowded.select("band", "node", "size").join(sizes, "node"))))
+    signed = map_batches(
+        candidates.join(apart.select("node").distinct(), "node", "left_semi"),
+        partial(_full_signatures, width),
+        "node long, text binary, lanes array<long>",
     )
-    partners, more = PARTNERS, True
-    while more:
-        likely = _unconnected_pairs(_of_mixed_buckets(labelled(apart)).join(signed, "node"), percent, partners)
-        likely = compact(likely.groupBy("a", "b").agg(F.max("more").alias("more")))
-        found = confirmed(likely.select("a", "b"))
-        if not found.isEmpty():
-            links = links.union(found)
-            components = connected_components(links)
-        partners, more = 4 * partners, not likely.filter("more").isEmpty()
+    described = compact(signed.join(classes.select("node", "bands"), "node"))
+    found = compact(_links_of_mixed_buckets(apart.join(described, "node"), percent, width))
+    if not found.isEmpty():
+        components = connected_components(links.union(found))
     of_class = classes.select("digest", "node").join(components, "node", "left")
     component = F.coalesce("component", "node", "doc_id")
     return rows.join(of_class, "digest", "left").select(
