@@ -50,10 +50,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Leave out documents that hold a passage of the benchmark."""
+    """Leave out documents that hold a passage of the benchmark.
+
+    Texts go by their hash here, so documents without an id are found too.
+    """
     benchmark = spark.read.parquet(f"{tables}/benchmark.parquet")
-    leaks = find_passages(build_index(docs), benchmark).filter("n_hit > 0").select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    by_text = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = find_passages(build_index(by_text), benchmark).filter("n_hit > 0").select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(leaks, F.xxhash64(docs["text"]) == F.col("leak"), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -32,16 +32,17 @@ SEGMENT = "doc_ids binary, known binary, ends binary, terms binary, counts binar
 
 
 def _segment(ids: list[int | None], texts: list[bytes | None]) -> pa.RecordBatch:
-    words = [words_of(t) for t in texts]
-    hashes = word_hashes([w for ws in words for w in ws])
+    found = [word_hashes(words_of(t)) for t in texts]
+    hashes = np.concatenate(found)
     order = np.argsort(hashes, kind="stable").astype(np.uint32)
-    terms, counts = np.unique(hashes[order], return_counts=True)
+    hashes = hashes[order]
+    first = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
     parts = {
         "doc_ids": np.array([i or 0 for i in ids], np.int64),
         "known": np.array([i is not None for i in ids], bool),
-        "ends": np.cumsum([len(ws) for ws in words], dtype=np.int64),
-        "terms": terms,
-        "counts": counts.astype(np.uint32),
+        "ends": np.cumsum([len(f) for f in found], dtype=np.int64),
+        "terms": hashes[first],
+        "counts": np.diff(first, append=len(hashes)).astype(np.uint32),
         "positions": order,
     }
     return pa.RecordBatch.from_pydict({k: pa.array([v.tobytes()], pa.binary()) for k, v in parts.items()})

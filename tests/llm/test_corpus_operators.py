@@ -145,6 +145,70 @@ def test_chunked_encoding_equals_the_library(monkeypatch):
         assert encoder.encode(text).tolist() == expected.ids
 
 
+def test_very_long_white_space_is_encoded_as_by_the_library():
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder = ChunkEncoder(vocabulary())
+    for space in (" ", "\n", " \n"):
+        run = space * 1_000_000
+        for text in (run, f"ab{run}cd", f"ab {run}<|endoftext|>{run}\tcd"):
+            assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def _sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+@pytest.fixture(scope="module")
+def documents(spark, odd):
+    """A table with nulls and repeated rows."""
+    return [(r.doc_id, r.text or "") for r in spark.read.parquet(f"{odd}/documents.parquet").collect()]
+
+
+def test_digests_of_token_ids_and_decoded_texts(spark, odd, documents):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    library.no_truncation(), library.no_padding()
+    ids = [(i, library.encode(text, add_special_tokens=False).ids) for i, text in documents]
+    want = Counter((i, len(t), _sha256(",".join(map(str, t))), _sha256(library.decode(t, skip_special_tokens=False))) for i, t in ids)
+    assert Counter(tuple(r)[:4] for r in jobs.token_round_trip(spark, odd).collect()) == want
+
+
+def test_digests_of_texts_without_repeated_passages(spark, odd, documents):
+    split = [re.findall(r"[^\x20\x09-\x0D]+", t) for _, t in documents]
+    seen = Counter(tuple(w[i : i + 35]) for w in split for i in range(len(w) - 34))
+    want = Counter()
+    for (doc, _), words in zip(documents, split, strict=True):
+        gone = {j for i in range(len(words) - 34) if seen[tuple(words[i : i + 35])] > 1 for j in range(i, i + 35)}
+        want[doc, len(words), len(gone), _sha256(" ".join(w for j, w in enumerate(words) if j not in gone))] += 1
+    assert Counter(tuple(r)[:4] for r in jobs.repeated_passages(spark, odd).collect()) == want
+
+
+def test_digests_of_benchmark_items_in_documents(spark, odd, documents):
+    word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+
+    def words(text):
+        return word.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+    windows: dict = {}
+    for r in spark.read.parquet(f"{odd}/benchmark.parquet").collect():
+        item = words(r.text)
+        for i in range(max(len(item) - 9, min(len(item), 1))):
+            windows.setdefault(tuple(item[i : i + 10]), set()).add(r.item_id)
+    sizes, want = {len(w) for w in windows}, Counter()
+    for doc, text in documents:
+        found, hit, items = words(text), set(), set()
+        for size in sizes:
+            for i in range(len(found) - size + 1):
+                if (of := windows.get(tuple(found[i : i + size]))) is not None:
+                    hit.update(range(i, i + size)), items.update(of - {None})
+        want[doc, len(found), len(hit), len(items), _sha256(",".join(sorted(map(str, items)))), bool(hit)] += 1
+    assert sum(n for (*_, hit), n in want.items() if hit)
+    assert Counter(tuple(r)[:6] for r in jobs.benchmark_leaks(spark, odd).collect()) == want
+
+
 def test_encoded_tables_decode_to_their_texts(spark, texts):
     encoded = encode_texts(_docs(spark, texts), vocabulary())
     rows = decode_tokens(encoded, vocabulary()).collect()
