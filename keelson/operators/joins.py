@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.sources.store import materialize
+
 # Largest per-group table that is inlined into the plan as a literal map.
 INLINE_GROUPS_LIMIT = 10_000
+# A group with more than one row in so many counts as large.
+LARGE_GROUP_SHARE = 1_000
 
 
 def attach_group_values(
@@ -48,6 +52,22 @@ def attach_group_values(
     return out
 
 
+def attach_group_totals(rows: DataFrame, totals: DataFrame, key: str, size: str) -> DataFrame:
+    """Join each row with its group's totals, however many rows one group has.
+
+    ``totals`` has one row per ``key`` and the group's row count in ``size``. Fewer than
+    :data:`LARGE_GROUP_SHARE` groups can be large, so their totals are broadcast and their rows stay
+    where they are; only rows of small groups move. ``rows`` is read twice and should be stored. Rows
+    whose key is NULL or not in ``totals`` are left out.
+    """
+    totals = materialize(totals)
+    limit = (totals.agg(F.sum(size)).first()[0] or 0) / LARGE_GROUP_SHARE
+    large = F.broadcast(totals.filter(F.col(size) > limit))
+    small = totals.filter(F.col(size) <= limit)
+    others = rows.join(large.select(key), key, "left_anti")
+    return rows.join(large, key).unionByName(others.join(small, key))
+
+
 def align_columns(frames: Sequence[DataFrame], key: str, check: bool = True) -> DataFrame:
     """Join keyed tables side by side (one prediction column each).
 

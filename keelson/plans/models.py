@@ -207,24 +207,30 @@ def second_level(spark: SparkSession, stacked: DataFrame, specs: dict | None = N
     return out.select("passenger_id", F.col("_p").cast("int").alias("survived"))
 
 
+def ensemble_labels(train_records: DataFrame, score_records: DataFrame, specs: dict | None = None) -> DataFrame:
+    """Labels of the scoring records by the two-level ensemble, trained on the labelled ones."""
+    spark = train_records.sparkSession
+    train, score = prepared_tables(train_records, score_records)
+    return second_level(spark, materialize(stacked_tables(spark, train, score, specs)), specs)
+
+
 def stacked_ensemble(spark: SparkSession, root: str) -> DataFrame:
     """Two-level ensemble predictions for every current scoring record."""
-    train, score = _manifest_and_boarding(spark, root)
-    stacked = materialize(stacked_tables(spark, train, score))
-    return second_level(spark, stacked)
+    return ensemble_labels(
+        current_manifest_records(spark, root, *TRAIN_COLUMNS), current_boarding_records(spark, root, *SCORE_COLUMNS)
+    )
+
+
+def write_labels(predictions: DataFrame, path: str) -> DataFrame:
+    """Write ``passenger_id`` and ``survived`` as a prediction file and read them back."""
+    out = predictions.select(F.col("passenger_id").alias("PassengerId"), F.col("survived").alias("Survived"))
+    written = sinks.write_prediction_file(predictions.sparkSession, out, path, "PassengerId", "Survived")
+    return written.select(F.col("PassengerId").alias("passenger_id"), F.col("Survived").alias("survived"))
 
 
 def train_and_score(spark: SparkSession, root: str) -> DataFrame:
     """Raw records to a prediction file through the stacked ensemble."""
-    predictions = stacked_ensemble(spark, root)
-    path = job_table_path(spark, "train_and_score", root, "predictions")
-    out = predictions.select(
-        F.col("passenger_id").alias("PassengerId"), F.col("survived").alias("Survived")
-    )
-    written = sinks.write_prediction_file(spark, out, path, "PassengerId", "Survived")
-    return written.select(
-        F.col("PassengerId").alias("passenger_id"), F.col("Survived").alias("survived")
-    )
+    return write_labels(stacked_ensemble(spark, root), job_table_path(spark, "train_and_score", root, "predictions"))
 
 
 def oof_accuracy_by_learner(spark: SparkSession, root: str) -> DataFrame:

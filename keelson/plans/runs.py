@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from keelson.functions import clean_lower
 from keelson.operators import predictions as P
+from keelson.operators.joins import attach_group_values
 from keelson.operators.records import SUBMISSION_ORDER, upsert_latest
 from keelson.plans.common import CURRENT_MANIFEST_CTE, current_manifest_records
+from keelson.plans.models import write_labels
 from keelson.sources import sinks, tables
 from keelson.sources.store import job_table_path, write_table
 
@@ -233,3 +235,50 @@ SELECT a.run_id AS run_a, b.run_id AS run_b, count(*) AS rows,
             THEN corr(a.survived, b.survived) END AS correlation
 FROM v a JOIN v b ON a.passenger_id = b.passenger_id AND a.run_id < b.run_id
 GROUP BY 1, 2"""
+
+
+def blend_votes(effective: DataFrame, accuracies: DataFrame) -> DataFrame:
+    """Majority label of each passenger's valid predictions, and how many there are.
+
+    If both labels have equally many, the most accurate run that voted on the passenger decides;
+    a run of unknown accuracy comes last, and equally accurate runs go by ``run_id``.
+    """
+    votes = attach_group_values(effective.filter(P.valid_label("survived")), accuracies, ["run_id"], ["accuracy"])
+    standing = F.struct(F.coalesce(-F.col("accuracy"), F.lit(1.0)), F.col("run_id"))
+    counted = votes.groupBy("passenger_id").agg(
+        F.count("*").cast("int").alias("votes"),
+        F.sum("survived").alias("_ones"),
+        F.min_by("survived", standing).alias("_best"),
+    )
+    lead = 2 * F.col("_ones") - F.col("votes")
+    return counted.select("passenger_id", F.when(lead > 0, 1).when(lead < 0, 0).otherwise(F.col("_best")).alias("survived"), "votes")
+
+
+def blend_runs(spark: SparkSession, root: str) -> DataFrame:
+    """One final prediction file from the files of all runs, by majority vote.
+
+    Scoring passengers on whom no run voted are reported in the job's table ``without_vote``.
+    """
+    ids = tables.boarding(spark, root).select("passenger_id").distinct()
+    subs = tables.submissions(spark, root).join(ids, "passenger_id", "left_semi")
+    votes = blend_votes(P.effective_predictions(subs), compare_runs(spark, root))
+    blended = write_table(spark, ids.join(votes, "passenger_id", "left"), job_table_path(spark, "blend_runs", root, "votes"))
+    without = blended.filter("votes is null").select("passenger_id")
+    write_table(spark, without, job_table_path(spark, "blend_runs", root, "without_vote"))
+    final = blended.filter("votes is not null")
+    write_labels(final, job_table_path(spark, "blend_runs", root, "predictions"))
+    return final
+
+
+BLEND_RUNS_SQL = f"""WITH {EFFECTIVE_CTE}, {CURRENT_MANIFEST_CTE},
+acc AS (
+  SELECT eff.run_id, avg(CASE WHEN eff.survived = cur.survived THEN 1.0 ELSE 0.0 END) AS accuracy
+  FROM eff JOIN cur USING (passenger_id) GROUP BY eff.run_id
+)
+SELECT passenger_id,
+       CASE WHEN 2 * sum(survived) > count(*) THEN 1 WHEN 2 * sum(survived) < count(*) THEN 0
+            ELSE first(survived ORDER BY accuracy DESC NULLS LAST, run_id) END AS survived,
+       CAST(count(*) AS INTEGER) AS votes
+FROM eff LEFT JOIN acc USING (run_id)
+WHERE survived IN (0, 1) AND passenger_id IN (SELECT passenger_id FROM boarding)
+GROUP BY passenger_id"""

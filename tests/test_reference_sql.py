@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from keelson.plans import other_tables, preparation, profiling, runs
+from keelson.plans import companions, history, other_tables, preparation, profiling, runs
 from oracle import compare, duckdb_connection
 
-MODULES = [preparation, profiling, runs, other_tables]
+MODULES = [preparation, profiling, runs, other_tables, companions, history]
 
 
 def _cases():
