@@ -74,6 +74,7 @@ class _Segment:
         self.positions = np.frombuffer(row["positions"], np.uint32)
         self.starts = np.cumsum(self.counts, dtype=np.int64) - self.counts
         self.size = len(self.positions)
+        self.begins = np.concatenate([[0], self.ends[:-1]])
         self.doc_of = np.repeat(np.arange(len(self.ids)), np.diff(self.ends, prepend=0))
 
     def look_up(self, terms: np.ndarray) -> np.ndarray:
@@ -101,22 +102,38 @@ class _Segment:
             starts = starts[found[place] == aim]
         return starts
 
-    def near(self, at: np.ndarray, rarest_first: np.ndarray, slop: int) -> np.ndarray:
-        """Documents where the phrase's three rarest terms stand at most ``slop`` words from their places."""
-        first = rarest_first[0]
-        starts = self.postings(at[first]).astype(np.int64)
-        docs = self.doc_of[starts]
-        for k in rarest_first[1:3]:
-            if not len(starts):
-                break
-            found, aim = self.postings(at[k]), starts + (k - first)
-            place = np.searchsorted(found, np.maximum(aim, 0).astype(np.uint32))
-            best = np.zeros(len(starts), bool)
-            for side in (place - 1, place):
-                hit = found[np.clip(side, 0, len(found) - 1)].astype(np.int64)
-                best |= (np.abs(hit - aim) <= slop) & (self.doc_of[hit] == docs)
-            starts, docs = starts[best], docs[best]
-        return np.unique(docs)
+    def near(self, at: np.ndarray, slop: int) -> np.ndarray:
+        """Documents where all terms of a phrase but at most one stand at most ``slop`` words from their places.
+
+        One of any two terms stands there, so the postings of the two rarest give every possible start.
+        """
+        rarest_first = np.argsort(np.where(at < 0, 0, self.counts[at]), kind="stable")
+        found = []
+        for anchor in rarest_first[:2].tolist():
+            if at[anchor] < 0:
+                continue
+            stands = self.postings(at[anchor])
+            starts = (stands.astype(np.int64)[:, None] + np.arange(-slop - anchor, slop - anchor + 1)).ravel()
+            docs = np.repeat(self.doc_of[stands], 2 * slop + 1)
+            missed = np.zeros(len(starts), np.int64)
+            for k in rarest_first.tolist():
+                if k == anchor:
+                    continue
+                missed += 1 if at[k] < 0 else ~self._within(at[k], starts + k, docs, slop)
+                left = missed < 2
+                starts, docs, missed = starts[left], docs[left], missed[left]
+                if not len(starts):
+                    break
+            found.append(docs)
+        return np.unique(np.concatenate(found)) if found else np.empty(0, np.int64)
+
+    def _within(self, at: int, aims: np.ndarray, docs: np.ndarray, slop: int) -> np.ndarray:
+        """Whether a term stands at most ``slop`` words from each aim, in the document given for it."""
+        stands = self.postings(at)
+        low = np.maximum(aims - slop, self.begins[docs])
+        next_one = np.searchsorted(stands, low.astype(np.uint32))
+        high = np.minimum(aims + slop, self.ends[docs] - 1)
+        return (next_one < len(stands)) & (stands[np.minimum(next_one, len(stands) - 1)] <= high)
 
 
 def _search(items: list[tuple[int | None, np.ndarray]], width: int, slop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,17 +146,17 @@ def _search(items: list[tuple[int | None, np.ndarray]], width: int, slop: int, b
             for item, hashes in items:
                 places, size = segment.look_up(hashes), min(width, len(hashes))
                 frequency = segment.counts[places] if len(segment.counts) else places
-                missing = np.concatenate([[0], np.cumsum(places < 0)])
-                for i in np.flatnonzero(missing[size:] == missing[: len(missing) - size]).tolist():
-                    at, rarest = places[i : i + size], np.argsort(frequency[i : i + size], kind="stable")
-                    starts = segment.phrase(at, rarest)
+                sums = np.concatenate([[0], np.cumsum(places < 0)])
+                missing = sums[size:] - sums[: len(sums) - size]
+                for i in np.flatnonzero(missing == 0).tolist():
+                    starts = segment.phrase(places[i : i + size], np.argsort(frequency[i : i + size], kind="stable"))
                     if len(starts):
                         hit[(starts[:, None] + np.arange(size)).ravel()] = True
                         for d in np.unique(segment.doc_of[starts]).tolist():
                             exact.setdefault(d, set()).add(item)
-                    if slop and size == width:
-                        for d in segment.near(at, rarest, slop).tolist():
-                            near.setdefault(d, set()).add(item)
+                for i in np.flatnonzero(missing < 2).tolist() if slop and size == width else ():
+                    for d in segment.near(places[i : i + size], slop).tolist():
+                        near.setdefault(d, set()).add(item)
             found = sorted({*exact, *near})
             spans = [np.packbits(hit[segment.ends[d - 1] if d else 0 : segment.ends[d]]).tobytes() for d in found]
             lists = [[sorted(of.get(d, set()) - {None}) for d in found] for of in (exact, near)]
@@ -200,8 +217,8 @@ def find_passages(index: DataFrame, benchmark: DataFrame, width: int = 10, slop:
     A passage is ``width`` consecutive words of an item, or a shorter item as a whole. Returns for
     each document ``doc_id``, ``n_words``, ``n_hit`` (its words inside any
     passage), ``items`` (ids of the items with a passage in it) and
-    ``near_items``: with ``slop`` over 0, further items that have a passage
-    whose three rarest words stand in the document at most ``slop`` words from their places.
+    ``near_items``: with ``slop`` over 0, further items of ``width`` words or more with a passage of which
+    all words but at most one stand in the document, each at most ``slop`` words from its place.
     Nulls have no words; an item without an id marks words but is not listed;
     repeated rows count once each as documents and once in all as items. An empty
     benchmark hits nothing.

@@ -176,6 +176,46 @@ def test_digests_of_token_ids_and_decoded_texts(spark, odd, documents):
     assert Counter(tuple(r)[:4] for r in jobs.token_round_trip(spark, odd).collect()) == want
 
 
+def _near(passage, words, slop):
+    """Whether all words of a passage but one stand near their places, by trying every place."""
+    for start in range(-slop - len(passage), len(words) + slop):
+        places = (words[max(0, start + k - slop) : max(0, start + k + slop + 1)] for k in range(len(passage)))
+        if sum(w not in near for w, near in zip(passage, places, strict=True)) < 2:
+            return True
+    return False
+
+
+def test_phrase_and_proximity_matches_equal_brute_force_for_any_partitioning(spark):
+    rng = random.Random(11)
+    items = [_prose(rng, n, 30).split() for n in (10, 14, 4, 25)]
+    texts = []
+    for _ in range(60):
+        words = list(rng.choice(items))
+        for _ in range(rng.randrange(4)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randrange(2)] = [f"w{rng.randrange(40)}"] * rng.randrange(3) or ["new"]
+        texts.append(" ".join([*_prose(rng, rng.randrange(9), 30).split(), *words, *_prose(rng, rng.randrange(9), 30).split()]))
+    want = {}
+    for i, text in enumerate(texts):
+        words, hit, exact, near = text.split(), set(), [], []
+        for item, own in enumerate(items):
+            size = min(10, len(own))
+            passages = [own[k : k + size] for k in range(len(own) - size + 1)]
+            starts = [s for s in range(len(words)) if words[s : s + size] in passages]
+            hit.update(s + k for s in starts for k in range(size))
+            if starts:
+                exact.append(item)
+            elif size == 10 and any(_near(p, words, 2) for p in passages):
+                near.append(item)
+        want[i] = (len(words), len(hit), exact, near)
+    assert any(w[2] for w in want.values()) and any(w[3] for w in want.values()) and any(not w[2] + w[3] for w in want.values())
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    for parts in (1, 7):
+        found = find_passages(build_index(docs.repartition(parts)), benchmark, slop=2).collect()
+        assert {r.doc_id: (r.n_words, r.n_hit, list(r["items"]), list(r.near_items)) for r in found} == want
+
+
 def test_digests_of_texts_without_repeated_passages(spark, odd, documents):
     split = [re.findall(r"[^\x20\x09-\x0D]+", t) for _, t in documents]
     seen = Counter(tuple(w[i : i + 35]) for w in split for i in range(len(w) - 34))
