@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 _VERSION = re.compile(r"^v(\d{8})$")
 # Layout version of streaming state; a change to what the streams keep in
 # their checkpoints gets a new number and so a fresh folder.
-STREAM_STATE_VERSION = 2
+STREAM_STATE_VERSION = 3
 
 
 def output_root(spark: SparkSession) -> str:

@@ -12,27 +12,40 @@ produced the versions. Appending costs the batch, not the table. Every few
 batches the reduced table is written as a snapshot; readers then start from
 the newest snapshot and add only the batches after it, so reads follow the
 table's size rather than the stream's history.
+
+A log that is looked up by key can be kept in buckets of that key. A reader then
+names the rows it looks for and opens only the buckets that can hold them.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keelson.sources.store import _exists, _fs
 
 _BATCH = re.compile(r"^b(\d{12})(?:-r(\d+))?$")
 _SNAPSHOT = re.compile(r"^s(\d{12})(?:-r(\d+))?$")
+# Part of the stored layout: changing it needs new stream folders.
+BUCKETS = 64
 
 
 class ChangeLog:
-    def __init__(self, spark: SparkSession, path: str, reduce=None, compact_every: int = 20):
-        """``reduce`` turns log rows into the table they stand for (for snapshots)."""
+    def __init__(self, spark: SparkSession, path: str, reduce=None, compact_every: int = 20, bucket_by: str | None = None):
+        """``reduce`` turns log rows into the table they stand for (for snapshots).
+
+        With ``bucket_by`` rows lie in buckets of that column.
+        """
         self.spark = spark
         self.path = path.rstrip("/")
         self.reduce = reduce
         self.compact_every = compact_every
+        self.bucket_by = bucket_by
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(BUCKETS)).alias("_bucket")
 
     def _folders(self, pattern=_BATCH) -> dict[int, list[str]]:
         fs, jpath = _fs(self.spark, self.path)
@@ -45,45 +58,57 @@ class ChangeLog:
                 found.setdefault(int(m.group(1)), []).append((int(m.group(2) or 0), status.getPath().toString()))
         return {b: [p for _, p in sorted(v)] for b, v in found.items()}
 
-    def _committed(self, pattern) -> list[tuple[int, str]]:
-        out = []
-        for b, paths in sorted(self._folders(pattern).items()):
-            done = [p for p in paths if _exists(self.spark, f"{p}/_SUCCESS")]
-            if done:
-                out.append((b, done[0]))
-        return out
+    def _done(self, paths: list[str]) -> str | None:
+        """The complete one of a batch's folders."""
+        return next((p for p in paths if _exists(self.spark, f"{p}/_SUCCESS")), None)
 
     def committed(self) -> list[str]:
         """Folders a reader needs: the newest snapshot, then later batches."""
-        snapshots = self._committed(_SNAPSHOT)
         start, out = -1, []
-        if snapshots:
-            start, path = snapshots[-1]
-            out.append(path)
-        return out + [p for b, p in self._committed(_BATCH) if b > start]
+        for b, paths in sorted(self._folders(_SNAPSHOT).items(), reverse=True):
+            if done := self._done(paths):
+                start, out = b, [done]
+                break
+        later = sorted((b, paths) for b, paths in self._folders(_BATCH).items() if b > start)
+        return out + [done for _, paths in later if (done := self._done(paths))]
+
+    def _write(self, df: DataFrame, target: str) -> None:
+        if not self.bucket_by:
+            df.write.mode("errorifexists").parquet(target)
+            return
+        # Rebalancing gives a bucket few files, and several writers if it is large.
+        bucketed = df.select("*", self._bucket()).hint("rebalance", F.col("_bucket"))
+        bucketed.write.mode("errorifexists").partitionBy("_bucket").parquet(target)
 
-    def append(self, df: DataFrame, batch_id: int, sort_by: list[str] | None = None) -> None:
+    def append(self, df: DataFrame, batch_id: int) -> None:
         """Write a batch's rows once; a replay of a committed batch is a no-op."""
         paths = self._folders().get(batch_id, [])
-        if any(_exists(self.spark, f"{p}/_SUCCESS") for p in paths):
+        if self._done(paths):
             return
-        target = f"{self.path}/b{batch_id:012d}" + (f"-r{len(paths)}" if paths else "")
-        out = df.sortWithinPartitions(*sort_by) if sort_by else df
-        out.write.mode("errorifexists").parquet(target)
+        self._write(df, f"{self.path}/b{batch_id:012d}" + (f"-r{len(paths)}" if paths else ""))
         if self.reduce is not None and (batch_id + 1) % self.compact_every == 0:
             self._snapshot(batch_id, df.schema)
 
     def _snapshot(self, batch_id: int, schema) -> None:
         """Write the reduced table up to ``batch_id`` as a snapshot."""
-        if any(b == batch_id for b, _ in self._committed(_SNAPSHOT)):
-            return
         paths = self._folders(_SNAPSHOT).get(batch_id, [])
-        target = f"{self.path}/s{batch_id:012d}" + (f"-r{len(paths)}" if paths else "")
-        self.reduce(self.read(schema)).write.mode("errorifexists").parquet(target)
+        if not self._done(paths):
+            self._write(self.reduce(self.read(schema)), f"{self.path}/s{batch_id:012d}" + (f"-r{len(paths)}" if paths else ""))
 
     def read(self, schema) -> DataFrame:
         """All committed rows, or an empty table with ``schema``."""
-        paths = self.committed()
+        return self._rows(self.committed(), schema)
+
+    def read_buckets_of(self, rows: DataFrame, schema) -> DataFrame:
+        """The committed rows in every bucket that a row of ``rows`` would lie in."""
+        wanted = {f"_bucket={r[0]}" for r in rows.select(self._bucket()).distinct().collect()}
+        return self._rows([p for folder in self.committed() for p in self._within(folder) if p.rsplit("/", 1)[1] in wanted], schema)
+
+    def _within(self, folder: str) -> list[str]:
+        fs, jpath = _fs(self.spark, folder)
+        return [status.getPath().toString() for status in fs.listStatus(jpath)]
+
+    def _rows(self, paths: list[str], schema) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)

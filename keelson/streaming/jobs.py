@@ -45,10 +45,10 @@ def held(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def _log(spark: SparkSession, path: str, reduce) -> ChangeLog:
+def _log(spark: SparkSession, path: str, reduce, bucket_by: str | None = None) -> ChangeLog:
     """A change log snapshotted every ``spark.keelson.stream.compactEvery`` batches."""
     every = int(spark.conf.get("spark.keelson.stream.compactEvery", "20") or 20)
-    return ChangeLog(spark, path, reduce=reduce, compact_every=max(1, every))
+    return ChangeLog(spark, path, reduce, max(1, every), bucket_by)
 
 
 def _newest(df: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def _survival_rates(spark: SparkSession, root: str, job: str, attributes: Mappin
     """
     base = stream_path(spark, job, root)
     stream = read_stream(spark, root, "manifest").select("passenger_id", *RECORD_ORDER, *columns, "survived")
-    records = _log(spark, f"{base}/records", _newest)
+    records = _log(spark, f"{base}/records", _newest, "passenger_id")
     changes = _log(spark, f"{base}/changes", _totals)
     rates = VersionedTable(spark, f"{base}/rates")
 
@@ -125,7 +125,7 @@ def _survival_rates(spark: SparkSession, root: str, job: str, attributes: Mappin
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with held(_newest(batch)) as fresh:
-            stored = records.read(stream.schema)
+            stored = records.read_buckets_of(fresh, stream.schema)
             with held(_newest(stored.join(fresh.select("passenger_id"), "passenger_id", "left_semi"))) as before:
                 after = _newest(before.unionByName(fresh))
                 changed = _counted(after, attributes, 1).unionByName(_counted(before, attributes, -1))
@@ -197,16 +197,17 @@ def stream_ingest_manifest_files(spark: SparkSession, root: str) -> DataFrame:
     """Parse arriving raw lines; a header may arrive after its data lines.
 
     Each batch parses its new lines of files whose header is known, and the earlier
-    lines of files whose header it brings. Typed rows are appended to the tables
+    lines of files whose header it brings; lines lie in buckets of their file name, and only those of
+    the batch's files are read. Typed rows are appended to the tables
     ``labelled`` and ``unlabelled``, other lines to ``quarantine``, each line once. Lines
     are logged last, so that a batch repeated after a failure parses the same lines.
     """
     base = stream_path(spark, "stream_ingest_manifest_files", root)
-    seen = ChangeLog(spark, f"{base}/lines")
+    seen = _log(spark, f"{base}/lines", lambda lines: lines, "source_file")
     parsed_tables = {kind: ChangeLog(spark, f"{base}/{kind}") for kind in ("labelled", "unlabelled", "quarantine")}
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        earlier = seen.read(tables.MANIFEST_LINES_SCHEMA)
+        earlier = seen.read_buckets_of(batch, tables.MANIFEST_LINES_SCHEMA)
         touched = earlier.join(batch.select("source_file").distinct(), "source_file", "left_semi")
         with held(batch.dropDuplicates(LINE_KEY).join(touched.select(*LINE_KEY), LINE_KEY, "left_anti")) as fresh:
             waiting = earlier.join(fresh.filter("line_no = 1").select("source_file"), "source_file", "left_semi")
@@ -217,7 +218,7 @@ def stream_ingest_manifest_files(spark: SparkSession, root: str) -> DataFrame:
                     for kind in ("labelled", "unlabelled"):
                         parsed_tables[kind].append(typed_rows(parsed, kind), batch_id)
                     parsed_tables["quarantine"].append(quarantined_lines(parsed), batch_id)
-            seen.append(fresh, batch_id, sort_by=LINE_KEY)
+            seen.append(fresh, batch_id)
 
     run_until_caught_up(read_stream(spark, root, "manifest_lines"), append, f"{base}/_checkpoint")
     return parsed_tables["labelled"].read(_TYPED_SCHEMA).unionByName(parsed_tables["unlabelled"].read(_TYPED_SCHEMA))

@@ -14,6 +14,7 @@ from keelson.plans.ingest import ingest_manifest_files
 from keelson.plans.profiling import survival_report
 from keelson.sources import tables
 from keelson.streaming import jobs as S
+from keelson.streaming.changelog import BUCKETS, ChangeLog
 from oracle import rows_of
 
 
@@ -90,3 +91,18 @@ def test_score_boarding_stream_one_label_per_passenger(spark, sf0001, monkeypatc
     # A restarted stream neither fits again nor changes its predictions.
     monkeypatch.setattr(S, "fit_models", None)
     assert sorted(S.stream_score_boarding(spark, root).collect()) == sorted(out.collect())
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path / "log"), lambda df: df.distinct(), compact_every=2, bucket_by="id")
+    for batch in range(5):
+        log.append(spark.range(batch * 1000, batch * 1000 + 1500), batch)
+    log.append(spark.range(7), 4)  # a replay
+    # The snapshot after the fourth batch, and the fifth.
+    assert [p.rsplit("/", 1)[1][0] for p in log.committed()] == ["s", "b"]
+    assert log.read("id long").distinct().count() == 5500
+    keys = spark.createDataFrame([(3,), (4100,), (99_999,)], "id long")
+    found = log.read_buckets_of(keys, "id long")
+    assert found.join(keys, "id", "left_semi").distinct().count() == 2
+    assert found.count() < 5500 * 6 / BUCKETS
+    assert len({f.rsplit("/", 2)[1] for f in found.inputFiles()}) <= 3
