@@ -286,6 +286,7 @@ def fit_additive_distributed(cells: DataFrame, binning: Binning, kind: str, para
         depth, select = 1, dict(score=gini_score, min_count=1.0)
     elif kind == "gradient_boosting":
         depth, select = params["max_depth"], dict(score=variance_score, min_count=params["min_leaf"])
+        select |= dict(tried=params.get("max_features"), rng=np.random.default_rng(seed))
     else:
         depth = params["max_depth"]
         select = dict(score=newton_score, lam=params["lam"], min_count=0.0,

@@ -98,13 +98,15 @@ def fit_gradient_boosting(
     max_depth: int,
     min_leaf: float,
     rate: float,
+    max_features: int | None = None,
     seed: int = 0,
 ) -> Additive:
     """Log-loss gradient boosting with Newton leaf values (Friedman 2001).
 
     Starts from the prior log-odds; each tree is fitted to the residuals
     y - p by squared-error reduction and its leaves take
-    sum(residual) / sum(p (1 - p)), scaled by the learning rate.
+    sum(residual) / sum(p (1 - p)), scaled by the learning rate. ``max_features``
+    says how many random features a node tries (None: all).
     """
     data = Binned.of(X)
     y = y.astype(np.float64)
@@ -112,12 +114,13 @@ def fit_gradient_boosting(
     p0 = float(np.clip((c * y).sum() / c.sum(), EPS, 1 - EPS))
     base = float(np.log(p0 / (1 - p0)))
     F = np.full(len(X), base)
+    rng = np.random.default_rng(seed)
     out = []
     for _ in range(rounds):
         p = _sigmoid(F)
         res = y - p
         tree, leaf = grow(
-            data, c * res, c, c, max_depth=max_depth, score=variance_score, min_count=min_leaf
+            data, c * res, c, c, max_depth=max_depth, score=variance_score, min_count=min_leaf, tried=max_features, rng=rng
         )
         tree.value = rate * leaf_values(leaf, c * res, c * p * (1 - p), len(tree.feature))
         F += tree.value[leaf]

@@ -123,13 +123,16 @@ def select_splits(
     min_gain: float = 1e-12,
     feature_mask: np.ndarray | None = None,
     bin_thresholds: list[np.ndarray] | None = None,
+    tried: int | None = None,
+    rng: np.random.Generator | None = None,
 ):
     """Best allowed split of every node from its histograms.
 
     Returns (split, feature, threshold, gain) per node. Thresholds fall
     halfway between neighbouring values present at the node, or, with
     ``bin_thresholds``, on the fixed upper edge of the chosen bin so that
-    binned training rows and raw scoring rows are routed alike.
+    binned training rows and raw scoring rows are routed alike. With ``tried``
+    each node looks at so many features only, drawn with ``rng`` from those that vary there.
     """
     L, d, nb = h1.shape
     allowed_f = np.ones(d, dtype=bool) if feature_mask is None else feature_mask.astype(bool)
@@ -141,6 +144,9 @@ def select_splits(
         ok &= (c2 >= min_s2) & (t2 - c2 >= min_s2)
     present = hc > 0
     nonconst = (present.sum(2) >= 2) & allowed_f[None, :]
+    if tried is not None:
+        draws = np.where(nonconst, rng.random(nonconst.shape), np.inf)
+        nonconst &= draws.argsort(axis=1).argsort(axis=1) < tried
     cand_full = np.where(ok & nonconst[:, :, None], gain, -np.inf)
     best_b = np.argmax(cand_full, axis=2)
     cand = np.take_along_axis(cand_full, best_b[:, :, None], 2)[:, :, 0]

@@ -23,6 +23,8 @@ from keelson.functions import clean_lower, known, right_closed_code
 from keelson.models.cells import cells, with_missing_codes
 from keelson.models.ensemble import (
     BASE_LEARNERS,
+    LEARNERS,
+    LearnerSpec,
     fit_models,
     fold_label_of,
     fold_mean_of,
@@ -50,6 +52,16 @@ from keelson.sources.store import job_table_path, materialize, write_table
 FOLDS = 5
 # The second level learns from these columns, one per base learner.
 STACK_COLUMNS = list(BASE_LEARNERS)
+# Learner, name of the setting, and what it changes; 'reference' is the learner as it is used everywhere else.
+SETTINGS = [
+    ("et", "reference", {}),
+    ("et", "max_features=0.5", {"max_features": len(FEATURES) // 2}),
+    ("gb", "reference", {}),
+    ("gb", "max_features=0.2", {"max_features": len(FEATURES) // 5}),
+    ("booster", "reference", {}),
+    ("booster", "gamma=1", {"gamma": 1.0}),
+    ("booster", "learning_rate=0.02", {"rate": 0.02}),
+]
 
 
 def prepared_tables(
@@ -256,6 +268,24 @@ def oof_accuracy_by_learner(spark: SparkSession, root: str) -> DataFrame:
     return one.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
 
 
+def settings_accuracy(train: DataFrame, settings: Sequence[tuple[str, str, dict]], specs: dict = LEARNERS) -> DataFrame:
+    """Out-of-fold accuracy of learners with changed settings, one row each; every fold model is fitted in one go."""
+    changed = {f"setting_{i}": LearnerSpec(specs[n].kind, specs[n].params | change) for i, (n, _, change) in enumerate(settings)}
+    scored, _ = out_of_fold(train.sparkSession, train, list(changed), changed)
+    accuracies = [F.avg(correct(F.col(c).cast("int"), "survived")).alias(c) for c in changed]
+    rows = [
+        F.struct(F.lit(n).alias("learner"), F.lit(s).alias("setting"), F.col("rows"), F.col(c).alias("accuracy"))
+        for c, (n, s, _) in zip(changed, settings, strict=True)
+    ]
+    return scored.agg(F.count("*").alias("rows"), *accuracies).select(F.inline(F.array(*rows)))
+
+
+def compare_settings(spark: SparkSession, root: str) -> DataFrame:
+    """Which learner settings predict held-out folds best, among those in use and their alternatives."""
+    train, _ = prepared_tables(current_manifest_records(spark, root, *TRAIN_COLUMNS), None)
+    return settings_accuracy(train, SETTINGS)
+
+
 def holdout_accuracy(
     train_records: DataFrame, held_records: DataFrame, specs: dict | None = None
 ) -> DataFrame:

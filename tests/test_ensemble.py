@@ -110,3 +110,12 @@ def test_train_and_score_writes_one_prediction_file(spark, sf0001):
     assert len(latest) == 1
     with open(latest[0]) as fh:
         assert fh.readline().strip() == "PassengerId,Survived"
+
+
+def test_settings_are_compared_on_held_out_folds(spark, prepared):
+    train, _ = prepared
+    settings = [("gb", "all", {}), ("gb", "one", {"max_features": 1}), ("gb", "every", {"max_features": 7})]
+    rows = {r.setting: r for r in M.settings_accuracy(train, settings, QUICK_LEARNERS).collect()}
+    assert {r.rows for r in rows.values()} == {train.count()}
+    assert all(0.6 < r.accuracy < 1 for r in rows.values())
+    assert rows["all"].accuracy == rows["every"].accuracy != rows["one"].accuracy
