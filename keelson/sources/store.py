@@ -34,6 +34,17 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def default_checkpoints(spark: SparkSession) -> str:
+    """The checkpoint folder of a session that configures none, next to the output tables.
+
+    On a cluster a folder of one machine would lose data, so there the setting is required.
+    """
+    path = output_root(spark) + "/_checkpoints"
+    if not spark.sparkContext.master.startswith("local") and path.startswith(("/", "file:")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+    return path
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder for lineage cuts; set one only when none is configured.
 
@@ -44,7 +55,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if not current:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        sc.setCheckpointDir(configured or output_root(spark) + "/_checkpoints")
+        sc.setCheckpointDir(configured or default_checkpoints(spark))
         current = sc.getCheckpointDir()
     return current.rstrip("/")
 
@@ -56,7 +67,7 @@ def shared_checkpoint_root(spark: SparkSession) -> str:
     them; without a configured folder the output root is used.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    return (configured or output_root(spark) + "/_checkpoints").rstrip("/")
+    return (configured or default_checkpoints(spark)).rstrip("/")
 
 
 def source_slug(source: str) -> str:

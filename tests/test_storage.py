@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+from types import SimpleNamespace
 
-from keelson.sources.store import VersionedTable
+import pytest
+
+from keelson.sources.store import VersionedTable, default_checkpoints
 from keelson.streaming.changelog import ChangeLog
 
 
@@ -54,3 +57,14 @@ def test_change_log_snapshots_keep_the_reduced_table(spark):
     assert log.committed()[0].rsplit("/", 1)[-1].startswith("s")
     got = sorted(tuple(r) for r in latest_per_key(log.read("k int, v int"), ["k"], ["v"]).collect())
     assert got == [(1, 3), (2, 5), (3, 9)]
+
+
+def test_a_cluster_needs_a_shared_checkpoint_folder():
+    def session(master: str, output: str):
+        return SimpleNamespace(conf={"spark.keelson.output.dir": output}, sparkContext=SimpleNamespace(master=master))
+
+    assert default_checkpoints(session("local[8]", "/data/out")) == "/data/out/_checkpoints"
+    assert default_checkpoints(session("yarn", "hdfs://data/out/")) == "hdfs://data/out/_checkpoints"
+    for output in ("/data/out", "file:/data/out"):
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            default_checkpoints(session("yarn", output))
