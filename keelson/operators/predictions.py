@@ -7,15 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.operators.records import SUBMISSION_ORDER, latest_per_key
-
 # The named runs that are compared side by side, in display order.
 RUN_IDS = ["sex_rule", "class_sex_rule", "forest_a", "boost_b", "stack_c"]
+# Submitted rows per task, on average. A row takes a few bytes in storage but over a hundred while it is grouped.
+ROWS_PER_TASK = 500_000
 
 
 def effective_predictions(submissions: DataFrame) -> DataFrame:
-    """Latest submitted prediction per (run_id, passenger_id); copies count once."""
-    return latest_per_key(submissions, ["run_id", "passenger_id"], SUBMISSION_ORDER)
+    """Latest submitted prediction per (run_id, passenger_id); copies count once.
+
+    The rows are counted, then dealt out by passenger to more tasks the more rows there are: a task's
+    memory does not grow with the table, and grouping the result by passenger needs no further shuffle.
+    Only plain numbers are aggregated, which Spark does by hashing, so copies take no memory.
+    """
+    tasks = submissions.count() // ROWS_PER_TASK + 1
+    # A row without a time counts as older than any other.
+    time = F.coalesce(F.unix_micros("submitted_at"), F.lit(-(2**63)))
+    return (
+        submissions.repartition(tasks, "passenger_id")
+        .groupBy("run_id", "passenger_id")
+        .agg(F.max_by("survived", time).alias("survived"), F.max("submitted_at").alias("submitted_at"))
+    )
 
 
 def valid_label(c: str | Column) -> Column:

@@ -184,7 +184,7 @@ def export_submission(spark: SparkSession, root: str, run: str = "stack_c") -> D
     """One run's valid latest predictions for boarding passengers, as a CSV file."""
     subs = tables.submissions(spark, root).filter(F.col("run_id") == run)
     ids = tables.boarding(spark, root).select("passenger_id").distinct()
-    eff = P.effective_predictions(subs.join(ids, "passenger_id", "left_semi"))
+    eff = P.effective_predictions(subs).join(ids, "passenger_id", "left_semi")
     out = eff.filter(P.valid_label("survived")).select(
         F.col("passenger_id").alias("PassengerId"), F.col("survived").alias("Survived")
     )
@@ -260,8 +260,8 @@ def blend_runs(spark: SparkSession, root: str) -> DataFrame:
     Scoring passengers on whom no run voted are reported in the job's table ``without_vote``.
     """
     ids = tables.boarding(spark, root).select("passenger_id").distinct()
-    subs = tables.submissions(spark, root).join(ids, "passenger_id", "left_semi")
-    votes = blend_votes(P.effective_predictions(subs), compare_runs(spark, root))
+    eff = P.effective_predictions(tables.submissions(spark, root)).join(ids, "passenger_id", "left_semi")
+    votes = blend_votes(eff, compare_runs(spark, root))
     blended = write_table(spark, ids.join(votes, "passenger_id", "left"), job_table_path(spark, "blend_runs", root, "votes"))
     without = blended.filter("votes is null").select("passenger_id")
     write_table(spark, without, job_table_path(spark, "blend_runs", root, "without_vote"))
