@@ -39,3 +39,11 @@ def test_predictions_without_a_time_are_oldest(spark):
     )
     latest = P.effective_predictions(subs).select("passenger_id", "survived").collect()
     assert sorted(tuple(r) for r in latest) == [(1, 1), (2, 0)]
+
+
+def test_run_means_use_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(P, "ROWS_PER_TASK", 1_000, raising=False)
+    means = P.mean_predictions(P.effective_predictions(submissions(spark, 2_000)))
+    rows = means.select("*", F.spark_partition_id().alias("task")).collect()
+    assert sorted(tuple(r)[:-1] for r in rows) == [(i, 5, float(i % 2)) for i in range(2_000)]
+    assert len({r.task for r in rows}) > 25
