@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 RUN_IDS = ["sex_rule", "class_sex_rule", "forest_a", "boost_b", "stack_c"]
 # Submitted rows per task, on average. A row takes a few bytes in storage but over a hundred while it is grouped.
 ROWS_PER_TASK = 500_000
+# To at most this many tasks, Spark deals rows out as they come (spark.shuffle.sort.bypassMergeThreshold). For more tasks
+# it first sorts them in memory, and one reading task may hold tens of millions of rows.
+MOST_TASKS = 200
 
 
 def effective_predictions(submissions: DataFrame) -> DataFrame:
     """Latest submitted prediction per (run_id, passenger_id); copies count once.
 
-    The rows are counted, then dealt out by passenger to more tasks the more rows there are: a task's
-    memory does not grow with the table, and grouping the result by passenger needs no further shuffle.
-    Only plain numbers are aggregated, which Spark does by hashing, so copies take no memory.
+    The rows are counted, then dealt out by passenger to more tasks the more rows there are, up to
+    ``MOST_TASKS``: a task's memory grows only beyond 100 million rows, and then no faster than the table.
+    Grouping the result by passenger needs no further shuffle. Only plain numbers are aggregated, which
+    Spark does by hashing, so copies take no memory.
     """
-    tasks = submissions.count() // ROWS_PER_TASK + 1
+    tasks = min(submissions.count() // ROWS_PER_TASK + 1, MOST_TASKS)
     # A row without a time counts as older than any other.
     time = F.coalesce(F.unix_micros("submitted_at"), F.lit(-(2**63)))
     return (

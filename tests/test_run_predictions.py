@@ -47,3 +47,11 @@ def test_run_means_use_more_tasks_for_more_rows(spark, monkeypatch):
     rows = means.select("*", F.spark_partition_id().alias("task")).collect()
     assert sorted(tuple(r)[:-1] for r in rows) == [(i, 5, float(i % 2)) for i in range(2_000)]
     assert len({r.task for r in rows}) > 25
+
+
+def test_many_rows_are_dealt_out_without_sorting_them_in_memory(spark, monkeypatch):
+    monkeypatch.setattr(P, "ROWS_PER_TASK", 100)
+    means = P.mean_predictions(P.effective_predictions(submissions(spark, 2_000)))
+    rows = means.select("*", F.spark_partition_id().alias("task")).collect()
+    assert sorted(tuple(r)[:-1] for r in rows) == [(i, 5, float(i % 2)) for i in range(2_000)]
+    assert 100 < len({r.task for r in rows}) <= 200
